@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starledger.plans import coffee, orders
+from starledger.plans import audits, coffee, orders, validation
+from starledger.session import job_dir
 from starledger.sources.tables import CoffeeTables, OrderTables
 
 
@@ -209,3 +210,48 @@ def top_returning_customers_by_orders(spark: SparkSession, source_dir: str) -> D
 
 def approx_category_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders.approx_category_reach(_orders(spark, source_dir))
+
+
+# --- audits, loads and deletes --------------------------------------------------------
+
+
+def order_line_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.order_line_key_violations(_orders(spark, source_dir))
+
+
+def dimension_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.dimension_key_violations(_orders(spark, source_dir))
+
+
+def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.orphan_references(_orders(spark, source_dir))
+
+
+def domain_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.domain_violations(_orders(spark, source_dir))
+
+
+def length_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.length_violations(_orders(spark, source_dir))
+
+
+def precision_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.precision_violations(_orders(spark, source_dir))
+
+
+def conform_order_line_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.conform_order_line_numbers(_orders(spark, source_dir))
+
+
+def manager_delete_blockers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.manager_delete_blockers(_orders(spark, source_dir))
+
+
+def manager_cascade_delete(spark: SparkSession, source_dir: str) -> DataFrame:
+    out = job_dir(spark, "manager_cascade_delete")
+    return audits.manager_cascade_delete(_orders(spark, source_dir), out)
+
+
+def orders_load_validate(spark: SparkSession, source_dir: str) -> DataFrame:
+    out = job_dir(spark, "orders_load_validate")
+    return validation.validate_orders(spark, _orders(spark, source_dir), out)
