@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starledger.plans import audits, coffee, orders, validation
-from starledger.session import job_dir
-from starledger.sources.tables import CoffeeTables, OrderTables
+from starledger.plans import audits, coffee, loads, orders, reports, validation
+from starledger.session import job_dir, scratch_dir
+from starledger.sources.tables import CoffeeTables, OrderTables, TableStore
 
 
 def _coffee(spark: SparkSession, source_dir: str) -> CoffeeTables:
@@ -255,3 +255,27 @@ def manager_cascade_delete(spark: SparkSession, source_dir: str) -> DataFrame:
 def orders_load_validate(spark: SparkSession, source_dir: str) -> DataFrame:
     out = job_dir(spark, "orders_load_validate")
     return validation.validate_orders(spark, _orders(spark, source_dir), out)
+
+
+def coffee_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return loads.coffee_load(spark, _coffee(spark, source_dir), job_dir(spark, "coffee_load"))
+
+
+def coffee_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = TableStore(spark, "coffee_report", job_dir(spark, "coffee_report_run"))
+    return reports.coffee_report_run(_coffee(spark, source_dir), store)
+
+
+def orders_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = TableStore(spark, "orders_report", job_dir(spark, "orders_report_run"))
+    return reports.orders_report_run(_orders(spark, source_dir), store)
+
+
+def order_lines_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A full load from the first arrival day, into a folder of its own."""
+    t = _orders(spark, source_dir)
+    run = scratch_dir(spark, "order_lines_incremental_load")
+    parents = ("managers", "products", "order_headers", "customers")
+    validation.validate_orders(spark, t, f"{run}/parents", parents)
+    accepted = validation.accepted_tables(spark, f"{run}/parents", parents)
+    return loads.IncrementalLineLoad(spark, f"{run}/lines", accepted).run(t.order_lines)

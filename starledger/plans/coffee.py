@@ -93,9 +93,10 @@ def state_area_means(t: CoffeeTables, y1: int = Y1) -> DataFrame:
     )
 
 
-def state_avg_area_sales(t: CoffeeTables, y1: int = Y1) -> DataFrame:
+def state_avg_area_sales(t: CoffeeTables, y1: int = Y1, means: DataFrame | None = None) -> DataFrame:
     """Mean, per state name, of its areas' total ``y1`` sales (unrounded)."""
-    means = state_area_means(t, y1).withColumn("state_avg", _mean("sales_total", "areas"))
+    means = state_area_means(t, y1) if means is None else means
+    means = means.withColumn("state_avg", _mean("sales_total", "areas"))
     return shape(means, "state_name string, state_avg double")
 
 

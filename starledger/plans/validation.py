@@ -31,7 +31,7 @@ from starledger.operators.quality import (
     union_all,
 )
 from starledger.operators.selection import shape
-from starledger.sources.schemas import ORDER_CONTRACTS, VALIDATION_ORDER, TableContract
+from starledger.sources.schemas import ORDER_CONTRACTS, SCHEMAS, VALIDATION_ORDER, TableContract
 from starledger.sources.tables import OrderTables
 
 
@@ -73,7 +73,8 @@ def conformed(df: DataFrame, contract: TableContract) -> DataFrame:
     return df.select(*[number(c) if c in contract.precision else F.col(c) for c in df.columns])
 
 
-def validate_orders(spark: SparkSession, t: OrderTables, out_dir: str) -> DataFrame:
+def validate_orders(spark: SparkSession, t: OrderTables, out_dir: str,
+                    tables: tuple[str, ...] = VALIDATION_ORDER) -> DataFrame:
     """Judge, split and write the five order tables; return per-rule violation counts.
 
     Writes ``<out_dir>/accepted/<table>`` and ``<out_dir>/rejected/<table>`` (rejected rows
@@ -81,7 +82,7 @@ def validate_orders(spark: SparkSession, t: OrderTables, out_dir: str) -> DataFr
     with one row per rule that fails at least once, plus ``accepted`` per table.
     """
     accepted: dict[str, DataFrame] = {}
-    for name in VALIDATION_ORDER:
+    for name in (n for n in VALIDATION_ORDER if n in tables):
         contract = ORDER_CONTRACTS[name]
         rows = judged(blank_to_null(getattr(t, name)), contract, accepted)
         # Both outputs come from one judgement; persisted blocks that are lost with an
@@ -94,13 +95,14 @@ def validate_orders(spark: SparkSession, t: OrderTables, out_dir: str) -> DataFr
         )
         rows.unpersist()
         accepted[name] = spark.read.parquet(f"{out_dir}/accepted/{name}")
-    return rule_counts(spark, out_dir)
+    return rule_counts(spark, out_dir, tables)
 
 
-def rule_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+def rule_counts(spark: SparkSession, out_dir: str,
+                tables: tuple[str, ...] = VALIDATION_ORDER) -> DataFrame:
     """Per (table_name, rule) violation counts of a validation run, plus ``accepted``."""
     frames = []
-    for name in VALIDATION_ORDER:
+    for name in (n for n in VALIDATION_ORDER if n in tables):
         rejected = spark.read.parquet(f"{out_dir}/rejected/{name}")
         accepted = spark.read.parquet(f"{out_dir}/accepted/{name}")
         frames.append(
@@ -115,9 +117,12 @@ def rule_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return shape(union_all(frames), "table_name string, rule string, violations bigint")
 
 
-def accepted_tables(spark: SparkSession, out_dir: str) -> OrderTables:
-    """The accepted tables of a validation run, as ``OrderTables``."""
-    return OrderTables(
-        *(spark.read.parquet(f"{out_dir}/accepted/{n}") for n in
-          ("managers", "products", "customers", "order_headers", "order_lines"))
-    )
+def accepted_tables(spark: SparkSession, out_dir: str,
+                    tables: tuple[str, ...] = VALIDATION_ORDER) -> OrderTables:
+    """The accepted tables of a validation run, as ``OrderTables`` (tables not validated
+    in that run are left empty)."""
+    frames = {}
+    for n in ("managers", "products", "customers", "order_headers", "order_lines"):
+        frames[n] = (spark.read.parquet(f"{out_dir}/accepted/{n}") if n in tables
+                     else spark.createDataFrame([], SCHEMAS[n]))
+    return OrderTables(**frames)
