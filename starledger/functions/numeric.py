@@ -26,11 +26,12 @@ def _col(c: Column | str) -> Column:
 def unscaled(c: Column | str, scale: int) -> Column:
     """``c * 10**scale`` as an exact ``decimal(38,0)``; ``c`` has at most ``scale`` decimals.
 
-    Products of such integers keep every digit, where a product of two wide decimals
-    with scales would have its scale cut to 6.
+    The product is integral, so it stays exact whatever scale Spark gives it, and products
+    of such integers keep every digit, where a product of two wide decimals with scales
+    would have its scale cut to 6.
     """
     c = _col(c)
-    return (c.cast(DecimalType(38, scale)) * F.lit(10**scale).cast(DecimalType(20, 0))).cast(WIDE)
+    return (c * F.lit(10**scale) if scale else c).cast(WIDE)
 
 
 def round_ratio(
@@ -42,10 +43,10 @@ def round_ratio(
     ``input_scale`` must be at least the number of decimals of ``n`` and ``d``.
     """
     num, den = unscaled(n, input_scale), unscaled(d, input_scale)
-    den_abs = F.when(den != 0, F.abs(den))
-    top = F.abs(num) * F.lit(2 * factor * 10**digits).cast(WIDE) + den_abs
-    bottom = den_abs * F.lit(2).cast(WIDE)
-    units = ((top - top % bottom) / bottom).cast(WIDE)
+    top = F.abs(num) * F.lit(2 * factor * 10**digits) + F.abs(den)
+    bottom = F.abs(den) * F.lit(2)
+    # floor(top / bottom): top minus its remainder divides exactly; a zero bottom gives NULL.
+    units = F.try_divide(top - F.try_mod(top, bottom), bottom).cast(WIDE)
     signed = F.when((num < 0) != (den < 0), -units).otherwise(units)
     step = F.lit(Decimal(1).scaleb(-digits))
     return (signed * step).cast(DecimalType(38, digits))

@@ -279,3 +279,19 @@ def order_lines_incremental_load(spark: SparkSession, source_dir: str) -> DataFr
     validation.validate_orders(spark, t, f"{run}/parents", parents)
     accepted = validation.accepted_tables(spark, f"{run}/parents", parents)
     return loads.IncrementalLineLoad(spark, f"{run}/lines", accepted).run(t.order_lines)
+
+
+def coffee_facts_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Written as one wide table partitioned by ``fact_year``, then read back."""
+    store = TableStore(spark, "coffee_wide", job_dir(spark, "coffee_facts_enriched"))
+    wide = coffee.coffee_facts_enriched(_coffee(spark, source_dir))
+    return store.save(wide, "coffee_facts_enriched", partition_by=("fact_year",)).select(
+        *wide.columns)
+
+
+def order_lines_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Written as one wide table partitioned by ``order_year``, then read back."""
+    store = TableStore(spark, "orders_wide", job_dir(spark, "order_lines_enriched"))
+    wide = orders.order_lines_enriched(_orders(spark, source_dir))
+    return store.save(wide, "order_lines_enriched", partition_by=("order_year",)).select(
+        *wide.columns)

@@ -2,8 +2,8 @@
 
 A run keeps its tables in one catalog database below a shared folder (``TableStore``).
 Selections are stored before the drill-downs that read them, so a drill-down starts from
-the stored rows, as the stored intermediate tables of a database script do. A rerun after a
-stop overwrites what the stopped run left and gives the same tables.
+the stored rows instead of recomputing its selection. A rerun after a stop overwrites what
+the stopped run left and gives the same tables.
 
 The coffee run first stores the facts summed per (area, product, month). Every coffee
 analysis only sums measures over groups at least that coarse, so running all twenty on the
