@@ -69,7 +69,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, database: str, root: str):
         self.spark, self.database, self.root = spark, database, root.rstrip("/")
         self._written: set[str] = set()
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        # The database lives below ``root`` too, never in a local default warehouse folder.
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_database'")
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"

@@ -24,6 +24,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="starledger-warehouse-"))
     )
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
