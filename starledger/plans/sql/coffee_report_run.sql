@@ -1,0 +1,450 @@
+-- Rows returned by each of the twenty coffee analyses.
+SELECT 'state_avg_area_sales' AS analysis, count(*) AS result_rows FROM (
+    -- Mean, per state name, of its areas' total 2013 sales.
+    SELECT state_name, CAST(avg(area_sales) AS DOUBLE) AS state_avg
+    FROM (
+      SELECT s.state_name, a.area_id, sum(f.sales) AS area_sales
+      FROM coffee_facts f
+      JOIN area_codes a ON a.area_id = f.area_id
+      JOIN states s ON s.state_id = a.state_id
+      WHERE year(f.fact_date) = 2013
+      GROUP BY s.state_name, a.area_id
+    ) AS per_area
+    GROUP BY state_name
+) AS state_avg_area_sales_rows
+UNION ALL
+SELECT 'areas_above_state_avg' AS analysis, count(*) AS result_rows FROM (
+    -- Areas whose all-year sales exceed 1.1 times their state's mean 2013 area sales.
+    WITH per_area_2013 AS (
+      SELECT s.state_name, a.area_id, sum(f.sales) AS area_sales
+      FROM coffee_facts f
+      JOIN area_codes a ON a.area_id = f.area_id
+      JOIN states s ON s.state_id = a.state_id
+      WHERE year(f.fact_date) = 2013
+      GROUP BY s.state_name, a.area_id
+    ), means AS (
+      SELECT state_name, sum(area_sales) AS total, count(area_sales) AS areas
+      FROM per_area_2013 GROUP BY state_name
+    ), per_area AS (
+      SELECT a.area_id, s.state_name, sum(f.sales) AS area_sales
+      FROM coffee_facts f
+      JOIN area_codes a ON a.area_id = f.area_id
+      JOIN states s ON s.state_id = a.state_id
+      GROUP BY a.area_id, s.state_name
+    )
+    SELECT p.area_id, p.state_name,
+           CAST(CASE WHEN (m.areas) <> 0 THEN sign(CAST((m.total) * 100 AS HUGEINT)) * sign(CAST((m.areas) * 100 AS HUGEINT)) * ((200 * abs(CAST((m.total) * 100 AS HUGEINT)) + abs(CAST((m.areas) * 100 AS HUGEINT))) // (2 * abs(CAST((m.areas) * 100 AS HUGEINT)))) END / 100.0 AS DECIMAL(38,2)) AS state_avg,
+           CAST(p.area_sales AS DECIMAL(38,2)) AS area_sales
+    FROM per_area p JOIN means m ON m.state_name = p.state_name
+    WHERE m.areas > 0 AND p.area_sales * m.areas * 10 > 11 * m.total
+    ORDER BY p.state_name
+) AS areas_above_state_avg_rows
+UNION ALL
+SELECT 'high_margin_products' AS analysis, count(*) AS result_rows FROM (
+    -- Product names whose all-year margin, rounded to 2 places, exceeds 15 percent.
+    WITH g AS (
+      SELECT c.product_name, sum(f.sales) AS total_sales, sum(f.profit) AS profit
+      FROM coffee_facts f JOIN coffee_products c ON c.product_id = f.product_id
+      GROUP BY c.product_name
+    ), r AS (
+      SELECT product_name, total_sales, CAST(CASE WHEN (total_sales) <> 0 THEN sign(CAST((profit) * 100 AS HUGEINT)) * sign(CAST((total_sales) * 100 AS HUGEINT)) * ((20000 * abs(CAST((profit) * 100 AS HUGEINT)) + abs(CAST((total_sales) * 100 AS HUGEINT))) // (2 * abs(CAST((total_sales) * 100 AS HUGEINT)))) END / 100.0 AS DECIMAL(38,2)) AS margin_pct FROM g
+    )
+    SELECT product_name, CAST(total_sales AS DECIMAL(38,2)) AS total_sales, margin_pct
+    FROM r WHERE margin_pct > 15
+    ORDER BY total_sales DESC NULLS FIRST
+) AS high_margin_products_rows
+UNION ALL
+SELECT 'product_line_dominance' AS analysis, count(*) AS result_rows FROM (
+    -- Areas where 2012 Leaves profit exceeds twice Beans profit.
+    WITH g AS (
+      SELECT f.area_id,
+             sum(CASE WHEN c.product_line = 'Beans' THEN f.profit END) AS beans_profit,
+             sum(CASE WHEN c.product_line = 'Leaves' THEN f.profit END) AS leaves_profit
+      FROM coffee_facts f
+      JOIN area_codes a ON a.area_id = f.area_id
+      JOIN coffee_products c ON c.product_id = f.product_id
+      WHERE year(f.fact_date) = 2012
+      GROUP BY f.area_id
+    )
+    SELECT area_id, CAST(beans_profit AS DECIMAL(38,2)) AS beans_profit, CAST(leaves_profit AS DECIMAL(38,2)) AS leaves_profit
+    FROM g WHERE leaves_profit > 2 * beans_profit
+) AS product_line_dominance_rows
+UNION ALL
+SELECT 'top_profit_decline_areas' AS analysis, count(*) AS result_rows FROM (
+    -- The five areas with the largest drop in profit from 2012 to 2013.
+    WITH profits AS (
+      SELECT a.area_id, s.state_name,
+             sum(CASE WHEN year(f.fact_date) = 2012 THEN f.profit END) AS profit_y0,
+             sum(CASE WHEN year(f.fact_date) = 2013 THEN f.profit END) AS profit_y1
+      FROM coffee_facts f
+      JOIN area_codes a ON a.area_id = f.area_id
+      JOIN states s ON s.state_id = a.state_id
+      GROUP BY a.area_id, s.state_name
+    ), decline_areas AS (
+      SELECT area_id, state_name, profit_y0, profit_y1, profit_y0 - profit_y1 AS decline
+      FROM profits
+      WHERE profit_y0 <> 0 AND profit_y1 IS NOT NULL AND profit_y1 <> profit_y0
+      ORDER BY decline DESC, area_id
+      LIMIT 5
+    )
+    SELECT area_id, state_name, CAST(profit_y0 AS DECIMAL(38,2)) AS profit_y0, CAST(profit_y1 AS DECIMAL(38,2)) AS profit_y1,
+           CAST(decline AS DECIMAL(38,2)) AS decline
+    FROM decline_areas
+) AS top_profit_decline_areas_rows
+UNION ALL
+SELECT 'declining_products_in_areas' AS analysis, count(*) AS result_rows FROM (
+    -- Within the five top-decline areas, products whose profit fell from 2012 to 2013.
+    WITH profits AS (
+      SELECT a.area_id, s.state_name,
+             sum(CASE WHEN year(f.fact_date) = 2012 THEN f.profit END) AS profit_y0,
+             sum(CASE WHEN year(f.fact_date) = 2013 THEN f.profit END) AS profit_y1
+      FROM coffee_facts f
+      JOIN area_codes a ON a.area_id = f.area_id
+      JOIN states s ON s.state_id = a.state_id
+      GROUP BY a.area_id, s.state_name
+    ), decline_areas AS (
+      SELECT area_id, state_name, profit_y0, profit_y1, profit_y0 - profit_y1 AS decline
+      FROM profits
+      WHERE profit_y0 <> 0 AND profit_y1 IS NOT NULL AND profit_y1 <> profit_y0
+      ORDER BY decline DESC, area_id
+      LIMIT 5
+    ), per_product AS (
+      SELECT f.area_id, c.product_name, sum(CASE WHEN year(f.fact_date) = 2012 THEN f.profit END) AS p0, sum(CASE WHEN year(f.fact_date) = 2013 THEN f.profit END) AS p1
+      FROM coffee_facts f JOIN coffee_products c ON c.product_id = f.product_id
+      WHERE f.area_id IN (SELECT area_id FROM decline_areas)
+      GROUP BY f.area_id, c.product_name
+    )
+    SELECT p.area_id, d.state_name, p.product_name, CAST(p.p0 - p.p1 AS DECIMAL(38,2)) AS decline
+    FROM per_product p JOIN decline_areas d ON d.area_id = p.area_id
+    WHERE p.p0 - p.p1 > 0
+    ORDER BY p.area_id, decline DESC
+) AS declining_products_in_areas_rows
+UNION ALL
+SELECT 'states_over_budget' AS analysis, count(*) AS result_rows FROM (
+    -- The five states beating budget on profit and sales, by widest profit excess.
+    WITH over_budget AS (
+      SELECT s.state_name,
+             sum(f.profit) - sum(f.budget_profit) AS profit_diff,
+             sum(f.sales) - sum(f.budget_sales) AS sales_diff
+      FROM coffee_facts f
+      JOIN area_codes a ON a.area_id = f.area_id
+      JOIN states s ON s.state_id = a.state_id
+      GROUP BY s.state_name
+      HAVING sum(f.profit) - sum(f.budget_profit) > 0 AND sum(f.sales) - sum(f.budget_sales) > 0
+      ORDER BY profit_diff DESC, state_name
+      LIMIT 5
+    )
+    SELECT state_name, CAST(profit_diff AS DECIMAL(38,2)) AS profit_diff, CAST(sales_diff AS DECIMAL(38,2)) AS sales_diff
+    FROM over_budget
+) AS states_over_budget_rows
+UNION ALL
+SELECT 'areas_over_budget' AS analysis, count(*) AS result_rows FROM (
+    -- Areas of the over-budget states beating budget by over 20% (profit) and 15% (sales).
+    WITH over_budget AS (
+      SELECT s.state_name,
+             sum(f.profit) - sum(f.budget_profit) AS profit_diff,
+             sum(f.sales) - sum(f.budget_sales) AS sales_diff
+      FROM coffee_facts f
+      JOIN area_codes a ON a.area_id = f.area_id
+      JOIN states s ON s.state_id = a.state_id
+      GROUP BY s.state_name
+      HAVING sum(f.profit) - sum(f.budget_profit) > 0 AND sum(f.sales) - sum(f.budget_sales) > 0
+      ORDER BY profit_diff DESC, state_name
+      LIMIT 5
+    ), g AS (
+      SELECT s.state_name, a.area_id,
+             sum(f.budget_profit) AS bp, sum(f.profit) - sum(f.budget_profit) AS pd,
+             sum(f.budget_sales) AS bs, sum(f.sales) - sum(f.budget_sales) AS sd
+      FROM coffee_facts f
+      JOIN area_codes a ON a.area_id = f.area_id
+      JOIN states s ON s.state_id = a.state_id
+      WHERE s.state_name IN (SELECT state_name FROM over_budget)
+      GROUP BY s.state_name, a.area_id
+    )
+    SELECT state_name, area_id, CAST(bp AS DECIMAL(38,2)) AS budget_profit, CAST(pd AS DECIMAL(38,2)) AS profit_diff,
+           CAST(bs AS DECIMAL(38,2)) AS budget_sales, CAST(sd AS DECIMAL(38,2)) AS sales_diff,
+           CAST(CASE WHEN (bp) <> 0 THEN sign(CAST((pd) * 100 AS HUGEINT)) * sign(CAST((bp) * 100 AS HUGEINT)) * ((20000 * abs(CAST((pd) * 100 AS HUGEINT)) + abs(CAST((bp) * 100 AS HUGEINT))) // (2 * abs(CAST((bp) * 100 AS HUGEINT)))) END / 100.0 AS DECIMAL(38,2)) AS profit_diff_pct, CAST(CASE WHEN (bs) <> 0 THEN sign(CAST((sd) * 100 AS HUGEINT)) * sign(CAST((bs) * 100 AS HUGEINT)) * ((20000 * abs(CAST((sd) * 100 AS HUGEINT)) + abs(CAST((bs) * 100 AS HUGEINT))) // (2 * abs(CAST((bs) * 100 AS HUGEINT)))) END / 100.0 AS DECIMAL(38,2)) AS sales_diff_pct
+    FROM g
+    WHERE ((bp > 0 AND pd * 100 > 20 * bp) OR (bp < 0 AND pd * 100 < 20 * bp))
+      AND ((bs > 0 AND sd * 100 > 15 * bs) OR (bs < 0 AND sd * 100 < 15 * bs))
+    ORDER BY state_name
+) AS areas_over_budget_rows
+UNION ALL
+SELECT 'top_profit_growth_products' AS analysis, count(*) AS result_rows FROM (
+    -- Per market, product names in the top three by 2012-2013 profit growth (NULL largest).
+    WITH g AS (
+      SELECT s.market, c.product_name, sum(CASE WHEN year(f.fact_date) = 2013 THEN f.profit END) - sum(CASE WHEN year(f.fact_date) = 2012 THEN f.profit END) AS profit_growth
+      FROM coffee_facts f
+      JOIN area_codes a ON a.area_id = f.area_id
+      JOIN states s ON s.state_id = a.state_id
+      JOIN coffee_products c ON c.product_id = f.product_id
+      GROUP BY s.market, c.product_name
+    ), r AS (
+      SELECT *, CAST(rank() OVER (PARTITION BY market ORDER BY profit_growth DESC NULLS FIRST) AS INTEGER) AS rank
+      FROM g
+    )
+    SELECT market, product_name, CAST(profit_growth AS DECIMAL(38,2)) AS profit_growth, rank FROM r WHERE rank <= 3
+) AS top_profit_growth_products_rows
+UNION ALL
+SELECT 'top_sales_growth_types' AS analysis, count(*) AS result_rows FROM (
+    -- Per market, product types in the top two by 2012-2013 sales growth (NULL largest).
+    WITH g AS (
+      SELECT s.market, c.product_type, sum(CASE WHEN year(f.fact_date) = 2013 THEN f.sales END) - sum(CASE WHEN year(f.fact_date) = 2012 THEN f.sales END) AS sales_growth
+      FROM coffee_facts f
+      JOIN area_codes a ON a.area_id = f.area_id
+      JOIN states s ON s.state_id = a.state_id
+      JOIN coffee_products c ON c.product_id = f.product_id
+      GROUP BY s.market, c.product_type
+    ), top_types AS (
+      SELECT *, CAST(rank() OVER (PARTITION BY market ORDER BY sales_growth DESC NULLS FIRST) AS INTEGER) AS rank
+      FROM g
+      QUALIFY rank <= 2
+    )
+    SELECT market, product_type, CAST(sales_growth AS DECIMAL(38,2)) AS sales_growth, rank FROM top_types
+) AS top_sales_growth_types_rows
+UNION ALL
+SELECT 'product_growth_in_top_types' AS analysis, count(*) AS result_rows FROM (
+    -- Sales growth of every product name within the top (market, type) pairs.
+    WITH g AS (
+      SELECT s.market, c.product_type, sum(CASE WHEN year(f.fact_date) = 2013 THEN f.sales END) - sum(CASE WHEN year(f.fact_date) = 2012 THEN f.sales END) AS sales_growth
+      FROM coffee_facts f
+      JOIN area_codes a ON a.area_id = f.area_id
+      JOIN states s ON s.state_id = a.state_id
+      JOIN coffee_products c ON c.product_id = f.product_id
+      GROUP BY s.market, c.product_type
+    ), top_types AS (
+      SELECT *, CAST(rank() OVER (PARTITION BY market ORDER BY sales_growth DESC NULLS FIRST) AS INTEGER) AS rank
+      FROM g
+      QUALIFY rank <= 2
+    ), x AS (
+      SELECT s.market, c.product_type, c.product_name,
+             sum(CASE WHEN year(f.fact_date) = 2013 THEN f.sales END) - sum(CASE WHEN year(f.fact_date) = 2012 THEN f.sales END) AS sales_growth
+      FROM coffee_facts f
+      JOIN area_codes a ON a.area_id = f.area_id
+      JOIN states s ON s.state_id = a.state_id
+      JOIN coffee_products c ON c.product_id = f.product_id
+      JOIN top_types t ON t.market = s.market AND t.product_type = c.product_type
+      GROUP BY s.market, c.product_type, c.product_name
+    )
+    SELECT market, product_type, product_name, CAST(sales_growth AS DECIMAL(38,2)) AS sales_growth
+    FROM x ORDER BY market, product_type, sales_growth DESC NULLS FIRST
+) AS product_growth_in_top_types_rows
+UNION ALL
+SELECT 'lowest_marketing_states' AS analysis, count(*) AS result_rows FROM (
+    -- The five states with the lowest marketing cost as a percentage of sales.
+    WITH sums AS (
+      SELECT s.state_name, sum(f.sales) AS sales, sum(f.profit) AS profit,
+             sum(f.marketing_cost) AS marketing_cost
+      FROM coffee_facts f
+      JOIN area_codes a ON a.area_id = f.area_id
+      JOIN states s ON s.state_id = a.state_id
+      GROUP BY s.state_name
+    ), ratios AS (
+      SELECT state_name, CAST(CASE WHEN (sales) <> 0 THEN sign(CAST((marketing_cost) * 100 AS HUGEINT)) * sign(CAST((sales) * 100 AS HUGEINT)) * ((20000 * abs(CAST((marketing_cost) * 100 AS HUGEINT)) + abs(CAST((sales) * 100 AS HUGEINT))) // (2 * abs(CAST((sales) * 100 AS HUGEINT)))) END / 100.0 AS DECIMAL(38,2)) AS marketing_pct,
+             CAST(CASE WHEN (sales) <> 0 THEN sign(CAST((profit) * 100 AS HUGEINT)) * sign(CAST((sales) * 100 AS HUGEINT)) * ((20000 * abs(CAST((profit) * 100 AS HUGEINT)) + abs(CAST((sales) * 100 AS HUGEINT))) // (2 * abs(CAST((sales) * 100 AS HUGEINT)))) END / 100.0 AS DECIMAL(38,2)) AS margin_pct
+      FROM sums
+    )
+    SELECT state_name, marketing_pct FROM ratios
+    ORDER BY marketing_pct ASC NULLS LAST, state_name LIMIT 5
+) AS lowest_marketing_states_rows
+UNION ALL
+SELECT 'highest_margin_states' AS analysis, count(*) AS result_rows FROM (
+    -- The five states with the highest profit as a percentage of sales.
+    WITH sums AS (
+      SELECT s.state_name, sum(f.sales) AS sales, sum(f.profit) AS profit,
+             sum(f.marketing_cost) AS marketing_cost
+      FROM coffee_facts f
+      JOIN area_codes a ON a.area_id = f.area_id
+      JOIN states s ON s.state_id = a.state_id
+      GROUP BY s.state_name
+    ), ratios AS (
+      SELECT state_name, CAST(CASE WHEN (sales) <> 0 THEN sign(CAST((marketing_cost) * 100 AS HUGEINT)) * sign(CAST((sales) * 100 AS HUGEINT)) * ((20000 * abs(CAST((marketing_cost) * 100 AS HUGEINT)) + abs(CAST((sales) * 100 AS HUGEINT))) // (2 * abs(CAST((sales) * 100 AS HUGEINT)))) END / 100.0 AS DECIMAL(38,2)) AS marketing_pct,
+             CAST(CASE WHEN (sales) <> 0 THEN sign(CAST((profit) * 100 AS HUGEINT)) * sign(CAST((sales) * 100 AS HUGEINT)) * ((20000 * abs(CAST((profit) * 100 AS HUGEINT)) + abs(CAST((sales) * 100 AS HUGEINT))) // (2 * abs(CAST((sales) * 100 AS HUGEINT)))) END / 100.0 AS DECIMAL(38,2)) AS margin_pct
+      FROM sums
+    )
+    SELECT state_name, margin_pct FROM ratios
+    ORDER BY margin_pct DESC NULLS FIRST, state_name LIMIT 5
+) AS highest_margin_states_rows
+UNION ALL
+SELECT 'least_marketed_products' AS analysis, count(*) AS result_rows FROM (
+    -- In the five highest-margin states, the three least-marketed product names, ties kept.
+    WITH sums AS (
+      SELECT s.state_name, sum(f.sales) AS sales, sum(f.profit) AS profit,
+             sum(f.marketing_cost) AS marketing_cost
+      FROM coffee_facts f
+      JOIN area_codes a ON a.area_id = f.area_id
+      JOIN states s ON s.state_id = a.state_id
+      GROUP BY s.state_name
+    ), ratios AS (
+      SELECT state_name, CAST(CASE WHEN (sales) <> 0 THEN sign(CAST((marketing_cost) * 100 AS HUGEINT)) * sign(CAST((sales) * 100 AS HUGEINT)) * ((20000 * abs(CAST((marketing_cost) * 100 AS HUGEINT)) + abs(CAST((sales) * 100 AS HUGEINT))) // (2 * abs(CAST((sales) * 100 AS HUGEINT)))) END / 100.0 AS DECIMAL(38,2)) AS marketing_pct,
+             CAST(CASE WHEN (sales) <> 0 THEN sign(CAST((profit) * 100 AS HUGEINT)) * sign(CAST((sales) * 100 AS HUGEINT)) * ((20000 * abs(CAST((profit) * 100 AS HUGEINT)) + abs(CAST((sales) * 100 AS HUGEINT))) // (2 * abs(CAST((sales) * 100 AS HUGEINT)))) END / 100.0 AS DECIMAL(38,2)) AS margin_pct
+      FROM sums
+    ), top_states AS (
+      SELECT state_name FROM ratios ORDER BY margin_pct DESC NULLS FIRST, state_name LIMIT 5
+    ), g AS (
+      SELECT s.state_name, c.product_name, sum(f.marketing_cost) AS marketing_cost
+      FROM coffee_facts f
+      JOIN area_codes a ON a.area_id = f.area_id
+      JOIN states s ON s.state_id = a.state_id
+      JOIN coffee_products c ON c.product_id = f.product_id
+      WHERE s.state_name IN (SELECT state_name FROM top_states)
+      GROUP BY s.state_name, c.product_name
+    ), r AS (
+      SELECT *, rank() OVER (PARTITION BY state_name ORDER BY marketing_cost ASC NULLS LAST) AS rk FROM g
+    )
+    SELECT state_name, product_name, CAST(marketing_cost AS DECIMAL(38,2)) AS marketing_cost
+    FROM r WHERE rk <= 3 ORDER BY state_name, marketing_cost ASC NULLS LAST
+) AS least_marketed_products_rows
+UNION ALL
+SELECT 'highest_marketing_states' AS analysis, count(*) AS result_rows FROM (
+    -- The five states with the highest marketing percentage, with their margin.
+    WITH sums AS (
+      SELECT s.state_name, sum(f.sales) AS sales, sum(f.profit) AS profit,
+             sum(f.marketing_cost) AS marketing_cost
+      FROM coffee_facts f
+      JOIN area_codes a ON a.area_id = f.area_id
+      JOIN states s ON s.state_id = a.state_id
+      GROUP BY s.state_name
+    ), ratios AS (
+      SELECT state_name, CAST(CASE WHEN (sales) <> 0 THEN sign(CAST((marketing_cost) * 100 AS HUGEINT)) * sign(CAST((sales) * 100 AS HUGEINT)) * ((20000 * abs(CAST((marketing_cost) * 100 AS HUGEINT)) + abs(CAST((sales) * 100 AS HUGEINT))) // (2 * abs(CAST((sales) * 100 AS HUGEINT)))) END / 100.0 AS DECIMAL(38,2)) AS marketing_pct,
+             CAST(CASE WHEN (sales) <> 0 THEN sign(CAST((profit) * 100 AS HUGEINT)) * sign(CAST((sales) * 100 AS HUGEINT)) * ((20000 * abs(CAST((profit) * 100 AS HUGEINT)) + abs(CAST((sales) * 100 AS HUGEINT))) // (2 * abs(CAST((sales) * 100 AS HUGEINT)))) END / 100.0 AS DECIMAL(38,2)) AS margin_pct
+      FROM sums
+    )
+    SELECT state_name, marketing_pct, margin_pct FROM ratios
+    ORDER BY marketing_pct DESC NULLS FIRST, state_name LIMIT 5
+) AS highest_marketing_states_rows
+UNION ALL
+SELECT 'avg_state_margin' AS analysis, count(*) AS result_rows FROM (
+    -- Unweighted mean over state names of their rounded margin percentages.
+    WITH sums AS (
+      SELECT s.state_name, sum(f.sales) AS sales, sum(f.profit) AS profit,
+             sum(f.marketing_cost) AS marketing_cost
+      FROM coffee_facts f
+      JOIN area_codes a ON a.area_id = f.area_id
+      JOIN states s ON s.state_id = a.state_id
+      GROUP BY s.state_name
+    ), ratios AS (
+      SELECT state_name, CAST(CASE WHEN (sales) <> 0 THEN sign(CAST((marketing_cost) * 100 AS HUGEINT)) * sign(CAST((sales) * 100 AS HUGEINT)) * ((20000 * abs(CAST((marketing_cost) * 100 AS HUGEINT)) + abs(CAST((sales) * 100 AS HUGEINT))) // (2 * abs(CAST((sales) * 100 AS HUGEINT)))) END / 100.0 AS DECIMAL(38,2)) AS marketing_pct,
+             CAST(CASE WHEN (sales) <> 0 THEN sign(CAST((profit) * 100 AS HUGEINT)) * sign(CAST((sales) * 100 AS HUGEINT)) * ((20000 * abs(CAST((profit) * 100 AS HUGEINT)) + abs(CAST((sales) * 100 AS HUGEINT))) // (2 * abs(CAST((sales) * 100 AS HUGEINT)))) END / 100.0 AS DECIMAL(38,2)) AS margin_pct
+      FROM sums
+    )
+    SELECT CAST(avg(margin_pct) AS DOUBLE) AS avg_margin_pct FROM ratios
+) AS avg_state_margin_rows
+UNION ALL
+SELECT 'low_margin_areas' AS analysis, count(*) AS result_rows FROM (
+    -- Areas of the five highest-marketing states whose rounded margin is under 25 percent.
+    WITH sums AS (
+      SELECT s.state_name, sum(f.sales) AS sales, sum(f.profit) AS profit,
+             sum(f.marketing_cost) AS marketing_cost
+      FROM coffee_facts f
+      JOIN area_codes a ON a.area_id = f.area_id
+      JOIN states s ON s.state_id = a.state_id
+      GROUP BY s.state_name
+    ), ratios AS (
+      SELECT state_name, CAST(CASE WHEN (sales) <> 0 THEN sign(CAST((marketing_cost) * 100 AS HUGEINT)) * sign(CAST((sales) * 100 AS HUGEINT)) * ((20000 * abs(CAST((marketing_cost) * 100 AS HUGEINT)) + abs(CAST((sales) * 100 AS HUGEINT))) // (2 * abs(CAST((sales) * 100 AS HUGEINT)))) END / 100.0 AS DECIMAL(38,2)) AS marketing_pct,
+             CAST(CASE WHEN (sales) <> 0 THEN sign(CAST((profit) * 100 AS HUGEINT)) * sign(CAST((sales) * 100 AS HUGEINT)) * ((20000 * abs(CAST((profit) * 100 AS HUGEINT)) + abs(CAST((sales) * 100 AS HUGEINT))) // (2 * abs(CAST((sales) * 100 AS HUGEINT)))) END / 100.0 AS DECIMAL(38,2)) AS margin_pct
+      FROM sums
+    ), top_states AS (
+      SELECT state_name FROM ratios ORDER BY marketing_pct DESC NULLS FIRST, state_name LIMIT 5
+    ), g AS (
+      SELECT s.state_name, a.area_id, sum(f.sales) AS sales, sum(f.profit) AS profit,
+             sum(f.marketing_cost) AS marketing_cost
+      FROM coffee_facts f
+      JOIN area_codes a ON a.area_id = f.area_id
+      JOIN states s ON s.state_id = a.state_id
+      WHERE s.state_name IN (SELECT state_name FROM top_states)
+      GROUP BY s.state_name, a.area_id
+    ), r AS (
+      SELECT state_name, area_id, CAST(CASE WHEN (sales) <> 0 THEN sign(CAST((marketing_cost) * 100 AS HUGEINT)) * sign(CAST((sales) * 100 AS HUGEINT)) * ((20000 * abs(CAST((marketing_cost) * 100 AS HUGEINT)) + abs(CAST((sales) * 100 AS HUGEINT))) // (2 * abs(CAST((sales) * 100 AS HUGEINT)))) END / 100.0 AS DECIMAL(38,2)) AS marketing_pct,
+             CAST(CASE WHEN (sales) <> 0 THEN sign(CAST((profit) * 100 AS HUGEINT)) * sign(CAST((sales) * 100 AS HUGEINT)) * ((20000 * abs(CAST((profit) * 100 AS HUGEINT)) + abs(CAST((sales) * 100 AS HUGEINT))) // (2 * abs(CAST((sales) * 100 AS HUGEINT)))) END / 100.0 AS DECIMAL(38,2)) AS margin_pct
+      FROM g
+    )
+    SELECT * FROM r WHERE margin_pct < 25 ORDER BY state_name, marketing_pct DESC NULLS FIRST
+) AS low_margin_areas_rows
+UNION ALL
+SELECT 'persistently_weak_areas' AS analysis, count(*) AS result_rows FROM (
+    -- Areas whose profit was below the mean area profit in both 2012 and 2013.
+    WITH yearly AS (
+      SELECT year(fact_date) AS yr, area_id, sum(profit) AS p
+      FROM coffee_facts WHERE year(fact_date) IN (2012, 2013)
+      GROUP BY 1, 2
+    ), m0 AS (
+      SELECT sum(p) AS total, count(p) AS areas FROM yearly WHERE yr = 2012
+    ), m1 AS (
+      SELECT sum(p) AS total, count(p) AS areas FROM yearly WHERE yr = 2013
+    ), w0 AS (
+      SELECT a.area_id, s.state_name, sum(f.profit) AS p
+      FROM coffee_facts f
+      JOIN area_codes a ON a.area_id = f.area_id
+      JOIN states s ON s.state_id = a.state_id
+      WHERE year(f.fact_date) = 2012
+      GROUP BY a.area_id, s.state_name
+      HAVING sum(f.profit) * (SELECT areas FROM m0) < (SELECT total FROM m0)
+    ), w1 AS (
+      SELECT a.area_id, s.state_name, sum(f.profit) AS p
+      FROM coffee_facts f
+      JOIN area_codes a ON a.area_id = f.area_id
+      JOIN states s ON s.state_id = a.state_id
+      WHERE year(f.fact_date) = 2013
+      GROUP BY a.area_id, s.state_name
+      HAVING sum(f.profit) * (SELECT areas FROM m1) < (SELECT total FROM m1)
+    ), weak AS (
+      SELECT area_id, state_name FROM w0 INTERSECT SELECT area_id, state_name FROM w1
+    )
+    SELECT area_id, state_name FROM weak
+) AS persistently_weak_areas_rows
+UNION ALL
+SELECT 'weak_area_sales_change' AS analysis, count(*) AS result_rows FROM (
+    -- Sales change from 2012 to 2013 for every persistently weak area.
+    WITH yearly AS (
+      SELECT year(fact_date) AS yr, area_id, sum(profit) AS p
+      FROM coffee_facts WHERE year(fact_date) IN (2012, 2013)
+      GROUP BY 1, 2
+    ), m0 AS (
+      SELECT sum(p) AS total, count(p) AS areas FROM yearly WHERE yr = 2012
+    ), m1 AS (
+      SELECT sum(p) AS total, count(p) AS areas FROM yearly WHERE yr = 2013
+    ), w0 AS (
+      SELECT a.area_id, s.state_name, sum(f.profit) AS p
+      FROM coffee_facts f
+      JOIN area_codes a ON a.area_id = f.area_id
+      JOIN states s ON s.state_id = a.state_id
+      WHERE year(f.fact_date) = 2012
+      GROUP BY a.area_id, s.state_name
+      HAVING sum(f.profit) * (SELECT areas FROM m0) < (SELECT total FROM m0)
+    ), w1 AS (
+      SELECT a.area_id, s.state_name, sum(f.profit) AS p
+      FROM coffee_facts f
+      JOIN area_codes a ON a.area_id = f.area_id
+      JOIN states s ON s.state_id = a.state_id
+      WHERE year(f.fact_date) = 2013
+      GROUP BY a.area_id, s.state_name
+      HAVING sum(f.profit) * (SELECT areas FROM m1) < (SELECT total FROM m1)
+    ), weak AS (
+      SELECT area_id, state_name FROM w0 INTERSECT SELECT area_id, state_name FROM w1
+    ), x AS (
+      SELECT f.area_id, sum(CASE WHEN year(f.fact_date) = 2012 THEN f.sales END) AS s0, sum(CASE WHEN year(f.fact_date) = 2013 THEN f.sales END) AS s1
+      FROM coffee_facts f JOIN area_codes a ON a.area_id = f.area_id
+      WHERE f.area_id IN (SELECT area_id FROM weak) AND year(f.fact_date) IN (2012, 2013)
+      GROUP BY f.area_id
+    )
+    SELECT x.area_id, w.state_name, CAST(s0 AS DECIMAL(38,2)) AS sales_y0, CAST(s1 AS DECIMAL(38,2)) AS sales_y1,
+           CAST(s1 - s0 AS DECIMAL(38,2)) AS sales_diff, CAST(CASE WHEN (s0) <> 0 THEN sign(CAST((s1 - s0) * 100 AS HUGEINT)) * sign(CAST((s0) * 100 AS HUGEINT)) * ((20000 * abs(CAST((s1 - s0) * 100 AS HUGEINT)) + abs(CAST((s0) * 100 AS HUGEINT))) // (2 * abs(CAST((s0) * 100 AS HUGEINT)))) END / 100.0 AS DECIMAL(38,2)) AS change_pct
+    FROM x JOIN weak w ON w.area_id = x.area_id
+    ORDER BY change_pct ASC NULLS LAST
+) AS weak_area_sales_change_rows
+UNION ALL
+SELECT 'area_sales_growth' AS analysis, count(*) AS result_rows FROM (
+    -- Percentage sales change 2012 to 2013 of every area with sales in both years.
+    WITH g AS (
+      SELECT a.area_id, s.state_name, sum(CASE WHEN year(f.fact_date) = 2012 THEN f.sales END) AS s0, sum(CASE WHEN year(f.fact_date) = 2013 THEN f.sales END) AS s1
+      FROM coffee_facts f
+      JOIN area_codes a ON a.area_id = f.area_id
+      JOIN states s ON s.state_id = a.state_id
+      GROUP BY a.area_id, s.state_name
+    )
+    SELECT area_id, state_name, CAST(s0 AS DECIMAL(38,2)) AS sales_y0, CAST(s1 AS DECIMAL(38,2)) AS sales_y1,
+           CAST(CASE WHEN (s0) <> 0 THEN sign(CAST((s1 - s0) * 100 AS HUGEINT)) * sign(CAST((s0) * 100 AS HUGEINT)) * ((20000 * abs(CAST((s1 - s0) * 100 AS HUGEINT)) + abs(CAST((s0) * 100 AS HUGEINT))) // (2 * abs(CAST((s0) * 100 AS HUGEINT)))) END / 100.0 AS DECIMAL(38,2)) AS change_pct
+    FROM g WHERE s0 IS NOT NULL AND s1 IS NOT NULL
+    ORDER BY change_pct DESC NULLS FIRST
+) AS area_sales_growth_rows

@@ -1,0 +1,145 @@
+-- Rows returned by each of the twelve order analyses.
+SELECT 'return_rate' AS analysis, count(*) AS result_rows FROM (
+    -- Fraction of order header rows whose status is exactly 'Returned'.
+    WITH c AS (
+      SELECT count(*) FILTER (WHERE status = 'Returned') AS returned, count(*) AS headers
+      FROM order_headers
+    )
+    SELECT CAST(CASE WHEN (headers) <> 0 THEN sign(CAST((returned) * 1 AS HUGEINT)) * sign(CAST((headers) * 1 AS HUGEINT)) * ((20000 * abs(CAST((returned) * 1 AS HUGEINT)) + abs(CAST((headers) * 1 AS HUGEINT))) // (2 * abs(CAST((headers) * 1 AS HUGEINT)))) END / 10000.0 AS DECIMAL(38,4)) AS returned_fraction FROM c
+) AS return_rate_rows
+UNION ALL
+SELECT 'returned_sales' AS analysis, count(*) AS result_rows FROM (
+    -- Total sales on the lines of returned orders.
+    SELECT CAST(sum(l.sales) AS DECIMAL(38,2)) AS returned_sales
+    FROM order_headers h JOIN order_lines l ON l.order_id = h.order_id
+    WHERE h.status = 'Returned'
+) AS returned_sales_rows
+UNION ALL
+SELECT 'top_returning_customers' AS analysis, count(*) AS result_rows FROM (
+    -- Customer names in the top five by returned order lines, ties kept.
+    WITH g AS (
+      SELECT c.customer_name, count(*) AS returned_lines
+      FROM order_headers h
+      JOIN order_lines l ON l.order_id = h.order_id
+      JOIN customers c ON c.customer_id = l.customer_id
+      WHERE h.status = 'Returned'
+      GROUP BY c.customer_name
+    )
+    SELECT customer_name, returned_lines FROM g
+    QUALIFY rank() OVER (ORDER BY returned_lines DESC NULLS FIRST) <= 5
+) AS top_returning_customers_rows
+UNION ALL
+SELECT 'top_customers' AS analysis, count(*) AS result_rows FROM (
+    -- Customer names in the top ten by total sales, ties kept.
+    WITH g AS (
+      SELECT c.customer_name, sum(l.sales) AS total_sales
+      FROM order_lines l JOIN customers c ON c.customer_id = l.customer_id
+      GROUP BY c.customer_name
+    )
+    SELECT customer_name, CAST(total_sales AS DECIMAL(38,2)) AS total_sales FROM g
+    QUALIFY rank() OVER (ORDER BY total_sales DESC NULLS FIRST) <= 10
+) AS top_customers_rows
+UNION ALL
+SELECT 'all_category_buyers' AS analysis, count(*) AS result_rows FROM (
+    -- Percentage of purchasing names that bought exactly three distinct categories.
+    WITH g AS (
+      SELECT c.customer_name, count(DISTINCT p.category) AS categories
+      FROM order_lines l
+      JOIN customers c ON c.customer_id = l.customer_id
+      JOIN products p ON p.product_id = l.product_id
+      GROUP BY c.customer_name
+    ), n AS (
+      SELECT count(*) FILTER (WHERE categories = 3) AS all_buyers, count(*) AS buyers FROM g
+    )
+    SELECT CAST(CASE WHEN (buyers) <> 0 THEN sign(CAST((all_buyers) * 1 AS HUGEINT)) * sign(CAST((buyers) * 1 AS HUGEINT)) * ((20000 * abs(CAST((all_buyers) * 1 AS HUGEINT)) + abs(CAST((buyers) * 1 AS HUGEINT))) // (2 * abs(CAST((buyers) * 1 AS HUGEINT)))) END / 100.0 AS DECIMAL(38,2)) AS all_categories_pct FROM n
+) AS all_category_buyers_rows
+UNION ALL
+SELECT 'low_share_categories' AS analysis, count(*) AS result_rows FROM (
+    -- Per customer name, categories under ten percent (rounded) of the name's sales.
+    WITH name_sales AS (
+      SELECT c.customer_name, sum(l.sales) AS name_sales
+      FROM order_lines l JOIN customers c ON c.customer_id = l.customer_id
+      GROUP BY c.customer_name
+    ), cat_sales AS (
+      SELECT c.customer_name, p.category, sum(l.sales) AS category_sales
+      FROM order_lines l
+      JOIN customers c ON c.customer_id = l.customer_id
+      JOIN products p ON p.product_id = l.product_id
+      GROUP BY c.customer_name, p.category
+    ), mix AS (
+      SELECT y.customer_name, y.category, y.category_sales,
+             CAST(CASE WHEN (x.name_sales) <> 0 THEN sign(CAST((y.category_sales) * 100 AS HUGEINT)) * sign(CAST((x.name_sales) * 100 AS HUGEINT)) * ((20000 * abs(CAST((y.category_sales) * 100 AS HUGEINT)) + abs(CAST((x.name_sales) * 100 AS HUGEINT))) // (2 * abs(CAST((x.name_sales) * 100 AS HUGEINT)))) END / 100.0 AS DECIMAL(38,2)) AS share_pct
+      FROM cat_sales y JOIN name_sales x ON x.customer_name = y.customer_name
+    )
+    SELECT customer_name, category, CAST(category_sales AS DECIMAL(38,2)) AS category_sales, share_pct
+    FROM mix WHERE share_pct < 10 ORDER BY customer_name
+) AS low_share_categories_rows
+UNION ALL
+SELECT 'total_price_gap' AS analysis, count(*) AS result_rows FROM (
+    -- Total actual sales minus total expected price over lines with a listed product.
+    SELECT CAST(sum(l.sales) - sum(p.unit_price * l.quantity * (1 - l.discount) + l.ship_cost) AS DECIMAL(38,7)) AS total_diff
+    FROM order_lines l JOIN products p ON p.product_id = l.product_id
+) AS total_price_gap_rows
+UNION ALL
+SELECT 'price_gap_by_manager' AS analysis, count(*) AS result_rows FROM (
+    -- Per region and manager: mean actual and expected price and their percentage gap.
+    WITH x AS (
+      SELECT m.region, m.manager, l.sales AS actual, p.unit_price * l.quantity * (1 - l.discount) + l.ship_cost AS expected
+      FROM order_lines l
+      JOIN products p ON p.product_id = l.product_id
+      JOIN customers c ON c.customer_id = l.customer_id
+      JOIN managers m ON m.region_id = c.region_id
+    ), g AS (
+      SELECT region, manager, sum(actual) AS s_a, count(actual) AS n_a,
+             sum(expected) AS s_e, count(expected) AS n_e
+      FROM x GROUP BY region, manager
+    )
+    SELECT region, manager,
+           CAST(CASE WHEN (n_a) <> 0 THEN sign(CAST((s_a) * 100 AS HUGEINT)) * sign(CAST((n_a) * 100 AS HUGEINT)) * ((200 * abs(CAST((s_a) * 100 AS HUGEINT)) + abs(CAST((n_a) * 100 AS HUGEINT))) // (2 * abs(CAST((n_a) * 100 AS HUGEINT)))) END / 100.0 AS DECIMAL(38,2)) AS avg_actual,
+           CAST(CASE WHEN (n_e) <> 0 THEN sign(CAST((s_e) * 10000000 AS HUGEINT)) * sign(CAST((n_e) * 10000000 AS HUGEINT)) * ((200 * abs(CAST((s_e) * 10000000 AS HUGEINT)) + abs(CAST((n_e) * 10000000 AS HUGEINT))) // (2 * abs(CAST((n_e) * 10000000 AS HUGEINT)))) END / 100.0 AS DECIMAL(38,2)) AS avg_expected,
+           CASE WHEN n_a > 0 AND n_e > 0 THEN CAST(CASE WHEN (n_a * s_e) <> 0 THEN sign(CAST((s_a * n_e - s_e * n_a) * 10000000 AS HUGEINT)) * sign(CAST((n_a * s_e) * 10000000 AS HUGEINT)) * ((20000 * abs(CAST((s_a * n_e - s_e * n_a) * 10000000 AS HUGEINT)) + abs(CAST((n_a * s_e) * 10000000 AS HUGEINT))) // (2 * abs(CAST((n_a * s_e) * 10000000 AS HUGEINT)))) END / 100.0 AS DECIMAL(38,2)) END AS diff_pct
+    FROM g ORDER BY diff_pct ASC NULLS LAST
+) AS price_gap_by_manager_rows
+UNION ALL
+SELECT 'products_with_digits' AS analysis, count(*) AS result_rows FROM (
+    -- Product rows whose name contains an ASCII digit.
+    SELECT product_name FROM products WHERE regexp_matches(product_name, '[0-9]')
+) AS products_with_digits_rows
+UNION ALL
+SELECT 'top_products_in_year' AS analysis, count(*) AS result_rows FROM (
+    -- Product names in the top five by sales on lines ordered in 2011, ties kept.
+    WITH g AS (
+      SELECT p.product_name, sum(l.sales) AS total_sales
+      FROM order_lines l JOIN products p ON p.product_id = l.product_id
+      WHERE year(l.order_date) = 2011
+      GROUP BY p.product_name
+    ), r AS (
+      SELECT *, CAST(rank() OVER (ORDER BY total_sales DESC NULLS FIRST) AS INTEGER) AS rank FROM g
+    )
+    SELECT rank, product_name, CAST(total_sales AS DECIMAL(38,2)) AS total_sales FROM r WHERE rank <= 5
+) AS top_products_in_year_rows
+UNION ALL
+SELECT 'top_margin_products' AS analysis, count(*) AS result_rows FROM (
+    -- Product names in the top ten by the exact sum of sales times margin, ties kept.
+    WITH g AS (
+      SELECT p.product_name, sum(l.sales * p.margin) AS total_margin
+      FROM order_lines l JOIN products p ON p.product_id = l.product_id
+      GROUP BY p.product_name
+    ), r AS (
+      SELECT *, CAST(rank() OVER (ORDER BY total_margin DESC NULLS FIRST) AS INTEGER) AS rank FROM g
+    )
+    SELECT rank, product_name, CAST(total_margin AS DECIMAL(38,5)) AS total_margin FROM r WHERE rank <= 10
+) AS top_margin_products_rows
+UNION ALL
+SELECT 'worst_selling_products' AS analysis, count(*) AS result_rows FROM (
+    -- Product names in the bottom five by total sales, ties kept.
+    WITH g AS (
+      SELECT p.product_name, sum(l.sales) AS total_sales
+      FROM order_lines l JOIN products p ON p.product_id = l.product_id
+      
+      GROUP BY p.product_name
+    ), r AS (
+      SELECT *, CAST(rank() OVER (ORDER BY total_sales ASC NULLS LAST) AS INTEGER) AS rank FROM g
+    )
+    SELECT rank, product_name, CAST(total_sales AS DECIMAL(38,2)) AS total_sales FROM r WHERE rank <= 5
+) AS worst_selling_products_rows
