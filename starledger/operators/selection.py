@@ -33,19 +33,37 @@ def top_n(df: DataFrame, order: list[Column], n: int, tie_keys: list[str]) -> Da
 
 def top_ranked(
     df: DataFrame,
-    order: Column,
+    by: str,
     k: int,
     partition_by: list[str] | None = None,
+    descending: bool = True,
     rank_col: str = "rank",
 ) -> DataFrame:
-    """Rows whose ``rank()`` by ``order`` (within ``partition_by``) is at most ``k``.
+    """Rows whose rank by ``by`` (within ``partition_by``) is at most ``k``, ties kept.
 
-    Ties share a rank and leave gaps, so more than ``k`` rows can come back.
+    ``rank = 1 + number of rows with a larger value`` (``descending``) or a smaller one,
+    NULL counting as larger than every value; ties share a rank and leave gaps, so more
+    than ``k`` rows can come back.
+
+    The ranking never gathers rows in one task: it ranks the *distinct* values with their
+    row counts, keeps at most ``k`` leading values per group (Spark inserts a
+    ``WindowGroupLimit`` before the exchange), and joins the ranked values back. A tie of
+    millions of rows is then one counted value, and its rows stay spread over the tasks.
     """
-    window = Window.partitionBy(*partition_by) if partition_by else Window.partitionBy()
-    return df.withColumn(rank_col, F.rank().over(window.orderBy(order))).where(
-        F.col(rank_col) <= k
-    )
+    keys = list(partition_by or [])
+    order = F.col(by).desc_nulls_first() if descending else F.col(by).asc_nulls_last()
+    window = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(order)
+    values = df.groupBy(*keys, by).agg(F.count(F.lit(1)).alias("_ties"))
+    leading = values.withColumn("_place", F.dense_rank().over(window)).where(F.col("_place") <= k)
+    before = F.sum("_ties").over(window.rowsBetween(Window.unboundedPreceding, -1))
+    ranked = leading.select(
+        *[F.col(c).alias(f"_ranked_{c}") for c in keys + [by]],
+        (F.coalesce(before, F.lit(0)) + 1).cast("int").alias(rank_col),
+    ).where(F.col(rank_col) <= k)
+    if not keys:
+        ranked = F.broadcast(ranked)  # at most k rows
+    on = [F.col(c).eqNullSafe(F.col(f"_ranked_{c}")) for c in keys + [by]]
+    return df.join(ranked, on, "inner").drop(*[f"_ranked_{c}" for c in keys + [by]])
 
 
 def drill_down(detail: DataFrame, selection: DataFrame, keys: list[str]) -> DataFrame:

@@ -304,14 +304,14 @@ def top_profit_growth_products(
     A name missing a year has NULL growth, which ranks as the largest value.
     """
     cand = _growth_by(t, "product_name", "profit", y0, y1)
-    out = top_ranked(cand, largest_first("profit_growth"), k, ["market"])
+    out = top_ranked(cand, "profit_growth", k, ["market"])
     return shape(out, "market string, product_name string, profit_growth decimal(38,2), rank int")
 
 
 def top_sales_growth_types(t: CoffeeTables, y0: int = Y0, y1: int = Y1, k: int = 2) -> DataFrame:
     """Per market, product types ranked in the top ``k`` by sales growth (NULL largest)."""
     cand = _growth_by(t, "product_type", "sales", y0, y1)
-    out = top_ranked(cand, largest_first("sales_growth"), k, ["market"])
+    out = top_ranked(cand, "sales_growth", k, ["market"])
     return shape(out, "market string, product_type string, sales_growth decimal(38,2), rank int")
 
 
@@ -393,7 +393,7 @@ def least_marketed_products(
     cand = sums.groupBy("state_name", "product_name").agg(
         F.sum("marketing_cost").alias("marketing_cost")
     )
-    out = top_ranked(cand, smallest_first("marketing_cost"), k, ["state_name"]).orderBy(
+    out = top_ranked(cand, "marketing_cost", k, ["state_name"], descending=False).orderBy(
         "state_name", smallest_first("marketing_cost")
     )
     return shape(out, "state_name string, product_name string, marketing_cost decimal(38,2)")

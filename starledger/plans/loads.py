@@ -23,7 +23,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,7 +82,8 @@ ACCEPTED_COLUMNS = ("order_id bigint, customer_id bigint, product_id bigint, pri
 class IncrementalLineLoad:
     """Accept order lines batch by batch under ``root``, against accepted parent tables.
 
-    Layout: ``accepted/<first day>``, ``quarantine/<first day>`` and one marker file
+    Layout: ``accepted/<first day>``, ``quarantine/<first day>`` (rejected rows with their
+    rules and number of identical copies) and one marker file
     ``_commits/<first day>_<last day>`` per committed unit.
     """
 
@@ -114,7 +116,8 @@ class IncrementalLineLoad:
         return self._read("accepted", ACCEPTED_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        """Every rejected line of a committed unit, with the rules it failed."""
+        """Every rejected line of a committed unit, with the rules it failed; identical
+        rejected rows are one row with their number of ``copies``."""
         return self._read("quarantine", None)
 
     def _read(self, kind: str, spec: str | None) -> DataFrame:
@@ -122,7 +125,7 @@ class IncrementalLineLoad:
         if not paths:
             empty = self.spark.createDataFrame([], SCHEMAS["order_lines"])
             return shape(empty, spec) if spec else empty.withColumn(
-                "rules", F.array().cast("array<string>"))
+                "rules", F.array().cast("array<string>")).withColumn("copies", F.lit(0).cast("long"))
         df = self.spark.read.parquet(*paths)
         return shape(df, spec) if spec else df
 
@@ -152,49 +155,54 @@ class IncrementalLineLoad:
         rows = judged(
             blank_to_null(lines.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))),
             LINES, self._parent_frames(), with_key_rule=False,
-        ).withColumn("_day", F.to_date("loaded_at"))
+        )
         decided = self._decide(rows)
-        good = decided.where(F.col("_reason").isNull())
-        conformed(good.select(*SCHEMAS["order_lines"].fieldNames()), LINES).write.mode(
-            "overwrite").parquet(f"{self.root}/accepted/{first}")
-        decided.where(F.col("_reason").isNotNull()).select(
-            *SCHEMAS["order_lines"].fieldNames(),
-            F.when(F.size("rules") > 0, F.col("rules")).otherwise(
-                F.array(F.col("_reason"))).alias("rules"),
+        decided.persist(StorageLevel.MEMORY_AND_DISK)
+        columns = SCHEMAS["order_lines"].fieldNames()
+        good = decided.where(F.col("_accepted"))
+        conformed(good.select(*columns), LINES).write.mode("overwrite").parquet(
+            f"{self.root}/accepted/{first}")
+        decided.where(F.col("_rejected") > 0).select(
+            *columns, "rules", F.col("_rejected").alias("copies")
         ).write.mode("overwrite").parquet(f"{self.root}/quarantine/{first}")
+        decided.unpersist()
         self._commit(first, last)
 
     def _parent_frames(self) -> dict[str, DataFrame]:
         return {n: getattr(self.parents, n) for n in ("order_headers", "customers", "products")}
 
     def _decide(self, rows: DataFrame) -> DataFrame:
-        """Add ``_reason``: NULL for the one accepted row of a key, else why it is rejected."""
+        """One row per distinct (line, rules, day), with ``_accepted`` (it is the accepted
+        line of its key) and ``_rejected`` (how many of its copies are rejected).
+
+        Identical copies are counted, never numbered, so a key with a huge number of
+        copies is one counted row and no task ever holds all of them. ``rules`` of a
+        rejected row name the failed row rules, or why its key was refused.
+        """
         columns = SCHEMAS["order_lines"].fieldNames()
-        valid = rows.where(F.size("rules") == 0)
-        prior = self.accepted().select(*KEY).withColumn("_prior", F.lit(True))
-        fresh = valid.join(prior, KEY, "left_anti")
-        per_day = (
-            fresh.groupBy(*columns, "_day").agg(F.count(F.lit(1)).alias("_copies"))
-            .groupBy(*KEY, "_day").agg(F.count(F.lit(1)).alias("_versions"))
-        )
-        winner = per_day.where(F.col("_versions") == 1).groupBy(*KEY).agg(
-            F.min("_day").alias("_win_day")
-        )
-        flagged = rows.join(prior, KEY, "left").join(winner, KEY, "left")
-        eligible = (F.size("rules") == 0) & F.col("_prior").isNull() & (
-            F.col("_day") == F.col("_win_day"))
-        flagged = flagged.withColumn("_eligible", F.coalesce(eligible, F.lit(False)))
-        # Identical copies of the winning row: one is accepted, the others are repeats.
-        first_copy = F.row_number().over(
-            Window.partitionBy(*KEY, "_eligible").orderBy(
-                *[F.col(c).asc_nulls_first() for c in columns])
+        distinct = rows.groupBy(*columns, "rules").agg(F.count(F.lit(1)).alias("_copies")) \
+            .withColumn("_day", F.to_date("loaded_at"))
+        prior = self.accepted().select(*KEY).distinct().withColumn("_prior", F.lit(True))
+        fresh = distinct.where(F.size("rules") == 0).join(prior, KEY, "left_anti")
+        winner = (
+            fresh.groupBy(*KEY, "_day").agg(F.count(F.lit(1)).alias("_versions"))
+            .where(F.col("_versions") == 1)
+            .groupBy(*KEY).agg(F.min("_day").alias("_win_day"))
         )
+        flagged = distinct.join(prior, KEY, "left").join(winner, KEY, "left")
+        valid = F.size("rules") == 0
+        accepted = valid & F.col("_prior").isNull() & F.coalesce(
+            F.col("_day") == F.col("_win_day"), F.lit(False))
         reason = (
-            F.when(F.size("rules") > 0, F.lit("rules"))
-            .when(F.col("_prior").isNotNull(), F.lit("key_accepted_earlier"))
+            F.when(F.col("_prior").isNotNull(), F.lit("key_accepted_earlier"))
             .when(F.col("_win_day").isNull() | (F.col("_day") < F.col("_win_day")),
                   F.lit("key_conflict"))
             .when(F.col("_day") > F.col("_win_day"), F.lit("key_accepted_earlier"))
-            .when(first_copy > 1, F.lit("key_repeated"))
+            .otherwise(F.lit("key_repeated"))
+        )
+        return flagged.select(
+            *columns,
+            F.when(valid, F.array(reason)).otherwise(F.col("rules")).alias("rules"),
+            accepted.alias("_accepted"),
+            (F.col("_copies") - F.when(accepted, 1).otherwise(0)).alias("_rejected"),
         )
-        return flagged.withColumn("_reason", reason)

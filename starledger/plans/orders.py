@@ -85,7 +85,7 @@ def top_returning_customers(t: OrderTables, k: int = 5) -> DataFrame:
         .groupBy("customer_name")
         .agg(F.sum("returned_lines").alias("returned_lines"))
     )
-    out = top_ranked(cand, largest_first("returned_lines"), k)
+    out = top_ranked(cand, "returned_lines", k)
     return shape(out, "customer_name string, returned_lines bigint")
 
 
@@ -99,7 +99,7 @@ def top_returning_customers_by_orders(t: OrderTables, k: int = 5) -> DataFrame:
         .groupBy("customer_name")
         .agg(F.count_distinct("order_id").alias("returned_orders"))
     )
-    out = top_ranked(cand, largest_first("returned_orders"), k)
+    out = top_ranked(cand, "returned_orders", k)
     return shape(out, "customer_name string, returned_orders bigint")
 
 
@@ -142,7 +142,7 @@ def name_sales(t: OrderTables) -> DataFrame:
 def top_customers(t: OrderTables, k: int = 10) -> DataFrame:
     """Customer names ranked in the top ``k`` by total sales, returns included, ties kept."""
     cand = name_sales(t).withColumnRenamed("name_sales", "total_sales")
-    out = top_ranked(cand, largest_first("total_sales"), k)
+    out = top_ranked(cand, "total_sales", k)
     return shape(out, "customer_name string, total_sales decimal(38,2)")
 
 
@@ -358,22 +358,20 @@ def product_sales(lines: DataFrame, t: OrderTables, extra_keys: list[str] = ())
 def top_products_in_year(t: OrderTables, year: int = 2011, k: int = 5) -> DataFrame:
     """Product names ranked in the top ``k`` by sales on lines ordered in ``year``."""
     lines = t.order_lines.where(in_years("order_date", year))
-    out = top_ranked(product_sales(lines, t), largest_first("total_sales"), k)
+    out = top_ranked(product_sales(lines, t), "total_sales", k)
     return shape(out, "rank int, product_name string, total_sales decimal(38,2)")
 
 
 def top_products_each_year(t: OrderTables, k: int = 5) -> DataFrame:
     """For every order year, product names ranked in the top ``k`` by sales, ties kept."""
     lines = t.order_lines.withColumn("order_year", F.year("order_date"))
-    out = top_ranked(
-        product_sales(lines, t, ["order_year"]), largest_first("total_sales"), k, ["order_year"]
-    )
+    out = top_ranked(product_sales(lines, t, ["order_year"]), "total_sales", k, ["order_year"])
     return shape(out, "order_year int, rank int, product_name string, total_sales decimal(38,2)")
 
 
 def worst_selling_products(t: OrderTables, k: int = 5) -> DataFrame:
     """Product names ranked in the bottom ``k`` by sales (NULL largest); never-sold absent."""
-    out = top_ranked(product_sales(t.order_lines, t), smallest_first("total_sales"), k)
+    out = top_ranked(product_sales(t.order_lines, t), "total_sales", k, descending=False)
     return shape(out, "rank int, product_name string, total_sales decimal(38,2)")
 
 
@@ -385,7 +383,7 @@ def top_margin_products(t: OrderTables, k: int = 10) -> DataFrame:
         .groupBy("product_name")
         .agg(F.sum(F.col("sales") * F.col("margin")).alias("total_margin"))
     )
-    out = top_ranked(cand, largest_first("total_margin"), k)
+    out = top_ranked(cand, "total_margin", k)
     return shape(out, "rank int, product_name string, total_margin decimal(38,5)")
 
 

@@ -18,12 +18,22 @@ def rows(df):
 
 def test_rank_keeps_ties_and_top_n_cuts_them(spark):
     df = spark.createDataFrame([("a", 9), ("b", 7), ("c", 7), ("d", 5)], "k string, v int")
-    ranked = top_ranked(df, largest_first("v"), 2).orderBy("k")
+    ranked = top_ranked(df, "v", 2).orderBy("k")
     assert rows(ranked) == [("a", 9, 1), ("b", 7, 2), ("c", 7, 2)]
     cut = top_n(df, [largest_first("v")], 2, ["k"])
     assert rows(cut) == [("a", 9), ("b", 7)]
 
 
+def test_rank_of_a_large_tie_with_nulls(spark):
+    data = [(f"n{i}", None) for i in range(500)] + [("x", 3), ("y", 3), ("z", 1)]
+    df = spark.createDataFrame(data, "k string, v int").repartition(7)
+    ranked = top_ranked(df, "v", 501)
+    assert ranked.count() == 502                     # 500 NULLs rank 1, both 3s rank 501
+    assert {r.rank for r in ranked.where("v = 3").collect()} == {501}
+    low = top_ranked(df, "v", 2, descending=False).orderBy("k")
+    assert rows(low) == [("x", 3, 2), ("y", 3, 2), ("z", 1, 1)]
+
+
 def test_null_growth_ranks_first_and_other_years_are_kept(spark):
     t = coffee_tables(spark, [
         (10, 1, 2012, 100, 10), (10, 1, 2013, 100, 50),   # Blend grows by 40
@@ -143,4 +153,4 @@ def test_null_margin_ranks_first(spark):
         products=[dict(product_id=5, product_name="a", margin=None),
                   dict(product_id=6, product_name="b", margin=D("0.1"))],
     )
-    assert rows(orders.top_margin_products(t)) == [(1, "a", None), (2, "b", D(100))]
+    assert sorted(rows(orders.top_margin_products(t))) == [(1, "a", None), (2, "b", D(100))]

@@ -88,8 +88,8 @@ def test_incremental_load_matches_day_by_day_processing(spark):
         load = loads.IncrementalLineLoad(spark, root, _parents(spark))
         load.run(lines, days_per_unit=unit)
         assert _accepted(spark, load) == expected, unit
-        total = load.accepted().count() + load.quarantine().count()
-        assert total == len(rows)
+        copies = load.quarantine().agg({"copies": "sum"}).first()[0]
+        assert load.accepted().count() + copies == len(rows)
 
 
 def test_restart_resumes_at_the_first_uncommitted_day(spark):
@@ -120,4 +120,5 @@ def test_incremental_load_on_given_lines_accepts_each_key_once(spark, sf001):
     out = load.run(scan(spark, sf001, "order_lines"))
     assert out.groupBy("order_id", "customer_id", "product_id").count().where(
         "count > 1").count() == 0
-    assert out.count() + load.quarantine().count() == t.order_lines.count()
+    copies = load.quarantine().agg({"copies": "sum"}).first()[0]
+    assert out.count() + copies == t.order_lines.count()
