@@ -27,7 +27,7 @@ from starledger.functions.numeric import (
     ratio_exceeds,
     round_ratio,
 )
-from starledger.operators.periods import growth
+from starledger.operators.periods import growth, pivot_values
 from starledger.operators.rollup import rollup
 from starledger.operators.selection import (
     drill_down,
@@ -160,10 +160,8 @@ def line_profit(t: CoffeeTables, by_year: bool, years: dict[str, int] | None = N
     profit = "profit_y" if only else "profit"
     keys = ["area_id"] + (["fact_year"] if by_year else [])
     joined = with_product(listed_areas(sums, t), t)
-    return joined.groupBy(*keys).agg(
-        F.sum(F.when(F.col("product_line") == "Beans", F.col(profit))).alias("beans_profit"),
-        F.sum(F.when(F.col("product_line") == "Leaves", F.col(profit))).alias("leaves_profit"),
-    )
+    return pivot_values(joined, keys, "product_line", profit,
+                        {"beans_profit": "Beans", "leaves_profit": "Leaves"})
 
 
 def area_line_profit_pivot(t: CoffeeTables) -> DataFrame:
