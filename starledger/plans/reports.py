@@ -13,6 +13,7 @@ stored sums gives exactly the results over the raw facts, from far fewer rows.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,46 +49,77 @@ def monthly_facts(t: CoffeeTables) -> DataFrame:
     )
 
 
-def coffee_report_run(t: CoffeeTables, store: TableStore) -> DataFrame:
-    """Run the twenty coffee analyses in dependency order; returns (analysis, result_rows)."""
+def coffee_report_run(t: CoffeeTables, store: TableStore, workers: int = 4) -> DataFrame:
+    """Run the twenty coffee analyses in dependency order; returns (analysis, result_rows).
+
+    Each chain (a selection, then its drill-down) runs in order; independent chains are
+    submitted concurrently, so small jobs share the cluster instead of queueing.
+    """
     facts = store.save(monthly_facts(t), "monthly_facts")
     t = CoffeeTables(t.states, t.area_codes, t.coffee_products, facts)
     save = store.save
 
-    means = save(coffee.state_area_means(t), "selection_state_area_means")
-    save(coffee.state_avg_area_sales(t, means=means), "state_avg_area_sales")
-    save(coffee.areas_above_state_avg(t, means=means), "areas_above_state_avg")
-    save(coffee.high_margin_products(t), "high_margin_products")
-    save(coffee.product_line_dominance(t), "product_line_dominance")
-    decline = save(coffee.top_profit_decline_areas(t), "top_profit_decline_areas")
-    save(coffee.declining_products_in_areas(t, areas=decline), "declining_products_in_areas")
-    over = save(coffee.states_over_budget(t), "states_over_budget")
-    save(coffee.areas_over_budget(t, states=over), "areas_over_budget")
-    save(coffee.top_profit_growth_products(t), "top_profit_growth_products")
-    pairs = save(coffee.top_sales_growth_types(t), "top_sales_growth_types")
-    save(coffee.product_growth_in_top_types(t, pairs=pairs), "product_growth_in_top_types")
-    save(coffee.lowest_marketing_states(t), "lowest_marketing_states")
-    margin = save(coffee.highest_margin_states(t), "highest_margin_states")
-    save(coffee.least_marketed_products(t, states=margin), "least_marketed_products")
-    marketing = save(coffee.highest_marketing_states(t), "highest_marketing_states")
-    save(coffee.avg_state_margin(t), "avg_state_margin")
-    save(coffee.low_margin_areas(t, states=marketing), "low_margin_areas")
-    weak = save(coffee.persistently_weak_areas(t), "persistently_weak_areas")
-    selection = save(weak, "selection_weak_areas")
-    save(coffee.weak_area_sales_change(t, areas=selection), "weak_area_sales_change")
-    store.drop("selection_weak_areas")
-    save(coffee.area_sales_growth(t), "area_sales_growth")
+    def state_means():
+        means = save(coffee.state_area_means(t), "selection_state_area_means")
+        save(coffee.state_avg_area_sales(t, means=means), "state_avg_area_sales")
+        save(coffee.areas_above_state_avg(t, means=means), "areas_above_state_avg")
+
+    def declines():
+        decline = save(coffee.top_profit_decline_areas(t), "top_profit_decline_areas")
+        save(coffee.declining_products_in_areas(t, areas=decline), "declining_products_in_areas")
+
+    def budgets():
+        over = save(coffee.states_over_budget(t), "states_over_budget")
+        save(coffee.areas_over_budget(t, states=over), "areas_over_budget")
+
+    def type_growth():
+        pairs = save(coffee.top_sales_growth_types(t), "top_sales_growth_types")
+        save(coffee.product_growth_in_top_types(t, pairs=pairs), "product_growth_in_top_types")
+
+    def margins():
+        margin = save(coffee.highest_margin_states(t), "highest_margin_states")
+        save(coffee.least_marketed_products(t, states=margin), "least_marketed_products")
+
+    def marketing():
+        states = save(coffee.highest_marketing_states(t), "highest_marketing_states")
+        save(coffee.low_margin_areas(t, states=states), "low_margin_areas")
+
+    def weak_areas():
+        weak = save(coffee.persistently_weak_areas(t), "persistently_weak_areas")
+        selection = save(weak, "selection_weak_areas")
+        save(coffee.weak_area_sales_change(t, areas=selection), "weak_area_sales_change")
+        store.drop("selection_weak_areas")
+
+    def single(name):
+        return lambda: save(getattr(coffee, name)(t), name)
+
+    chains = [state_means, declines, budgets, type_growth, margins, marketing, weak_areas] + [
+        single(n) for n in ("high_margin_products", "product_line_dominance",
+                            "top_profit_growth_products", "lowest_marketing_states",
+                            "avg_state_margin", "area_sales_growth")
+    ]
+    run_concurrently(chains, workers)
     return result_rows(store, COFFEE_ANALYSES)
 
 
-def orders_report_run(t: OrderTables, store: TableStore) -> DataFrame:
+def orders_report_run(t: OrderTables, store: TableStore, workers: int = 4) -> DataFrame:
     """Run the twelve order analyses over the raw tables; returns (analysis, result_rows)."""
-    for name in ORDER_ANALYSES:
+
+    def one(name: str) -> Callable[[], DataFrame]:
         analysis: Callable[[OrderTables], DataFrame] = getattr(orders, name)
-        store.save(analysis(t), name)
+        return lambda: store.save(analysis(t), name)
+
+    run_concurrently([one(n) for n in ORDER_ANALYSES], workers)
     return result_rows(store, ORDER_ANALYSES)
 
 
+def run_concurrently(steps: list[Callable[[], object]], workers: int) -> None:
+    """Run independent steps from a few threads of this session; re-raise the first error."""
+    with ThreadPoolExecutor(max_workers=max(workers, 1)) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
+
+
 def result_rows(store: TableStore, names: tuple[str, ...]) -> DataFrame:
     """(analysis, result_rows) of stored result tables; counts come from Parquet footers."""
     frames = [

@@ -18,6 +18,8 @@ lineage: children start from the stored parents, not from a recomputation.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +75,9 @@ def conformed(df: DataFrame, contract: TableContract) -> DataFrame:
     return df.select(*[number(c) if c in contract.precision else F.col(c) for c in df.columns])
 
 
+VALIDATION_LEVELS = (("managers", "products", "order_headers"), ("customers",), ("order_lines",))
+
+
 def validate_orders(spark: SparkSession, t: OrderTables, out_dir: str,
                     tables: tuple[str, ...] = VALIDATION_ORDER) -> DataFrame:
     """Judge, split and write the five order tables; return per-rule violation counts.
@@ -82,7 +87,8 @@ def validate_orders(spark: SparkSession, t: OrderTables, out_dir: str,
     with one row per rule that fails at least once, plus ``accepted`` per table.
     """
     accepted: dict[str, DataFrame] = {}
-    for name in (n for n in VALIDATION_ORDER if n in tables):
+
+    def load(name: str) -> None:
         contract = ORDER_CONTRACTS[name]
         rows = judged(blank_to_null(getattr(t, name)), contract, accepted)
         # Both outputs come from one judgement; persisted blocks that are lost with an
@@ -95,6 +101,13 @@ def validate_orders(spark: SparkSession, t: OrderTables, out_dir: str,
         )
         rows.unpersist()
         accepted[name] = spark.read.parquet(f"{out_dir}/accepted/{name}")
+
+    # Tables of one level reference only earlier levels, so each level runs concurrently.
+    for level in VALIDATION_LEVELS:
+        steps = [n for n in level if n in tables]
+        with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+            for future in [pool.submit(load, n) for n in steps]:
+                future.result()
     return rule_counts(spark, out_dir, tables)
 
 
