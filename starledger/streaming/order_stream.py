@@ -10,7 +10,7 @@ reads the same files (its offsets were logged before it ran) and overwrites the
 folders, so no row is ever counted twice.
 
 * ``stream_quality`` quarantines rows failing a row rule as they arrive and writes, per
-  batch, the rule counts and per-key row counts. The key rule (a key occurring more than
+  batch, per-key counts of rows and of rows failing each rule. The key rule (a key occurring more than
   once in the whole input) can only be decided over everything that arrived, so the final
   report folds the per-key counts once.
 * ``customer_sales_stream`` keeps running line counts and sales per customer name in the
@@ -30,7 +30,6 @@ from starledger.operators.quality import (
     failed_rules,
     length_checks,
     precision_checks,
-    union_all,
 )
 from starledger.operators.selection import shape
 from starledger.sources.schemas import ORDER_CONTRACTS, SCHEMAS
@@ -57,7 +56,7 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def stream_quality(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Validate arriving lines; write quarantine, rule counts and key counts per batch."""
+    """Validate arriving lines; per batch, write the quarantine and per-key counts."""
     checks = domain_checks(LINES) + length_checks(LINES) + precision_checks(LINES)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -66,12 +65,10 @@ def stream_quality(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
         rows.where(F.size("rules") > 0).write.mode("overwrite").parquet(
             f"{out_dir}/quarantine/batch={batch_id}"
         )
-        rows.select(F.explode("rules").alias("rule")).groupBy("rule").agg(
-            F.count(F.lit(1)).alias("violations")
-        ).write.mode("overwrite").parquet(f"{out_dir}/rules/batch={batch_id}")
         rows.groupBy(*KEY).agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.size("rules") > 0).alias("failing"),
+            *[F.count_if(F.array_contains("rules", c.rule)).alias(c.rule) for c in checks],
         ).write.mode("overwrite").parquet(f"{out_dir}/keys/batch={batch_id}")
         rows.unpersist()
 
@@ -84,23 +81,24 @@ def quality_report(spark: SparkSession, out_dir: str) -> DataFrame:
     Rows are judged by the row rules at arrival and by the key rule over everything that
     has arrived: a key occurring in more than one row, or with a NULL part, fails.
     """
-    rules = spark.read.parquet(f"{out_dir}/rules").groupBy("rule").agg(
-        F.sum("violations").alias("violations")
-    )
+    rules = [c.rule for c in domain_checks(LINES) + length_checks(LINES) + precision_checks(LINES)]
     keys = spark.read.parquet(f"{out_dir}/keys").groupBy(*KEY).agg(
-        F.sum("rows").alias("rows"), F.sum("failing").alias("failing")
+        F.sum("rows").alias("rows"), F.sum("failing").alias("failing"),
+        *[F.sum(r).alias(r) for r in rules],
     )
     null_part = F.col(KEY[0]).isNull() | F.col(KEY[1]).isNull() | F.col(KEY[2]).isNull()
     key_fails = (F.col("rows") > 1) | null_part
     folded = keys.agg(
-        F.sum(F.when(key_fails, F.col("rows"))).alias("key"),
-        F.sum(F.when(~key_fails & (F.col("failing") == 0), F.col("rows"))).alias("clean"),
+        F.coalesce(F.sum(F.when(key_fails, F.col("rows"))), F.lit(0)).alias("key"),
+        F.coalesce(F.sum(F.when(~key_fails & (F.col("failing") == 0), F.col("rows"))),
+                   F.lit(0)).alias("clean"),
+        *[F.coalesce(F.sum(r), F.lit(0)).alias(r) for r in rules],
     )
-    key_row = folded.select(F.lit("key").alias("rule"), F.col("key").alias("violations"))
-    clean_row = folded.select(F.lit("clean").alias("rule"),
-                              F.coalesce("clean", F.lit(0)).alias("violations"))
-    out = union_all([rules, key_row.where(F.col("violations") > 0), clean_row])
-    return shape(out, "rule string, violations bigint")
+    counts = folded.select(F.explode(F.array(*[
+        F.struct(F.lit(r).alias("rule"), F.col(r).alias("violations")) for r in rules + ["key"]
+    ])).alias("c")).select("c.rule", "c.violations").where(F.col("violations") > 0)
+    clean = folded.select(F.lit("clean").alias("rule"), F.col("clean").alias("violations"))
+    return shape(counts.unionByName(clean), "rule string, violations bigint")
 
 
 # --- running sales per customer name --------------------------------------------------
