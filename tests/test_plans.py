@@ -57,9 +57,13 @@ def test_top_n_needs_no_global_sort(spark, sf001):
 
 def test_facts_are_summed_before_the_dimension_join(spark, sf001):
     plan = executed_plan(coffee.top_profit_growth_products(CoffeeTables.load(spark, sf001)))
-    scan_at = plan.index("coffee_facts.parquet")
-    join_at = plan.rindex("BroadcastHashJoin [area_id")
-    assert plan.index("partial_sum", join_at) < scan_at
+    lines = plan.splitlines()
+    scans = [i for i, line in enumerate(lines) if "coffee_facts.parquet" in line]
+    assert scans
+    for i in scans:
+        # Walking up from each fact scan, a partial sum comes before any join.
+        above = [line for line in reversed(lines[:i]) if "Join" in line or "partial_sum" in line]
+        assert above and "partial_sum" in above[0], lines[i]
 
 
 def test_category_reach_estimate_is_within_five_percent(spark, sf001, odd):
