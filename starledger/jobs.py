@@ -295,3 +295,15 @@ def order_lines_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     wide = orders.order_lines_enriched(_orders(spark, source_dir))
     return store.save(wide, "order_lines_enriched", partition_by=("order_year",)).select(
         *wide.columns)
+
+
+def state_market_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return coffee.state_market_share(_coffee(spark, source_dir))
+
+
+def ship_delay_by_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.ship_delay_by_mode(_orders(spark, source_dir))
+
+
+def late_arrivals_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.late_arrivals_by_month(_orders(spark, source_dir))

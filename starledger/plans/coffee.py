@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.numeric import (
@@ -556,3 +556,31 @@ def coffee_facts_enriched(t: CoffeeTables) -> DataFrame:
                       "sales decimal(18,2), profit decimal(18,2), "
                       "marketing_cost decimal(18,2), budget_sales decimal(18,2), "
                       "budget_profit decimal(18,2)")
+
+
+def state_market_share(t: CoffeeTables) -> DataFrame:
+    """Per market and calendar year, each state name's sales, its share of the market's
+    sales and its rank within the market (ties share a rank).
+
+    The market totals are aggregated and joined back on (market, year), NULL market a group;
+    the ranking window holds one row per state name of a market and year.
+    """
+    per_state = (
+        located(rollup(t.coffee_facts, ["area_id"], ["sales"], by_year=True), t)
+        .groupBy("market", "fact_year", "state_name")
+        .agg(F.sum("sales").alias("state_sales"))
+    )
+    totals = per_state.groupBy("market", "fact_year").agg(
+        F.sum("state_sales").alias("market_sales")
+    ).withColumnRenamed("market", "_market").withColumnRenamed("fact_year", "_year")
+    joined = per_state.join(
+        totals, F.col("market").eqNullSafe(F.col("_market")) & (F.col("fact_year") == F.col("_year"))
+    )
+    window = Window.partitionBy("market", "fact_year").orderBy(largest_first("state_sales"))
+    out = (
+        joined.withColumn("share_pct", pct("state_sales", "market_sales"))
+        .withColumn("rank", F.rank().over(window))
+    )
+    return shape(out, "market string, fact_year int, state_name string, "
+                      "state_sales decimal(38,2), market_sales decimal(38,2), "
+                      "share_pct decimal(38,2), rank int")

@@ -410,3 +410,45 @@ def order_lines_enriched(t: OrderTables) -> DataFrame:
                       "customer_name string, segment string, region string, manager string, "
                       "product_name string, category string, unit_price decimal(12,2), "
                       "margin decimal(9,3), expected decimal(38,7), order_year int")
+
+
+# --- shipping and arrival -------------------------------------------------------------
+
+
+def ship_delay_by_mode(t: OrderTables) -> DataFrame:
+    """Per ship mode (as stored, NULL a group): lines, lines with both dates, lines shipped
+    before they were ordered, and the mean delay in calendar days at 2 places."""
+    dated = F.col("order_date").isNotNull() & F.col("ship_date").isNotNull()
+    delay = F.datediff(F.to_date("ship_date"), F.to_date("order_date"))
+    out = (
+        t.order_lines.groupBy("ship_mode")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(dated).alias("dated_lines"),
+            F.count_if(dated & (F.col("ship_date") < F.col("order_date"))).alias(
+                "shipped_before_order"),
+            F.sum(F.when(dated, delay)).alias("delay_days"),
+        )
+        .withColumn("avg_delay_days",
+                    round_ratio("delay_days", "dated_lines", digits=2, input_scale=0))
+    )
+    return shape(out, "ship_mode string, lines bigint, dated_lines bigint, "
+                      "shipped_before_order bigint, avg_delay_days decimal(38,2)")
+
+
+def late_arrivals_by_month(t: OrderTables, late_days: int = 30) -> DataFrame:
+    """Per calendar month of arrival (``loaded_at``): lines, lines arriving more than
+    ``late_days`` days after their order date, their sales and their share of the lines."""
+    late = F.col("order_date").isNotNull() & (
+        F.datediff(F.to_date("loaded_at"), F.to_date("order_date")) > late_days)
+    out = (
+        t.order_lines.groupBy(F.trunc(F.to_date("loaded_at"), "month").alias("arrival_month"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(late).alias("late_lines"),
+            F.sum(F.when(late, F.col("sales"))).alias("late_sales"),
+        )
+        .withColumn("late_pct", pct("late_lines", "lines", input_scale=0))
+    )
+    return shape(out, "arrival_month date, lines bigint, late_lines bigint, "
+                      "late_sales decimal(38,2), late_pct decimal(38,2)")
