@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from starledger.functions.numeric import in_years, pct, round_ratio, unscaled
-from starledger.operators.selection import largest_first, shape, smallest_first, top_ranked
+from starledger.operators.selection import shape, smallest_first, top_ranked
 from starledger.sources.tables import OrderTables
 
 RETURNED = "Returned"
