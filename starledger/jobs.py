@@ -307,3 +307,7 @@ def ship_delay_by_mode(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_arrivals_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders.late_arrivals_by_month(_orders(spark, source_dir))
+
+
+def product_mix_shift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return coffee.product_mix_shift(_coffee(spark, source_dir))

@@ -584,3 +584,27 @@ def state_market_share(t: CoffeeTables) -> DataFrame:
     return shape(out, "market string, fact_year int, state_name string, "
                       "state_sales decimal(38,2), market_sales decimal(38,2), "
                       "share_pct decimal(38,2), rank int")
+
+
+def product_mix_shift(t: CoffeeTables, y0: int = Y0, y1: int = Y1) -> DataFrame:
+    """Per state name, the Beans and Leaves shares of its ``y0`` and ``y1`` sales (rounded
+    percentages of all its sales that year) and the shift of the Beans share in points."""
+    cells = with_product(located(rollup(t.coffee_facts, ["area_id", "product_id"], ["sales"],
+                                        years=_years(y0, y1), only_years=True), t), t)
+
+    def line(name: str, cell: str):
+        return F.sum(F.when(F.col("product_line") == name, F.col(cell)))
+
+    sums = cells.groupBy("state_name").agg(
+        line("Beans", "sales_y0").alias("b0"), line("Beans", "sales_y1").alias("b1"),
+        line("Leaves", "sales_y0").alias("l0"), line("Leaves", "sales_y1").alias("l1"),
+        F.sum("sales_y0").alias("t0"), F.sum("sales_y1").alias("t1"),
+    )
+    out = sums.select(
+        "state_name",
+        pct("b0", "t0").alias("beans_share_y0"), pct("b1", "t1").alias("beans_share_y1"),
+        pct("l0", "t0").alias("leaves_share_y0"), pct("l1", "t1").alias("leaves_share_y1"),
+    ).withColumn("beans_shift", F.col("beans_share_y1") - F.col("beans_share_y0"))
+    return shape(out, "state_name string, beans_share_y0 decimal(38,2), "
+                      "beans_share_y1 decimal(38,2), leaves_share_y0 decimal(38,2), "
+                      "leaves_share_y1 decimal(38,2), beans_shift decimal(38,2)")
