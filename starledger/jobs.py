@@ -311,3 +311,7 @@ def late_arrivals_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_mix_shift(spark: SparkSession, source_dir: str) -> DataFrame:
     return coffee.product_mix_shift(_coffee(spark, source_dir))
+
+
+def area_budget_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return coffee.area_budget_streaks(_coffee(spark, source_dir))

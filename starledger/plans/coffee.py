@@ -608,3 +608,25 @@ def product_mix_shift(t: CoffeeTables, y0: int = Y0, y1: int = Y1) -> DataFrame:
     return shape(out, "state_name string, beans_share_y0 decimal(38,2), "
                       "beans_share_y1 decimal(38,2), leaves_share_y0 decimal(38,2), "
                       "leaves_share_y1 decimal(38,2), beans_shift decimal(38,2)")
+
+
+def area_budget_streaks(t: CoffeeTables) -> DataFrame:
+    """Areas whose profit beat the profit budget in every calendar year they have facts,
+    with the number of such years and the first and last of them. A year whose profit or
+    budget sum is NULL does not count as beaten."""
+    yearly = located(
+        rollup(t.coffee_facts, ["area_id"], ["profit", "budget_profit"], by_year=True), t
+    )
+    beat = F.coalesce(F.col("profit") > F.col("budget_profit"), F.lit(False))
+    out = (
+        yearly.groupBy("area_id", "state_name")
+        .agg(
+            F.count(F.lit(1)).alias("years"),
+            F.count_if(beat).alias("years_beaten"),
+            F.min("fact_year").alias("first_year"),
+            F.max("fact_year").alias("last_year"),
+        )
+        .where(F.col("years_beaten") == F.col("years"))
+    )
+    return shape(out, "area_id bigint, state_name string, years bigint, first_year int, "
+                      "last_year int")
