@@ -98,3 +98,17 @@ def test_validation_splits_every_row_and_rejects_children_of_rejected_parents(sp
     assert header.first().status is None
     lines = spark.read.parquet(f"{out}/accepted/order_lines")
     assert dict(lines.dtypes)["discount"] == "decimal(3,2)"
+
+
+def test_validation_rerun_replaces_outputs(spark, sf001):
+    from starledger.sources.tables import OrderTables
+
+    t = OrderTables.load(spark, sf001)
+    out = tempfile.mkdtemp(prefix="validate-")
+    first = sorted(tuple(r) for r in validation.validate_orders(spark, t, out).collect())
+    second = sorted(tuple(r) for r in validation.validate_orders(spark, t, out).collect())
+    assert first == second
+    for name in ("managers", "customers", "order_lines"):
+        total = (spark.read.parquet(f"{out}/accepted/{name}").count()
+                 + spark.read.parquet(f"{out}/rejected/{name}").count())
+        assert total == getattr(t, name).count()
