@@ -88,11 +88,6 @@ def above_mean(value: Column | str, total: Column | str, count: Column | str) ->
     return F.when(count > 0, value * count > total)
 
 
-def round_half_away(c: Column | str, digits: int) -> Column:
-    """Round a decimal half away from zero (Spark's decimal ``round`` is HALF_UP)."""
-    return F.round(_col(c), digits)
-
-
 def in_years(ts: Column | str, first: int, last: int | None = None) -> Column:
     """``first <= year(ts) <= last`` as a half-open timestamp range.
 

@@ -51,14 +51,6 @@ class OrderTables:
         return OrderTables(**values)
 
 
-def write_files(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing whatever an earlier run left there."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 class TableStore:
     """Named tables of one job, kept in one catalog database below a shared folder.
 

@@ -154,3 +154,12 @@ def test_null_margin_ranks_first(spark):
                   dict(product_id=6, product_name="b", margin=D("0.1"))],
     )
     assert sorted(rows(orders.top_margin_products(t))) == [(1, "a", None), (2, "b", D(100))]
+
+
+def test_pivot_years_keeps_groups_of_other_years_with_null_cells(spark):
+    from starledger.operators.periods import pivot_years
+
+    df = spark.createDataFrame([("a", 2012, 1), ("a", 2013, 2), ("a", 2013, 3), ("b", 2011, 9)],
+                               "k string, y int, m int")
+    got = rows(pivot_years(df, ["k"], "y", ["m"], {"y0": 2012, "y1": 2013}).orderBy("k"))
+    assert got == [("a", 1, 5), ("b", None, None)]

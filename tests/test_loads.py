@@ -122,3 +122,19 @@ def test_incremental_load_on_given_lines_accepts_each_key_once(spark, sf001):
         "count > 1").count() == 0
     copies = load.quarantine().agg({"copies": "sum"}).first()[0]
     assert out.count() + copies == t.order_lines.count()
+
+
+def test_analyses_on_the_loaded_layout_match_the_raw_tables(spark, sf001):
+    from starledger.plans import coffee
+    from starledger.sources.tables import CoffeeTables
+
+    t = CoffeeTables.load(spark, sf001)
+    out = tempfile.mkdtemp(prefix="coffee-load-")
+    loads.coffee_load(spark, t, out)
+    loaded = loads.loaded_coffee(spark, out)
+    loaded = CoffeeTables(loaded.states, loaded.area_codes, loaded.coffee_products,
+                          loaded.coffee_facts.drop("fact_year"))
+    for analysis in (coffee.top_profit_decline_areas, coffee.state_avg_area_sales,
+                     coffee.top_sales_growth_types):
+        a, b = analysis(t), analysis(loaded)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
