@@ -74,15 +74,20 @@ class TableStore:
         """Create an empty typed table (replacing an earlier one of that name)."""
         return self.save(self.spark.createDataFrame([], schema), table)
 
-    def save(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    def save(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = (),
+             bucket_by: tuple[int, str] | None = None) -> DataFrame:
         """Store ``df`` as a named table and return it, read back from storage.
 
         Reading back cuts the lineage: later steps start from the stored rows rather
         than recomputing them, as a stored intermediate table does in a database.
+        ``bucket_by=(n, column)`` hash-buckets the rows by ``column`` into ``n`` buckets,
+        sorted within each, so joins on that column read the table without a shuffle.
         """
         writer = df.write.mode("overwrite").format("parquet").option("path", self.path(table))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        if bucket_by:
+            writer = writer.bucketBy(bucket_by[0], bucket_by[1]).sortBy(bucket_by[1])
         writer.saveAsTable(self.name(table))
         self._written.add(table)
         return self.spark.table(self.name(table))

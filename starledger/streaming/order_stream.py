@@ -13,13 +13,14 @@ folders, so no row is ever counted twice.
   batch, per-key counts of rows and of rows failing each rule. The key rule (a key occurring more than
   once in the whole input) can only be decided over everything that arrived, so the final
   report folds the per-key counts once.
-* ``customer_sales_stream`` keeps running line counts and sales per customer name in the
-  streaming state store (``update`` mode), writing each batch's changed names; the latest
-  version of each name is its running total.
+* ``customer_sales_stream`` writes, per batch, one partial line count and sales sum per
+  customer name; the running total of a name is the sum of its partials.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark import StorageLevel
@@ -33,6 +34,7 @@ from starledger.operators.quality import (
 )
 from starledger.operators.selection import shape
 from starledger.sources.schemas import ORDER_CONTRACTS, SCHEMAS
+from starledger.sources.tables import TableStore
 
 LINES = ORDER_CONTRACTS["order_lines"]
 KEY = list(LINES.key)
@@ -104,26 +106,51 @@ def quality_report(spark: SparkSession, out_dir: str) -> DataFrame:
 # --- running sales per customer name --------------------------------------------------
 
 
-def customer_sales_stream(stream: DataFrame, customers: DataFrame, out_dir: str,
-                          checkpoint: str) -> None:
-    """Running lines and sales per customer name (a stream-static inner join)."""
-    totals = (
-        stream.join(customers.select("customer_id", "customer_name"), "customer_id")
-        .groupBy("customer_name")
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("total_sales"))
+def _database(out_dir: str) -> str:
+    """A catalog database owned by one output folder."""
+    return "customer_sales_" + hashlib.sha1(out_dir.encode()).hexdigest()[:12]
+
+
+def name_partials(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Lines and sales per customer name, pre-aggregated per ``customer_id`` first."""
+    per_id = lines.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("total_sales")
+    )
+    return per_id.join(customers, "customer_id").groupBy("customer_name").agg(
+        F.sum("lines").alias("lines"), F.sum("total_sales").alias("total_sales")
     )
 
-    def per_batch(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{out_dir}/updates/batch={batch_id}")
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint)
+def customer_sales_stream(stream: DataFrame, customers: DataFrame, out_dir: str,
+                          checkpoint: str, buckets: int | None = None) -> None:
+    """Running lines and sales per customer name: arriving lines joined with the fixed
+    customer table on ``customer_id``.
+
+    The customers are stored once per run, bucketed by ``customer_id`` into ``buckets``
+    buckets (by default the session's shuffle partitions; at scale, about one bucket
+    per 128 MB of customers). Each micro-batch folds its lines into one partial per
+    ``customer_id`` before any shuffle, so a customer with a large share of the lines
+    collapses on the map side; the partials then join the bucketed customers without
+    shuffling the large side, and one partial per name is written under the batch id.
+    """
+    spark = stream.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    store = TableStore(spark, _database(out_dir), f"{out_dir}/tables")
+    store.save(customers.select("customer_id", "customer_name"), "customers",
+               bucket_by=(n, "customer_id"))
+    table = store.name("customers")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        named = name_partials(batch, batch.sparkSession.table(table))
+        named.write.mode("overwrite").parquet(f"{out_dir}/partials/batch={batch_id}")
+
+    _run(stream.writeStream.foreachBatch(per_batch), checkpoint)
 
 
 def customer_sales(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The running totals: per name, its version from the latest batch that changed it."""
-    updates = spark.read.parquet(f"{out_dir}/updates")
-    latest = updates.groupBy("customer_name").agg(
-        F.max_by(F.struct("lines", "total_sales"), "batch").alias("t")
+    """The running totals: per name, the sum of its partials over all finished batches."""
+    partials = spark.read.parquet(f"{out_dir}/partials")
+    totals = partials.groupBy("customer_name").agg(
+        F.sum("lines").alias("lines"), F.sum("total_sales").alias("total_sales")
     )
-    return shape(latest.select("customer_name", "t.lines", "t.total_sales"),
-                 "customer_name string, lines bigint, total_sales decimal(38,2)")
+    return shape(totals, "customer_name string, lines bigint, total_sales decimal(38,2)")

@@ -79,3 +79,24 @@ def test_category_reach_estimate_is_within_five_percent(spark, sf001, odd):
                  .groupBy("category").agg(F.count_distinct("customer_name").alias("n")))
         for r in exact.collect():
             assert abs(est[r.category] - r.n) <= 0.05 * r.n, (r.category, est[r.category], r.n)
+
+
+def test_stream_batch_join_reads_bucketed_customers_without_a_shuffle(spark, sf001):
+    import tempfile
+
+    from starledger.sources.tables import TableStore, scan
+    from starledger.streaming.order_stream import name_partials
+
+    store = TableStore(spark, "bucketed_customers", tempfile.mkdtemp(prefix="bucketed-"))
+    customers = store.save(scan(spark, sf001, "customers").select("customer_id", "customer_name"),
+                           "customers", bucket_by=(8, "customer_id"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = executed_plan(name_partials(scan(spark, sf001, "order_lines"), customers))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "bucketed_customers.customers" in plan
+    # Only the per-id partials of the lines are shuffled by customer_id, never the customers.
+    assert plan.count("Exchange hashpartitioning(customer_id") == 1, plan
+    # The lines are summed per customer_id before their shuffle.
+    assert "partial_count(1)" in plan

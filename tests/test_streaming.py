@@ -79,3 +79,17 @@ def test_stream_quality_agrees_with_a_batch_count(spark, sf001):
     for rule, n in expected.items():
         assert got[rule] == n
     assert got["key"] + got["clean"] <= lines.count()
+
+
+def test_customer_sales_stream_sums_a_hot_customer_exactly(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing, out, ckpt = f"{root}/landing", f"{root}/out", f"{root}/checkpoint"
+    customers = order_tables(spark, lines=[], customers=[
+        dict(customer_id=100, customer_name="Hot"), dict(customer_id=101, customer_name="Cold")]
+    ).customers
+    hot = [line(i, 100, 7, sales=1) for i in range(1, 301)]
+    _land(spark, landing, hot[:150] + [line(900, 101, 7, sales=None)], "a")
+    _land(spark, landing, hot[150:] + [line(901, 101, 7, sales=None)], "b")
+    customer_sales_stream(read_arrivals(spark, landing), customers, out, ckpt, buckets=3)
+    got = {r.customer_name: (r.lines, r.total_sales) for r in customer_sales(spark, out).collect()}
+    assert got == {"Hot": (300, D("300.00")), "Cold": (2, None)}
