@@ -9,10 +9,10 @@ folders named by its batch id, in overwrite mode. A batch that is replayed after
 reads the same files (its offsets were logged before it ran) and overwrites the same
 folders, so no row is ever counted twice.
 
-* ``stream_quality`` quarantines rows failing a row rule as they arrive and writes, per
-  batch, per-key counts of rows and of rows failing each rule. The key rule (a key occurring more than
-  once in the whole input) can only be decided over everything that arrived, so the final
-  report folds the per-key counts once.
+* ``stream_quality`` quarantines rows failing a row rule, or the key rule within their
+  batch, as they arrive and writes, per batch, per-key counts of rows and of rows failing
+  each rule. The key rule (a key occurring more than once in the whole input) can only be
+  decided over everything that arrived, so the final report folds the per-key counts once.
 * ``customer_sales_stream`` writes, per batch, one partial line count and sales sum per
   customer name; the running total of a name is the sum of its partials.
 """
@@ -58,25 +58,46 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def stream_quality(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Validate arriving lines; per batch, write the quarantine and per-key counts."""
+    """Validate arriving lines; per batch, write the quarantine and per-key counts.
+
+    A row is quarantined at arrival when it fails a row rule, or fails the key rule as
+    far as its batch can tell: a NULL key part, or a key occurring more than once in
+    the batch. A key that repeats across batches is counted by ``quality_report``.
+    """
     checks = domain_checks(LINES) + length_checks(LINES) + precision_checks(LINES)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         rows = blank_to_null(batch).withColumn("rules", failed_rules(checks))
         rows.persist(StorageLevel.MEMORY_AND_DISK)
-        rows.where(F.size("rules") > 0).write.mode("overwrite").parquet(
-            f"{out_dir}/quarantine/batch={batch_id}"
-        )
+        keys_at = f"{out_dir}/keys/batch={batch_id}"
         rows.groupBy(*KEY).agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.size("rules") > 0).alias("failing"),
             *[F.count_if(F.array_contains("rules", c.rule)).alias(c.rule) for c in checks],
-        ).write.mode("overwrite").parquet(f"{out_dir}/keys/batch={batch_id}")
+        ).write.mode("overwrite").parquet(keys_at)
+        # Keys repeated within the batch, read back from the counts just written: at
+        # most one row per key, so a hot key is never gathered with its rows.
+        repeated = (
+            batch.sparkSession.read.parquet(keys_at).where(F.col("rows") > 1)
+            .where(~_null_part()).select(*KEY, F.lit(True).alias("repeated"))
+        )
+        key_fails = _null_part() | F.coalesce(F.col("repeated"), F.lit(False))
+        judged = rows.join(repeated, KEY, "left").withColumn(
+            "rules", F.when(key_fails, F.concat("rules", F.array(F.lit("key"))))
+            .otherwise(F.col("rules"))
+        ).drop("repeated")
+        judged.where(F.size("rules") > 0).write.mode("overwrite").parquet(
+            f"{out_dir}/quarantine/batch={batch_id}"
+        )
         rows.unpersist()
 
     _run(stream.writeStream.foreachBatch(per_batch), checkpoint)
 
 
+def _null_part():
+    return F.col(KEY[0]).isNull() | F.col(KEY[1]).isNull() | F.col(KEY[2]).isNull()
+
+
 def quality_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per rule, rows failing it so far, plus ``clean`` for rows failing none.
 
@@ -88,8 +109,7 @@ def quality_report(spark: SparkSession, out_dir: str) -> DataFrame:
         F.sum("rows").alias("rows"), F.sum("failing").alias("failing"),
         *[F.sum(r).alias(r) for r in rules],
     )
-    null_part = F.col(KEY[0]).isNull() | F.col(KEY[1]).isNull() | F.col(KEY[2]).isNull()
-    key_fails = (F.col("rows") > 1) | null_part
+    key_fails = (F.col("rows") > 1) | _null_part()
     folded = keys.agg(
         F.coalesce(F.sum(F.when(key_fails, F.col("rows"))), F.lit(0)).alias("key"),
         F.coalesce(F.sum(F.when(~key_fails & (F.col("failing") == 0), F.col("rows"))),

@@ -40,8 +40,12 @@ def test_stream_quality_counts_once_across_restarts(spark):
                                    "clean": 1}
     stream_quality(read_arrivals(spark, landing), out, ckpt)   # nothing new: same counts
     assert _report(spark, out)["key"] == 4
-    quarantined = spark.read.parquet(f"{out}/quarantine").count()
-    assert quarantined == 2
+    # At arrival: both copies of (1, 100, 7), the bad priority and the bad sales. The
+    # repeat of (3, 100, 7) spans two batches, so only the final counts show it.
+    quarantined = spark.read.parquet(f"{out}/quarantine")
+    assert quarantined.count() == 4
+    assert sorted(tuple(r.rules) for r in quarantined.collect()) == [
+        ("domain_priority",), ("key",), ("key",), ("precision_sales",)]
 
 
 def test_customer_sales_stream_keeps_running_totals(spark):
@@ -93,3 +97,14 @@ def test_customer_sales_stream_sums_a_hot_customer_exactly(spark):
     customer_sales_stream(read_arrivals(spark, landing), customers, out, ckpt, buckets=3)
     got = {r.customer_name: (r.lines, r.total_sales) for r in customer_sales(spark, out).collect()}
     assert got == {"Hot": (300, D("300.00")), "Cold": (2, None)}
+
+
+def test_stream_quality_quarantines_null_key_parts_on_arrival(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing, out, ckpt = f"{root}/landing", f"{root}/out", f"{root}/checkpoint"
+    _land(spark, landing, [line(None, 100, 7), line(None, 100, 7), line(5, None, 7),
+                           line(6, 100, 7)], "a")
+    stream_quality(read_arrivals(spark, landing), out, ckpt)
+    assert _report(spark, out) == {"key": 3, "clean": 1}
+    quarantined = spark.read.parquet(f"{out}/quarantine")
+    assert sorted(r.order_id or 0 for r in quarantined.collect()) == [0, 0, 5]
