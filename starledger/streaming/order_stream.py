@@ -70,15 +70,17 @@ def stream_quality(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
         rows = blank_to_null(batch).withColumn("rules", failed_rules(checks))
         rows.persist(StorageLevel.MEMORY_AND_DISK)
         keys_at = f"{out_dir}/keys/batch={batch_id}"
-        rows.groupBy(*KEY).agg(
+        counts = rows.groupBy(*KEY).agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.size("rules") > 0).alias("failing"),
             *[F.count_if(F.array_contains("rules", c.rule)).alias(c.rule) for c in checks],
-        ).write.mode("overwrite").parquet(keys_at)
+        )
+        counts.write.mode("overwrite").parquet(keys_at)
         # Keys repeated within the batch, read back from the counts just written: at
         # most one row per key, so a hot key is never gathered with its rows.
         repeated = (
-            batch.sparkSession.read.parquet(keys_at).where(F.col("rows") > 1)
+            batch.sparkSession.read.schema(counts.schema).parquet(keys_at)
+            .where(F.col("rows") > 1)
             .where(~_null_part()).select(*KEY, F.lit(True).alias("repeated"))
         )
         key_fails = _null_part() | F.coalesce(F.col("repeated"), F.lit(False))
