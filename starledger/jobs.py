@@ -309,6 +309,10 @@ def late_arrivals_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders.late_arrivals_by_month(_orders(spark, source_dir))
 
 
+def customer_recency_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.customer_recency_segments(_orders(spark, source_dir))
+
+
 def product_mix_shift(spark: SparkSession, source_dir: str) -> DataFrame:
     return coffee.product_mix_shift(_coffee(spark, source_dir))
 

@@ -452,3 +452,42 @@ def late_arrivals_by_month(t: OrderTables, late_days: int = 30) -> DataFrame:
     )
     return shape(out, "arrival_month date, lines bigint, late_lines bigint, "
                       "late_sales decimal(38,2), late_pct decimal(38,2)")
+
+
+def customer_recency_segments(t: OrderTables, active_days: int = 90,
+                              lapsing_days: int = 365) -> DataFrame:
+    """Per customer name: first and last order date, distinct orders, sales, days from the
+    last order to the latest order date in the data, and a recency segment.
+
+    Segments: ``active`` within ``active_days``, ``lapsing`` within ``lapsing_days``,
+    ``lapsed`` beyond, ``unknown`` for names whose lines carry no order date. Lines are
+    summed per (customer, order) before the name join, so a customer with many lines is
+    a few rows per task before any shuffle.
+    """
+    day = F.to_date("order_date")
+    per_order = t.order_lines.groupBy("customer_id", "order_id").agg(
+        F.min(day).alias("first_order"), F.max(day).alias("last_order"),
+        F.sum("sales").alias("sales"),
+    )
+    # Namesakes merge: an order of two ids with one name counts once for that name.
+    named = (
+        per_order.join(customer_names(t), "customer_id")
+        .groupBy("customer_name", "order_id")
+        .agg(F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order"),
+             F.sum("sales").alias("sales"))
+    )
+    per_name = named.groupBy("customer_name").agg(
+        F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order"),
+        F.count("order_id").alias("orders"), F.sum("sales").alias("sales"),
+    )
+    as_of = t.order_lines.agg(F.max(day)).scalar()
+    days = F.datediff(as_of, F.col("last_order"))
+    out = per_name.withColumn("days_since_last", days).withColumn(
+        "segment",
+        F.when(F.col("last_order").isNull(), "unknown")
+        .when(days <= active_days, "active")
+        .when(days <= lapsing_days, "lapsing")
+        .otherwise("lapsed"),
+    )
+    return shape(out, "customer_name string, first_order date, last_order date, orders bigint, "
+                      "sales decimal(38,2), days_since_last int, segment string")

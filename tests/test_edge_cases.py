@@ -163,3 +163,33 @@ def test_pivot_years_keeps_groups_of_other_years_with_null_cells(spark):
                                "k string, y int, m int")
     got = rows(pivot_years(df, ["k"], "y", ["m"], {"y0": 2012, "y1": 2013}).orderBy("k"))
     assert got == [("a", 1, 5), ("b", None, None)]
+
+
+def test_recency_segments_merge_namesakes_and_handle_missing_dates(spark):
+    import datetime as dt
+
+    from tests.builders import day
+
+    t = order_tables(
+        spark,
+        customers=[dict(customer_id=1, customer_name="Ann"), dict(customer_id=2, customer_name="Ann"),
+                   dict(customer_id=3, customer_name="Bob"), dict(customer_id=4, customer_name="Cy"),
+                   dict(customer_id=5, customer_name=None)],
+        lines=[
+            # Ann's two ids share order 10, which counts once for the name.
+            line(10, 1, 7, order_date=day(2012, 1, 1), sales=5),
+            line(10, 2, 8, order_date=day(2012, 12, 1), sales=None),
+            line(11, 1, 7, order_date=day(2010, 6, 1), sales=1),
+            line(12, 3, 7, order_date=day(2011, 6, 1), sales=2),
+            line(13, 4, 7, order_date=None, sales=None),
+            line(None, 5, 7, order_date=day(2012, 12, 31, 23), sales=3),
+            line(14, 99, 7, order_date=day(2013, 1, 30), sales=9),   # no such customer
+        ],
+    )
+    got = {r.customer_name: tuple(r)[1:] for r in orders.customer_recency_segments(t).collect()}
+    assert got == {
+        "Ann": (dt.date(2010, 6, 1), dt.date(2012, 12, 1), 2, D(6), 60, "active"),
+        "Bob": (dt.date(2011, 6, 1), dt.date(2011, 6, 1), 1, D(2), 609, "lapsed"),
+        "Cy": (None, None, 1, None, None, "unknown"),
+        None: (dt.date(2012, 12, 31), dt.date(2012, 12, 31), 0, D(3), 30, "active"),
+    }
