@@ -185,8 +185,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     number = F.pmod(F.xxhash64("node"), "blocks")
     members = (clusters.join(clusters.groupBy("component").agg(F.ceil(blocks).alias("blocks")), "component")
                .select(F.col("node").alias("id"), "component", number.alias("block"), "blocks"))
+    # Members and duplicates grow with the corpus, so neither is ever broadcast to its texts.
     texts = documents.select(F.col("doc_id").alias("id"), "text")
-    meetings = (members.join(texts, "id")
+    meetings = (members.hint("merge").join(texts, "id")
                 .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
                 .select("id", "text", "component", F.least("block", "other").alias("one"),
                         F.greatest("block", "other").alias("two")))
@@ -205,6 +206,6 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """One document of each group, all columns kept."""
-    gone = near_duplicates(documents).where("not kept").select(F.col("doc_id").alias("gone")).distinct()
+    gone = near_duplicates(documents).where("not kept").select(F.col("doc_id").alias("gone")).distinct().hint("merge")
     row = documents.select(F.struct("*").alias("row"))
     return row.join(gone, F.col("row.doc_id") == F.col("gone"), "left_anti").select("row.*")
