@@ -124,8 +124,13 @@ class ToxicityModel:
 def _fit_counts(texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
     """Per order, the distinct n-grams and their counts: occurrences at the longest order,
     below it the number of different bytes that precede them."""
-    longest = np.concatenate([_grams(np.frombuffer(_fold(t), np.uint8))[-1] for t in texts])
-    found = [np.unique(longest, return_counts=True)]
+    longest, counts = np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
+    for start in range(0, len(texts), 500):
+        part = np.concatenate([_grams(np.frombuffer(_fold(t), np.uint8))[-1] for t in texts[start:start + 500]])
+        new, times = np.unique(part, return_counts=True)
+        longest, at = np.unique(np.concatenate([longest, new]), return_inverse=True)
+        counts = np.bincount(at, np.concatenate([counts, times])).astype(np.int64)
+    found = [(longest, counts)]
     for order in range(ORDER - 1, 0, -1):
         found.insert(0, np.unique(found[0][0] & np.uint64((1 << 8 * order) - 1), return_counts=True))
     return found
