@@ -27,7 +27,8 @@ SHARED = 2            # up to this order both classes use the pooled counts
 DISCOUNT = 0.95
 TABLE_BITS = 21       # hashed table of fitted n-grams per order
 PASSAGE = 16          # bytes over which the likelihoods are compared
-FIT_DOCUMENTS = 5000  # the most labelled texts that a fit reads, per class
+FIT_TOXIC = 1500      # the most labelled texts that a fit reads,
+FIT_ORDINARY = 4500   # of each class
 FIT_BYTES = 20_000    # longer texts are not used for fitting
 CHUNK = 100_000       # bytes scored at a time, or one text
 
@@ -181,13 +182,13 @@ def fit(texts: list[str | None], toxic: np.ndarray) -> ToxicityModel:
     back = np.zeros(len(texts), dtype=bool)
     for group in (toxic, ~toxic):
         back[np.flatnonzero(group)[3::4]] = True
+    slope, offset = 8.0, -8.0
+    if (back & toxic).any() and (back & ~toxic).any():
+        part = _compare(pick(toxic & ~back), pick(~toxic & ~back))
+        slope, offset = _logistic(part.ratios(pick(back)), toxic[back].astype(float))
+        del part
     model = _compare(pick(toxic), pick(~toxic))
-    if not (back & toxic).any() or not (back & ~toxic).any():
-        model.slope, model.offset = 8.0, -8.0
-        return model
-    part = _compare(pick(toxic & ~back), pick(~toxic & ~back))
-    x, y = part.ratios(pick(back)), toxic[back].astype(float)
-    model.slope, model.offset = _logistic(x, y)
+    model.slope, model.offset = slope, offset
     return model
 
 
@@ -207,18 +208,19 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit the models to the documents (doc_id, text) that ``labels`` (doc_id, toxic) covers.
 
-    At most FIT_DOCUMENTS texts a class are read, those of the lowest hash of their id, none
-    longer than FIT_BYTES: the fit happens in one process, whatever the size of the tables.
+    At most FIT_TOXIC and FIT_ORDINARY labels are used, those of the lowest hash of their id,
+    and no text longer than FIT_BYTES: the fit happens in one process, whatever the size of the
+    tables. The chosen labels are few enough to send to every document, so no text is moved.
     """
     marks = (labels.where(F.col("toxic").isNotNull()).groupBy("doc_id")
              .agg((F.max("toxic") > 0).alias("toxic")))
+    order = [F.xxhash64(F.col("doc_id").cast("string")), F.col("doc_id")]
+    chosen = [marks.where(F.col("toxic") == mark).orderBy(*order).limit(most)
+              for mark, most in ((True, FIT_TOXIC), (False, FIT_ORDINARY))]
     known = (documents.where(F.octet_length("text").between(1, FIT_BYTES)).select("doc_id", "text")
-             .join(marks, "doc_id"))
-    order = [F.xxhash64(F.col("doc_id").cast("string")), F.col("text")]
-    found = [known.where(F.col("toxic") == mark).orderBy(*order).limit(FIT_DOCUMENTS).select("text").toPandas()
-             for mark in (True, False)]
-    texts = [t for part in found for t in part["text"]]
-    return fit(texts, np.arange(len(texts)) < len(found[0]))
+             .join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("doc_id", "text", "toxic")
+             .toPandas().sort_values("doc_id"))
+    return fit(known["text"].tolist(), known["toxic"].to_numpy(dtype=bool))
 
 
 def toxicity(documents: DataFrame, text: str, model: ToxicityModel) -> Column:
