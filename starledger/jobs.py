@@ -7,10 +7,13 @@ write them below the folder named by ``spark.checkpoint.dir`` (see ``session``).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
+from starledger.operators.selection import smallest_first
 from starledger.plans import audits, coffee, loads, orders, reports, validation
-from starledger.session import job_dir, scratch_dir
+from starledger.session import job_dir
 from starledger.sources.tables import CoffeeTables, OrderTables, TableStore
 
 
@@ -25,6 +28,17 @@ def _orders(spark: SparkSession, source_dir: str) -> OrderTables:
 # --- coffee analyses ------------------------------------------------------------------
 
 
+def _selections(spark: SparkSession, query: str) -> TableStore:
+    """Where ``query`` keeps the selection it makes or drills into."""
+    return TableStore(spark, f"selections_{query}", job_dir(spark, f"selections/{query}"))
+
+
+def _selected(spark: SparkSession, source_dir: str, selection: str, query: str | None = None) -> DataFrame:
+    """A selection of the coffee analyses, stored as a table and read back."""
+    chosen = getattr(coffee, selection)(_coffee(spark, source_dir))
+    return _selections(spark, query or selection).save(chosen, selection)
+
+
 def state_avg_area_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return coffee.state_avg_area_sales(_coffee(spark, source_dir))
 
@@ -42,19 +56,21 @@ def product_line_dominance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_profit_decline_areas(spark: SparkSession, source_dir: str) -> DataFrame:
-    return coffee.top_profit_decline_areas(_coffee(spark, source_dir))
+    return _selected(spark, source_dir, "top_profit_decline_areas")
 
 
 def declining_products_in_areas(spark: SparkSession, source_dir: str) -> DataFrame:
-    return coffee.declining_products_in_areas(_coffee(spark, source_dir))
+    selected = _selected(spark, source_dir, "top_profit_decline_areas", "declining_products_in_areas")
+    return coffee.declining_products_in_areas(_coffee(spark, source_dir), areas=selected)
 
 
 def states_over_budget(spark: SparkSession, source_dir: str) -> DataFrame:
-    return coffee.states_over_budget(_coffee(spark, source_dir))
+    return _selected(spark, source_dir, "states_over_budget")
 
 
 def areas_over_budget(spark: SparkSession, source_dir: str) -> DataFrame:
-    return coffee.areas_over_budget(_coffee(spark, source_dir))
+    selected = _selected(spark, source_dir, "states_over_budget", "areas_over_budget")
+    return coffee.areas_over_budget(_coffee(spark, source_dir), states=selected)
 
 
 def top_profit_growth_products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,11 +78,12 @@ def top_profit_growth_products(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def top_sales_growth_types(spark: SparkSession, source_dir: str) -> DataFrame:
-    return coffee.top_sales_growth_types(_coffee(spark, source_dir))
+    return _selected(spark, source_dir, "top_sales_growth_types")
 
 
 def product_growth_in_top_types(spark: SparkSession, source_dir: str) -> DataFrame:
-    return coffee.product_growth_in_top_types(_coffee(spark, source_dir))
+    selected = _selected(spark, source_dir, "top_sales_growth_types", "product_growth_in_top_types")
+    return coffee.product_growth_in_top_types(_coffee(spark, source_dir), pairs=selected)
 
 
 def lowest_marketing_states(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -74,15 +91,16 @@ def lowest_marketing_states(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def highest_margin_states(spark: SparkSession, source_dir: str) -> DataFrame:
-    return coffee.highest_margin_states(_coffee(spark, source_dir))
+    return _selected(spark, source_dir, "highest_margin_states")
 
 
 def least_marketed_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return coffee.least_marketed_products(_coffee(spark, source_dir))
+    selected = _selected(spark, source_dir, "highest_margin_states", "least_marketed_products")
+    return coffee.least_marketed_products(_coffee(spark, source_dir), states=selected)
 
 
 def highest_marketing_states(spark: SparkSession, source_dir: str) -> DataFrame:
-    return coffee.highest_marketing_states(_coffee(spark, source_dir))
+    return _selected(spark, source_dir, "highest_marketing_states")
 
 
 def avg_state_margin(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -90,15 +108,33 @@ def avg_state_margin(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def low_margin_areas(spark: SparkSession, source_dir: str) -> DataFrame:
-    return coffee.low_margin_areas(_coffee(spark, source_dir))
+    selected = _selected(spark, source_dir, "highest_marketing_states", "low_margin_areas")
+    return coffee.low_margin_areas(_coffee(spark, source_dir), states=selected)
 
 
 def persistently_weak_areas(spark: SparkSession, source_dir: str) -> DataFrame:
-    return coffee.persistently_weak_areas(_coffee(spark, source_dir))
+    return _selected(spark, source_dir, "persistently_weak_areas")
 
 
 def weak_area_sales_change(spark: SparkSession, source_dir: str) -> DataFrame:
-    return coffee.weak_area_sales_change(_coffee(spark, source_dir))
+    """The selected areas are stored for the analysis and dropped once its result is."""
+    t, store = _coffee(spark, source_dir), _selections(spark, "weak_area_sales_change")
+    areas = store.save(coffee.persistently_weak_areas(t), "persistently_weak_areas")
+    result = store.save(coffee.weak_area_sales_change(t, areas=areas), "weak_area_sales_change")
+    store.drop("persistently_weak_areas")
+    return result.orderBy(smallest_first("change_pct"))
+
+
+def steepest_weak_area_declines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return coffee.steepest_weak_area_declines(_coffee(spark, source_dir))
+
+
+def strong_area_sales_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return coffee.strong_area_sales_growth(_coffee(spark, source_dir))
+
+
+def marketing_cost_justification(spark: SparkSession, source_dir: str) -> DataFrame:
+    return coffee.marketing_cost_justification(_coffee(spark, source_dir))
 
 
 def area_sales_growth(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -272,9 +308,10 @@ def orders_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_lines_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A full load from the first arrival day, into a folder of its own."""
+    """Load what has arrived since the last call for this source; all accepted lines so far."""
     t = _orders(spark, source_dir)
-    run = scratch_dir(spark, "order_lines_incremental_load")
+    own = hashlib.sha256(source_dir.encode()).hexdigest()[:16]
+    run = f"{job_dir(spark, 'order_lines_incremental_load')}/{own}"
     parents = ("managers", "products", "order_headers", "customers")
     validation.validate_orders(spark, t, f"{run}/parents", parents)
     accepted = validation.accepted_tables(spark, f"{run}/parents", parents)

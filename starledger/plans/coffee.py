@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.numeric import (
@@ -399,10 +399,26 @@ def least_marketed_products(
 
 def avg_state_margin(t: CoffeeTables) -> DataFrame:
     """Unweighted mean over state names of their rounded margin percentages."""
-    out = state_ratios(t).agg(F.avg("margin_pct").alias("avg_margin_pct"))
+    out = state_ratios(t).agg(_mean_margin(F.sum("margin_pct"), F.count("margin_pct")))
     return shape(out, "avg_margin_pct double")
 
 
+def _mean_margin(total: Column, count: Column) -> Column:
+    """Unrounded: a decimal mean would be cut to a few places."""
+    return F.when(count > 0, total.cast("double") / count).alias("avg_margin_pct")
+
+
+def marketing_cost_justification(t: CoffeeTables, n: int = 5) -> DataFrame:
+    """The ``n`` states with the highest marketing percentage, and whether their margin is above
+    the mean margin of all states (compared exactly)."""
+    mean = state_ratios(t).agg(F.sum("margin_pct").alias("total"), F.count("margin_pct").alias("states"))
+    total, states = mean.select("total").scalar(), mean.select("states").scalar()
+    out = highest_marketing_states(t, n).select(
+        "*", _mean_margin(total, states), (F.col("margin_pct") * states > total).alias("justified"))
+    return shape(out, "state_name string, marketing_pct decimal(38,2), margin_pct decimal(38,2), "
+                      "avg_margin_pct double, justified boolean")
+
+
 def low_margin_areas(t: CoffeeTables, states: DataFrame | None = None,
                      max_pct: int = 25) -> DataFrame:
     """Areas of the selected states whose rounded margin is under ``max_pct``."""
@@ -492,6 +508,20 @@ def weak_area_sales_change(
                       "change_pct decimal(38,2)")
 
 
+def steepest_weak_area_declines(t: CoffeeTables, n: int = 5, y0: int = Y0, y1: int = Y1) -> DataFrame:
+    """The ``n`` persistently weak areas whose sales fell by the largest percentage."""
+    fell = weak_area_sales_change(t, y0=y0, y1=y1).where(F.col("change_pct") < 0)
+    return top_n(fell, [smallest_first("change_pct")], n, ["area_id"])
+
+
+def strong_area_sales_growth(t: CoffeeTables, y0: int = Y0, y1: int = Y1) -> DataFrame:
+    """Percentage sales change of the areas with above-mean profit in both years."""
+    strong = areas_above_mean_profit_both_years(t, y0, y1).select("area_id")
+    out = drill_down(area_sales_growth(t, y0, y1), strong, ["area_id"]).orderBy(largest_first("change_pct"))
+    return shape(out, "area_id bigint, state_name string, sales_y0 decimal(38,2), "
+                      "sales_y1 decimal(38,2), change_pct decimal(38,2)")
+
+
 def area_sales_growth(t: CoffeeTables, y0: int = Y0, y1: int = Y1) -> DataFrame:
     """Percentage sales change of every area with sales in both years."""
     out = (

@@ -10,21 +10,20 @@ load (value lists, byte limits, precision, references to accepted parents), or w
 key was accepted in an earlier batch. Within a batch, rows sharing a key are accepted once
 if they are all identical and rejected together otherwise.
 
-Batches are committed in *units* of consecutive days. Processing a unit at once is exactly
-the same as processing its days one by one: a key is accepted on the earliest day of the
-unit on which its valid rows are all identical, and every other row of the key is rejected.
-So a large backlog needs one pass, not one job per day, and a daily run is a one-day unit.
-A unit writes its accepted rows and its quarantine under its first day, and only then its
-commit marker. Readers see committed units only, so a restart after a stop resumes at the
-first uncommitted day and overwrites whatever the stopped unit left.
+Every line is decided once and stored with the decision: accepted, or rejected with its rules.
+Several days may be decided in one pass (a *unit*) with the same result as one by one: a key is
+accepted on the earliest day on which its valid rows are all identical, and every other row of
+the key is rejected. So a large backlog needs one pass, not one job per day. Each day has its own
+commit marker, written in order after the unit's rows. Readers see committed days only, so a
+restart after a stop resumes at the first uncommitted day.
+
+Lines that turn up later for a committed day are found by its number of lines and form a batch
+of their own. A line without an arrival time belongs to no day and is rejected.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,12 +78,22 @@ ACCEPTED_COLUMNS = ("order_id bigint, customer_id bigint, product_id bigint, pri
                     "sales decimal(8,2), loaded_at timestamp_ntz")
 
 
+UNKNOWN_DAY = "unknown"
+DECIDED = T.StructType(SCHEMAS["order_lines"].fields + [
+    T.StructField("rules", T.ArrayType(T.StringType())), T.StructField("accepted", T.BooleanType()),
+    T.StructField("copies", T.LongType()), T.StructField("unit", T.IntegerType())])
+
+
+def arrival_day() -> Column:
+    return F.coalesce(F.date_format("loaded_at", "yyyy-MM-dd"), F.lit(UNKNOWN_DAY))
+
+
 class IncrementalLineLoad:
     """Accept order lines batch by batch under ``root``, against accepted parent tables.
 
-    Layout: ``accepted/<first day>``, ``quarantine/<first day>`` (rejected rows with their
-    rules and number of identical copies) and one marker file
-    ``_commits/<first day>_<last day>`` per committed unit.
+    Layout: ``decided/<unit>`` (each distinct line with its rules, whether it was accepted and
+    how many of its copies were rejected) and a marker file ``_commits/<unit>_<day>`` per
+    committed day.
     """
 
     def __init__(self, spark: SparkSession, root: str, parents: OrderTables):
@@ -95,85 +104,88 @@ class IncrementalLineLoad:
             spark.sparkContext._jsc.hadoopConfiguration()
         )
 
-    # commit log
-    def committed_units(self) -> list[tuple[dt.date, dt.date]]:
-        log = self._path(f"{self.root}/_commits")
-        if not self._fs.exists(log):
-            return []
-        units = []
-        for status in self._fs.listStatus(log):
-            first, last = status.getPath().getName().split("_")
-            units.append((dt.date.fromisoformat(first), dt.date.fromisoformat(last)))
-        return sorted(units)
-
-    def _commit(self, first: dt.date, last: dt.date) -> None:
-        marker = self._fs.create(self._path(f"{self.root}/_commits/{first}_{last}"), True)
-        marker.close()
-
-    # readers
+    def _names(self, folder: str) -> list[str]:
+        path = self._path(f"{self.root}/{folder}")
+        return sorted(s.getPath().getName() for s in self._fs.listStatus(path)) if self._fs.exists(path) else []
+
+    def committed_days(self) -> list[str]:
+        """Days with a commit, as often as they were committed."""
+        return sorted(name.split("_")[1] for name in self._names("_commits"))
+
+    def decided(self) -> DataFrame:
+        """Every decided line of a committed day."""
+        markers = self._names("_commits")
+        if not markers:
+            return self.spark.createDataFrame([], DECIDED)
+        paths = [f"{self.root}/decided/{unit}" for unit in sorted({m.split("_")[0] for m in markers})]
+        return self.spark.read.schema(DECIDED).parquet(*paths).where(
+            F.concat_ws("_", "unit", arrival_day()).isin(markers))
+
     def accepted(self) -> DataFrame:
-        """Every line accepted by a committed unit."""
-        return self._read("accepted", ACCEPTED_COLUMNS)
+        """Every accepted line, its numbers rounded to the declared scale."""
+        columns = SCHEMAS["order_lines"].fieldNames()
+        return shape(conformed(self.decided().where("accepted").select(*columns), LINES), ACCEPTED_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        """Every rejected line of a committed unit, with the rules it failed; identical
-        rejected rows are one row with their number of ``copies``."""
-        return self._read("quarantine", None)
-
-    def _read(self, kind: str, spec: str | None) -> DataFrame:
-        paths = [f"{self.root}/{kind}/{first}" for first, _ in self.committed_units()]
-        if not paths:
-            empty = self.spark.createDataFrame([], SCHEMAS["order_lines"])
-            return shape(empty, spec) if spec else empty.withColumn(
-                "rules", F.array().cast("array<string>")).withColumn("copies", F.lit(0).cast("long"))
-        df = self.spark.read.parquet(*paths)
-        return shape(df, spec) if spec else df
-
-    # loading
-    def pending_days(self, lines: DataFrame) -> list[dt.date]:
-        units = self.committed_units()
-        done = units[-1][1] if units else None
-        days = lines.select(F.to_date("loaded_at").alias("d")).distinct().orderBy("d").collect()
-        return [r.d for r in days if r.d is not None and (done is None or r.d > done)]
-
-    def run(self, lines: DataFrame, days_per_unit: int | None = None,
-            max_units: int | None = None) -> DataFrame:
-        """Commit every pending day, ``days_per_unit`` days at a time (all at once when
-        None), stopping after ``max_units`` units if given. Returns the accepted lines."""
+        """Every rejected line with the rules it failed; identical rejected rows are one row
+        with their number of ``copies``."""
+        return self.decided().where("copies > 0").drop("accepted", "unit")
+
+    def pending_days(self, lines: DataFrame) -> list[str]:
+        """Days with more lines than were decided, oldest first."""
+        done = self.decided().groupBy(arrival_day().alias("day")).agg(
+            F.sum(F.col("copies") + F.col("accepted").cast("long")).alias("done"))
+        found = lines.groupBy(arrival_day().alias("day")).agg(F.count(F.lit(1)).alias("lines"))
+        pending = found.join(done, "day", "left").where(F.col("lines") > F.coalesce("done", F.lit(0)))
+        return [row["day"] for row in pending.select("day").orderBy("day").collect()]
+
+    def run(self, lines: DataFrame, days_per_unit: int | None = None) -> DataFrame:
+        """Decide and commit every pending day, ``days_per_unit`` days in a pass (all at once
+        when None). Returns the accepted lines."""
         days = self.pending_days(lines)
         size = days_per_unit or max(len(days), 1)
-        units = [days[i:i + size] for i in range(0, len(days), size)]
-        for n, unit in enumerate(units):
-            if max_units is not None and n >= max_units:
-                break
-            self._load_unit(lines, unit[0], unit[-1])
+        for start in range(0, len(days), size):
+            unit = self._decide_unit(lines, days[start:start + size])
+            for day in days[start:start + size]:
+                self._commit(unit, day)
         return self.accepted()
 
-    def _load_unit(self, lines: DataFrame, first: dt.date, last: dt.date) -> None:
-        start = F.lit(f"{first} 00:00:00").cast("timestamp_ntz")
-        end = F.lit(f"{last + dt.timedelta(days=1)} 00:00:00").cast("timestamp_ntz")
-        rows = judged(
-            blank_to_null(lines.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))),
-            LINES, self._parent_frames(), with_key_rule=False,
-        )
-        decided = self._decide(rows)
-        decided.persist(StorageLevel.MEMORY_AND_DISK)
+    def _commit(self, unit: int, day: str) -> None:
+        self._fs.create(self._path(f"{self.root}/_commits/{unit}_{day}"), False).close()
+
+    def _decide_unit(self, lines: DataFrame, days: list[str]) -> int:
+        """Decide the lines of some days that were not decided before; the unit they are in."""
+        dated = [d for d in days if d != UNKNOWN_DAY]
+        within = F.col("loaded_at").isNull()
+        if dated:  # a range that reaches the scan
+            within |= (F.col("loaded_at") >= F.lit(dated[0]).cast("timestamp_ntz")) & (
+                F.col("loaded_at") < F.lit(dated[-1]).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY"))
+        rows = blank_to_null(lines.where(within & arrival_day().isin(days)))
+        if set(days) & set(self.committed_days()):
+            rows = self._new_rows(rows, self.decided().where(arrival_day().isin(days)))
+        rows = judged(rows, LINES, self._parent_frames(), with_key_rule=False).withColumn(
+            "rules", F.when(F.col("loaded_at").isNotNull(), F.col("rules"))
+            .otherwise(F.concat("rules", F.array(F.lit("no_arrival_time")))))
+        unit = max(map(int, self._names("decided")), default=0) + 1
+        (self._decide(rows).withColumn("unit", F.lit(unit)).sortWithinPartitions("order_id")
+         .write.parquet(f"{self.root}/decided/{unit}"))
+        return unit
+
+    @staticmethod
+    def _new_rows(rows: DataFrame, decided: DataFrame) -> DataFrame:
+        """Rows beyond the copies of them that were decided."""
         columns = SCHEMAS["order_lines"].fieldNames()
-        good = decided.where(F.col("_accepted"))
-        conformed(good.select(*columns), LINES).write.mode("overwrite").parquet(
-            f"{self.root}/accepted/{first}")
-        decided.where(F.col("_rejected") > 0).select(
-            *columns, "rules", F.col("_rejected").alias("copies")
-        ).write.mode("overwrite").parquet(f"{self.root}/quarantine/{first}")
-        decided.unpersist()
-        self._commit(first, last)
+        known = decided.select(*columns, (-F.col("copies") - F.col("accepted").cast("long")).alias("n"))
+        return (rows.select(*columns, F.lit(1).cast("long").alias("n")).unionByName(known)
+                .groupBy(*columns).agg(F.sum("n").alias("n")).where("n > 0")
+                .withColumn("n", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n")))).drop("n"))
 
     def _parent_frames(self) -> dict[str, DataFrame]:
         return {n: getattr(self.parents, n) for n in ("order_headers", "customers", "products")}
 
     def _decide(self, rows: DataFrame) -> DataFrame:
-        """One row per distinct (line, rules, day), with ``_accepted`` (it is the accepted
-        line of its key) and ``_rejected`` (how many of its copies are rejected).
+        """One row per distinct (line, rules, day), with ``accepted`` (it is the accepted
+        line of its key) and ``copies`` (how many of its copies are rejected).
 
         Identical copies are counted, never numbered, so a key with a huge number of
         copies is one counted row and no task ever holds all of them. ``rules`` of a
@@ -182,7 +194,11 @@ class IncrementalLineLoad:
         columns = SCHEMAS["order_lines"].fieldNames()
         distinct = rows.groupBy(*columns, "rules").agg(F.count(F.lit(1)).alias("_copies")) \
             .withColumn("_day", F.to_date("loaded_at"))
-        prior = self.accepted().select(*KEY).distinct().withColumn("_prior", F.lit(True))
+        prior = self.decided().where("accepted")
+        if self._names("_commits"):  # of the lines accepted so far, only the orders that these rows touch
+            first, last = rows.agg(F.min("order_id"), F.max("order_id")).first()
+            prior = prior.where(F.col("order_id").between(first, last))
+        prior = prior.select(*KEY).distinct().withColumn("_prior", F.lit(True))
         fresh = distinct.where(F.size("rules") == 0).join(prior, KEY, "left_anti")
         winner = (
             fresh.groupBy(*KEY, "_day").agg(F.count(F.lit(1)).alias("_versions"))
@@ -203,6 +219,6 @@ class IncrementalLineLoad:
         return flagged.select(
             *columns,
             F.when(valid, F.array(reason)).otherwise(F.col("rules")).alias("rules"),
-            accepted.alias("_accepted"),
-            (F.col("_copies") - F.when(accepted, 1).otherwise(0)).alias("_rejected"),
+            accepted.alias("accepted"),
+            (F.col("_copies") - F.when(accepted, 1).otherwise(0)).alias("copies"),
         )

@@ -64,14 +64,12 @@ def returned_sales(t: OrderTables) -> DataFrame:
 
 def returned_lines_by_customer(t: OrderTables) -> DataFrame:
     """Per customer id: joined (Returned header, line) rows and their sales."""
-    per_order = t.order_lines.groupBy("order_id", "customer_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("sales")
-    )
     return (
-        per_order.join(returned_headers(t), "order_id")
+        t.order_lines.select("order_id", "customer_id", "sales")
+        .join(returned_headers(t), "order_id")
         .groupBy("customer_id")
         .agg(
-            F.sum(F.col("lines") * F.col("returned_copies")).alias("returned_lines"),
+            F.sum("returned_copies").alias("returned_lines"),
             F.sum(F.col("sales") * F.col("returned_copies")).alias("returned_sales"),
         )
     )
@@ -91,9 +89,9 @@ def top_returning_customers(t: OrderTables, k: int = 5) -> DataFrame:
 
 def top_returning_customers_by_orders(t: OrderTables, k: int = 5) -> DataFrame:
     """Customer names ranked in the top ``k`` by distinct returned orders, ties kept."""
-    orders = t.order_lines.select("order_id", "customer_id").distinct().join(
+    orders = t.order_lines.select("order_id", "customer_id").join(
         returned_headers(t).select("order_id"), "order_id", "left_semi"
-    )
+    ).distinct()
     cand = (
         orders.join(customer_names(t), "customer_id")
         .groupBy("customer_name")
@@ -148,11 +146,9 @@ def top_customers(t: OrderTables, k: int = 10) -> DataFrame:
 
 def category_sales(t: OrderTables) -> DataFrame:
     """Per (customer name, category), sales over lines with a listed product and customer."""
-    per_pair = t.order_lines.groupBy("customer_id", "product_id").agg(
-        F.sum("sales").alias("sales")
-    )
     per_cat = (
-        per_pair.join(t.products.select("product_id", "category"), "product_id")
+        t.order_lines.select("customer_id", "product_id", "sales")
+        .join(t.products.select("product_id", "category"), "product_id")
         .groupBy("customer_id", "category")
         .agg(F.sum("sales").alias("sales"))
     )
@@ -182,9 +178,8 @@ def low_share_categories(t: OrderTables, max_pct: int = 10) -> DataFrame:
 def all_category_buyers(t: OrderTables, categories: int = 3) -> DataFrame:
     """Percentage of purchasing customer names that bought exactly ``categories``
     distinct non-NULL categories."""
-    pairs = t.order_lines.select("customer_id", "product_id").distinct()
     cats = (
-        pairs.join(t.products.select("product_id", "category"), "product_id")
+        t.order_lines.select("customer_id", "product_id").join(t.products.select("product_id", "category"), "product_id")
         .select("customer_id", "category")
         .distinct()
         .join(customer_names(t), "customer_id")
@@ -204,9 +199,8 @@ def approx_category_reach(t: OrderTables, rsd: float = 0.01) -> DataFrame:
     ``rsd`` is the relative standard error; 0.01 keeps estimates well within 5%. The
     sketch is mergeable, so it is built map-side and never collects a group in one task.
     """
-    pairs = t.order_lines.select("customer_id", "product_id").distinct()
     out = (
-        pairs.join(t.products.select("product_id", "category"), "product_id")
+        t.order_lines.select("customer_id", "product_id").join(t.products.select("product_id", "category"), "product_id")
         .join(customer_names(t), "customer_id")
         .groupBy("category")
         .agg(F.approx_count_distinct("customer_name", rsd).cast("double").alias("buyers_estimate"))

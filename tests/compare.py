@@ -29,7 +29,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return float(f"{v:.12g}")
     if isinstance(v, Decimal):
         return v.normalize() if v == v.to_integral_value() else v
     return v

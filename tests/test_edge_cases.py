@@ -98,6 +98,27 @@ def test_weak_areas_use_means_over_all_fact_areas(spark):
     assert change == [(10, "Ohio", D(1), D(1), D(0), D("0.00"))]
 
 
+def test_mean_margin_is_not_rounded_and_judges_marketing_cost(spark):
+    # Margins 10, 20 and 20 percent; marketing 3, 2 and 1 percent.
+    t = coffee_tables(spark, [(10, 1, 2012, 100, 10, 3), (20, 1, 2012, 100, 20, 2), (30, 1, 2012, 100, 20, 1)])
+    mean = coffee.avg_state_margin(t).first()[0]
+    assert abs(mean - 50 / 3) < 1e-12
+    judged = {r.state_name: (r.avg_margin_pct == mean, r.justified)
+              for r in coffee.marketing_cost_justification(t, n=2).collect()}
+    assert judged == {"Ohio": (True, False), "Iowa": (True, True)}
+
+
+def test_growth_of_strong_and_decline_of_weak_areas(spark):
+    # Mean profit is 40 in both years: area 30 is above it, areas 10 and 20 below.
+    t = coffee_tables(spark, [
+        (10, 1, 2012, 100, 10), (10, 1, 2013, 80, 10),
+        (20, 1, 2012, 100, 10), (20, 1, 2013, 130, 10),
+        (30, 1, 2012, 100, 100), (30, 1, 2013, 150, 100),
+    ])
+    assert rows(coffee.strong_area_sales_growth(t)) == [(30, "Utah", D(100), D(150), D(50))]
+    assert rows(coffee.steepest_weak_area_declines(t)) == [(10, "Ohio", D(100), D(80), D(-20), D(-20))]
+
+
 def _customers(*pairs):
     return [dict(customer_id=i, customer_name=n, region_id=1, segment="Consumer")
             for i, n in pairs]

@@ -9,6 +9,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from starledger.plans import loads
 from starledger.sources.tables import OrderTables, scan
 from tests.builders import D, line, orders as order_tables
@@ -92,20 +94,45 @@ def test_incremental_load_matches_day_by_day_processing(spark):
         assert load.accepted().count() + copies == len(rows)
 
 
-def test_restart_resumes_at_the_first_uncommitted_day(spark):
+class _Stopped(Exception):
+    pass
+
+
+def test_restart_resumes_at_the_first_uncommitted_day(spark, monkeypatch):
     rows = _arrivals()
     lines = order_tables(spark, lines=rows).order_lines
     root = tempfile.mkdtemp(prefix="lines-")
-    first = loads.IncrementalLineLoad(spark, root, _parents(spark))
-    first.run(lines, days_per_unit=1, max_units=2)         # stops after two days
-    assert [u[0].day for u in first.committed_units()] == [1, 2]
+    load = loads.IncrementalLineLoad(spark, root, _parents(spark))
+    commit = load._commit
+
+    def stop_on_day_3(unit, day):
+        if day == "2011-05-03":
+            raise _Stopped
+        commit(unit, day)
+
+    monkeypatch.setattr(load, "_commit", stop_on_day_3)
+    with pytest.raises(_Stopped):
+        load.run(lines)
     resumed = loads.IncrementalLineLoad(spark, root, _parents(spark))
-    assert [d.day for d in resumed.pending_days(lines)] == [3, 4]
+    assert resumed.committed_days() == ["2011-05-01", "2011-05-02"]
+    assert resumed.pending_days(lines) == ["2011-05-03", "2011-05-04"]
     resumed.run(lines, days_per_unit=1)
+    assert resumed.committed_days() == [f"2011-05-0{d}" for d in (1, 2, 3, 4)]
     expected = {k: D(v["sales"]).quantize(D("0.01")) for k, v in _brute_force(rows, _valid).items()}
     assert _accepted(spark, resumed) == expected
-    keys = resumed.accepted().groupBy("order_id", "customer_id", "product_id").count()
-    assert keys.where("count > 1").count() == 0
+    assert resumed.pending_days(lines) == []
+
+
+def test_no_line_is_lost_when_it_turns_up_late_or_without_a_time(spark):
+    noon = dt.datetime(2011, 5, 1, 12)
+    first = [line(1, 100, 7, loaded_at=noon)]
+    late = [line(1, 100, 7, loaded_at=noon), line(2, 100, 7, loaded_at=noon), line(3, 100, 7, loaded_at=None)]
+    load = loads.IncrementalLineLoad(spark, tempfile.mkdtemp(prefix="lines-"), _parents(spark))
+    load.run(order_tables(spark, lines=first).order_lines)
+    load.run(order_tables(spark, lines=first + late).order_lines)
+    assert sorted(_accepted(spark, load)) == [(1, 100, 7), (2, 100, 7)]
+    rejected = {r["order_id"]: (r["rules"], r["copies"]) for r in load.quarantine().collect()}
+    assert rejected == {1: (["key_accepted_earlier"], 1), 3: (["no_arrival_time"], 1)}
 
 
 def test_incremental_load_on_given_lines_accepts_each_key_once(spark, sf001):
