@@ -30,9 +30,12 @@ _STEP = 32              # splitters that one comparison of the first level skips
 
 
 def text_keys() -> list[Column]:
-    """Columns that place a document: size, text_key (order of texts), row_key (within a text)."""
+    """Columns that place a document: size, text_key (order of texts), row_key (within a text).
+
+    A text key has 53 bits, as many as quantiles are exact to.
+    """
     text = F.coalesce("text", F.lit(""))
-    return [(F.octet_length(text) + 1).cast("long").alias("size"), F.xxhash64(text).alias("text_key"),
+    return [(F.octet_length(text) + 1).cast("long").alias("size"), F.shiftrightunsigned(F.xxhash64(text), 11).alias("text_key"),
             F.xxhash64(F.col("doc_id").cast("string"), text).alias("row_key")]
 
 
