@@ -454,23 +454,13 @@ def customer_recency_segments(t: OrderTables, active_days: int = 90,
     last order to the latest order date in the data, and a recency segment.
 
     Segments: ``active`` within ``active_days``, ``lapsing`` within ``lapsing_days``,
-    ``lapsed`` beyond, ``unknown`` for names whose lines carry no order date. Lines are
-    summed per (customer, order) before the name join, so a customer with many lines is
-    a few rows per task before any shuffle.
+    ``lapsed`` beyond, ``unknown`` for names whose lines carry no order date. Namesakes merge:
+    an order of two ids with one name counts once for that name.
     """
     day = F.to_date("order_date")
-    per_order = t.order_lines.groupBy("customer_id", "order_id").agg(
-        F.min(day).alias("first_order"), F.max(day).alias("last_order"),
-        F.sum("sales").alias("sales"),
-    )
-    # Namesakes merge: an order of two ids with one name counts once for that name.
-    named = (
-        per_order.join(customer_names(t), "customer_id")
-        .groupBy("customer_name", "order_id")
-        .agg(F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order"),
-             F.sum("sales").alias("sales"))
-    )
-    per_name = named.groupBy("customer_name").agg(
+    per_order = t.order_lines.join(customer_names(t), "customer_id").groupBy("customer_name", "order_id").agg(
+        F.min(day).alias("first_order"), F.max(day).alias("last_order"), F.sum("sales").alias("sales"))
+    per_name = per_order.groupBy("customer_name").agg(
         F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order"),
         F.count("order_id").alias("orders"), F.sum("sales").alias("sales"),
     )

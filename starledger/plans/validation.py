@@ -10,7 +10,8 @@ judged against the rules its table declares:
 * ``orphan_<column>``   a non-NULL reference with no *accepted* parent row
 
 Parents are judged before children (managers, products, order headers, then customers,
-then order lines), so a rejected parent rejects its children. Accepted rows are written
+then order lines), so a rejected parent rejects its children. Judged rows are written once
+and split from there, so a lost executor costs no second judgement. Accepted rows are written
 with their numbers rounded to the declared scale; rejected rows are written with every
 rule they fail. Each table is written before its children read it, which also cuts the
 lineage: children start from the stored parents, not from a recomputation.
@@ -20,7 +21,6 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,6 +75,12 @@ def conformed(df: DataFrame, contract: TableContract) -> DataFrame:
     return df.select(*[number(c) if c in contract.precision else F.col(c) for c in df.columns])
 
 
+def accepted_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """One accepted table of a validation run."""
+    declared = conformed(spark.createDataFrame([], SCHEMAS[name]), ORDER_CONTRACTS[name]).schema
+    return spark.read.schema(declared).parquet(f"{out_dir}/accepted/{name}")
+
+
 VALIDATION_LEVELS = (("managers", "products", "order_headers"), ("customers",), ("order_lines",))
 
 
@@ -91,16 +97,13 @@ def validate_orders(spark: SparkSession, t: OrderTables, out_dir: str,
     def load(name: str) -> None:
         contract = ORDER_CONTRACTS[name]
         rows = judged(blank_to_null(getattr(t, name)), contract, accepted)
-        # Both outputs come from one judgement; persisted blocks that are lost with an
-        # executor are recomputed from the lineage.
-        rows.persist(StorageLevel.MEMORY_AND_DISK)
-        good = conformed(rows.where(F.size("rules") == 0).drop("rules"), contract)
+        at = f"{out_dir}/judged/{name}"
+        rows.withColumn("accepted", F.size("rules") == 0).write.mode("overwrite").partitionBy("accepted").parquet(at)
+        stored = spark.read.schema(rows.schema.add("accepted", "boolean")).parquet(at)
+        good = conformed(stored.where("accepted").drop("rules", "accepted"), contract)
         good.write.mode("overwrite").parquet(f"{out_dir}/accepted/{name}")
-        rows.where(F.size("rules") > 0).write.mode("overwrite").parquet(
-            f"{out_dir}/rejected/{name}"
-        )
-        rows.unpersist()
-        accepted[name] = spark.read.parquet(f"{out_dir}/accepted/{name}")
+        stored.where("not accepted").drop("accepted").write.mode("overwrite").parquet(f"{out_dir}/rejected/{name}")
+        accepted[name] = accepted_table(spark, out_dir, name)
 
     # Tables of one level reference only earlier levels, so each level runs concurrently.
     for level in VALIDATION_LEVELS:
@@ -116,8 +119,8 @@ def rule_counts(spark: SparkSession, out_dir: str,
     """Per (table_name, rule) violation counts of a validation run, plus ``accepted``."""
     frames = []
     for name in (n for n in VALIDATION_ORDER if n in tables):
-        rejected = spark.read.parquet(f"{out_dir}/rejected/{name}")
-        accepted = spark.read.parquet(f"{out_dir}/accepted/{name}")
+        rejected = spark.read.schema("rules array<string>").parquet(f"{out_dir}/rejected/{name}")
+        accepted = accepted_table(spark, out_dir, name)
         frames.append(
             rejected.select(F.explode("rules").alias("rule"))
             .groupBy("rule")
@@ -136,6 +139,6 @@ def accepted_tables(spark: SparkSession, out_dir: str,
     in that run are left empty)."""
     frames = {}
     for n in ("managers", "products", "customers", "order_headers", "order_lines"):
-        frames[n] = (spark.read.parquet(f"{out_dir}/accepted/{n}") if n in tables
+        frames[n] = (accepted_table(spark, out_dir, n) if n in tables
                      else spark.createDataFrame([], SCHEMAS[n]))
     return OrderTables(**frames)

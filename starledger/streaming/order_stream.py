@@ -9,10 +9,9 @@ folders named by its batch id, in overwrite mode. A batch that is replayed after
 reads the same files (its offsets were logged before it ran) and overwrites the same
 folders, so no row is ever counted twice.
 
-* ``stream_quality`` quarantines rows failing a row rule, or the key rule within their
-  batch, as they arrive and writes, per batch, per-key counts of rows and of rows failing
-  each rule. The key rule (a key occurring more than once in the whole input) can only be
-  decided over everything that arrived, so the final report folds the per-key counts once.
+* ``stream_quality`` judges rows as they arrive and writes each of them once, rows that fail a
+  rule apart from the others. A key that repeats across batches is known only later, so
+  ``judged_lines`` adds that rule over everything that has arrived.
 * ``customer_sales_stream`` writes, per batch, one partial line count and sales sum per
   customer name; the running total of a name is the sum of its partials.
 """
@@ -23,7 +22,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark import StorageLevel
+from pyspark.sql import types as T
 
 from starledger.operators.quality import (
     blank_to_null,
@@ -31,6 +30,7 @@ from starledger.operators.quality import (
     failed_rules,
     length_checks,
     precision_checks,
+    repeated_keys,
 )
 from starledger.operators.selection import shape
 from starledger.sources.schemas import ORDER_CONTRACTS, SCHEMAS
@@ -38,13 +38,17 @@ from starledger.sources.tables import TableStore
 
 LINES = ORDER_CONTRACTS["order_lines"]
 KEY = list(LINES.key)
+JUDGED = T.StructType(SCHEMAS["order_lines"].fields + [
+    T.StructField("rules", T.ArrayType(T.StringType())), T.StructField("batch", T.LongType()),
+    T.StructField("failed", T.BooleanType())])
 
 
-def read_arrivals(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """The landing folder as a stream of order lines, oldest files first."""
+def read_arrivals(spark: SparkSession, landing: str, files_per_batch: int = 1000) -> DataFrame:
+    """The landing folder and its subfolders as a stream of order lines, oldest files first."""
     return (
         spark.readStream.schema(SCHEMAS["order_lines"])
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", True)
         .parquet(landing)
     )
 
@@ -58,71 +62,49 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def stream_quality(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Validate arriving lines; per batch, write the quarantine and per-key counts.
+    """Judge arriving lines and write them to ``<out_dir>/lines``, by batch and ``failed``.
 
-    A row is quarantined at arrival when it fails a row rule, or fails the key rule as
-    far as its batch can tell: a NULL key part, or a key occurring more than once in
-    the batch. A key that repeats across batches is counted by ``quality_report``.
+    The rows with ``failed=true`` are the quarantine at arrival: they fail a row rule, or the
+    key rule as far as their batch can tell (a NULL key part, or a key repeated in the batch).
     """
     checks = domain_checks(LINES) + length_checks(LINES) + precision_checks(LINES)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         rows = blank_to_null(batch).withColumn("rules", failed_rules(checks))
-        rows.persist(StorageLevel.MEMORY_AND_DISK)
-        keys_at = f"{out_dir}/keys/batch={batch_id}"
-        counts = rows.groupBy(*KEY).agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.size("rules") > 0).alias("failing"),
-            *[F.count_if(F.array_contains("rules", c.rule)).alias(c.rule) for c in checks],
-        )
-        counts.write.mode("overwrite").parquet(keys_at)
-        # Keys repeated within the batch, read back from the counts just written: at
-        # most one row per key, so a hot key is never gathered with its rows.
-        repeated = (
-            batch.sparkSession.read.schema(counts.schema).parquet(keys_at)
-            .where(F.col("rows") > 1)
-            .where(~_null_part()).select(*KEY, F.lit(True).alias("repeated"))
-        )
-        key_fails = _null_part() | F.coalesce(F.col("repeated"), F.lit(False))
-        judged = rows.join(repeated, KEY, "left").withColumn(
-            "rules", F.when(key_fails, F.concat("rules", F.array(F.lit("key"))))
-            .otherwise(F.col("rules"))
-        ).drop("repeated")
-        judged.where(F.size("rules") > 0).write.mode("overwrite").parquet(
-            f"{out_dir}/quarantine/batch={batch_id}"
-        )
-        rows.unpersist()
+        (_with_key_rule(rows).withColumn("failed", F.size("rules") > 0)
+         .write.mode("overwrite").partitionBy("failed").parquet(f"{out_dir}/lines/batch={batch_id}"))
 
     _run(stream.writeStream.foreachBatch(per_batch), checkpoint)
 
 
-def _null_part():
-    return F.col(KEY[0]).isNull() | F.col(KEY[1]).isNull() | F.col(KEY[2]).isNull()
+def _with_key_rule(rows: DataFrame) -> DataFrame:
+    """Add ``key`` to the rules of rows whose key repeats in ``rows`` or has a NULL part."""
+    repeated = repeated_keys(rows, KEY).select(*KEY, F.lit(True).alias("repeated"))
+    null_part = F.col(KEY[0]).isNull() | F.col(KEY[1]).isNull() | F.col(KEY[2]).isNull()
+    fails = null_part | F.col("repeated").isNotNull()
+    return rows.join(repeated, KEY, "left").withColumn(
+        "rules", F.when(fails, F.array_union("rules", F.array(F.lit("key")))).otherwise(F.col("rules"))
+    ).select(*rows.columns)
 
 
-def quality_report(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per rule, rows failing it so far, plus ``clean`` for rows failing none.
+def judged_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every line that has arrived with the ``rules`` it fails, repeats across batches included."""
+    return _with_key_rule(spark.read.schema(JUDGED).parquet(f"{out_dir}/lines")).drop("failed")
 
-    Rows are judged by the row rules at arrival and by the key rule over everything that
-    has arrived: a key occurring in more than one row, or with a NULL part, fails.
-    """
-    rules = [c.rule for c in domain_checks(LINES) + length_checks(LINES) + precision_checks(LINES)]
-    keys = spark.read.parquet(f"{out_dir}/keys").groupBy(*KEY).agg(
-        F.sum("rows").alias("rows"), F.sum("failing").alias("failing"),
-        *[F.sum(r).alias(r) for r in rules],
-    )
-    key_fails = (F.col("rows") > 1) | _null_part()
-    folded = keys.agg(
-        F.coalesce(F.sum(F.when(key_fails, F.col("rows"))), F.lit(0)).alias("key"),
-        F.coalesce(F.sum(F.when(~key_fails & (F.col("failing") == 0), F.col("rows"))),
-                   F.lit(0)).alias("clean"),
-        *[F.coalesce(F.sum(r), F.lit(0)).alias(r) for r in rules],
-    )
-    counts = folded.select(F.explode(F.array(*[
-        F.struct(F.lit(r).alias("rule"), F.col(r).alias("violations")) for r in rules + ["key"]
-    ])).alias("c")).select("c.rule", "c.violations").where(F.col("violations") > 0)
-    clean = folded.select(F.lit("clean").alias("rule"), F.col("clean").alias("violations"))
-    return shape(counts.unionByName(clean), "rule string, violations bigint")
+
+def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every line that fails a rule, with its rules and the batch it came in."""
+    return judged_lines(spark, out_dir).where(F.size("rules") > 0)
+
+
+def quality_report(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per rule, rows failing it so far, plus ``clean`` for rows failing none."""
+    failures = judged_lines(spark, out_dir).select(F.explode_outer("rules").alias("rule"))
+    counts = failures.groupBy(F.coalesce("rule", F.lit("clean")).alias("rule")).agg(
+        F.count(F.lit(1)).alias("violations"))
+    none = spark.range(1).select(F.lit("clean").alias("rule"), F.lit(0).alias("violations"))
+    return shape(counts.unionByName(none).groupBy("rule").agg(F.sum("violations").alias("violations")),
+                 "rule string, violations bigint")
 
 
 # --- running sales per customer name --------------------------------------------------

@@ -5,10 +5,13 @@ from __future__ import annotations
 import tempfile
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from starledger.streaming.order_stream import (
     customer_sales,
     customer_sales_stream,
     quality_report,
+    quarantine,
     read_arrivals,
     stream_quality,
 )
@@ -40,12 +43,12 @@ def test_stream_quality_counts_once_across_restarts(spark):
                                    "clean": 1}
     stream_quality(read_arrivals(spark, landing), out, ckpt)   # nothing new: same counts
     assert _report(spark, out)["key"] == 4
-    # At arrival: both copies of (1, 100, 7), the bad priority and the bad sales. The
-    # repeat of (3, 100, 7) spans two batches, so only the final counts show it.
-    quarantined = spark.read.parquet(f"{out}/quarantine")
-    assert quarantined.count() == 4
-    assert sorted(tuple(r.rules) for r in quarantined.collect()) == [
-        ("domain_priority",), ("key",), ("key",), ("precision_sales",)]
+    # The quarantine also holds both lines of (3, 100, 7), which came in different batches.
+    assert sorted((r.order_id, r.batch, sorted(r.rules)) for r in quarantine(spark, out).collect()) == [
+        (1, 0, ["key"]), (1, 0, ["key"]), (2, 0, ["domain_priority"]),
+        (3, 0, ["key"]), (3, 1, ["key", "precision_sales"])]
+    arrived = spark.read.parquet(f"{out}/lines").where("failed = 'true'")
+    assert arrived.count() == 4
 
 
 def test_customer_sales_stream_keeps_running_totals(spark):
@@ -72,7 +75,7 @@ def test_stream_quality_agrees_with_a_batch_count(spark, sf001):
     root = tempfile.mkdtemp(prefix="stream-")
     lines = scan(spark, sf001, "order_lines")
     lines.repartition(4).write.parquet(f"{root}/landing")
-    stream_quality(read_arrivals(spark, f"{root}/landing"), f"{root}/out", f"{root}/ckpt")
+    stream_quality(read_arrivals(spark, f"{root}/landing", files_per_batch=1), f"{root}/out", f"{root}/ckpt")
     got = _report(spark, f"{root}/out")
 
     contract = ORDER_CONTRACTS["order_lines"]
@@ -82,7 +85,12 @@ def test_stream_quality_agrees_with_a_batch_count(spark, sf001):
         expected.update(r.rules)
     for rule, n in expected.items():
         assert got[rule] == n
-    assert got["key"] + got["clean"] <= lines.count()
+    clean = judged.where(F.size("rules") == 0)
+    keys = ["order_id", "customer_id", "product_id"]
+    once = lines.groupBy(*keys).count().where("count = 1").dropna(subset=keys)
+    assert got["key"] == lines.count() - once.count()
+    assert got["clean"] == clean.join(once, keys, "left_semi").count()
+    assert quarantine(spark, f"{root}/out").count() == lines.count() - got["clean"]
 
 
 def test_customer_sales_stream_sums_a_hot_customer_exactly(spark):
@@ -106,5 +114,5 @@ def test_stream_quality_quarantines_null_key_parts_on_arrival(spark):
                            line(6, 100, 7)], "a")
     stream_quality(read_arrivals(spark, landing), out, ckpt)
     assert _report(spark, out) == {"key": 3, "clean": 1}
-    quarantined = spark.read.parquet(f"{out}/quarantine")
+    quarantined = quarantine(spark, out)
     assert sorted(r.order_id or 0 for r in quarantined.collect()) == [0, 0, 5]
