@@ -55,6 +55,12 @@ def located(df: DataFrame, t: CoffeeTables) -> DataFrame:
     return df.join(t.area_codes, "area_id").join(t.states, "state_id")
 
 
+def located_areas(df: DataFrame, t: CoffeeTables) -> DataFrame:
+    """Sums per area with the name of its state; an area listed twice counts twice."""
+    sums = [c for c in df.columns if c != "area_id"]
+    return located(df, t).groupBy("area_id", "state_name").agg(*(F.sum(c).alias(c) for c in sums))
+
+
 def with_product(df: DataFrame, t: CoffeeTables) -> DataFrame:
     return df.join(t.coffee_products, "product_id")
 
@@ -159,7 +165,7 @@ def line_profit(t: CoffeeTables, by_year: bool, years: dict[str, int] | None = N
     )
     profit = "profit_y" if only else "profit"
     keys = ["area_id"] + (["fact_year"] if by_year else [])
-    joined = with_product(listed_areas(sums, t), t)
+    joined = with_product(sums.join(t.area_codes.select("area_id"), "area_id"), t)
     return pivot_values(joined, keys, "product_line", profit,
                         {"beans_profit": "Beans", "leaves_profit": "Leaves"})
 
@@ -180,7 +186,7 @@ def top_profit_decline_areas(t: CoffeeTables, y0: int = Y0, y1: int = Y1, n: int
     Candidates need a non-zero ``y0`` profit and a different ``y1`` profit; a decline may
     be negative when no area declines.
     """
-    per_area = located(
+    per_area = located_areas(
         rollup(t.coffee_facts, ["area_id"], ["profit"], years=_years(y0, y1), only_years=True), t
     )
     candidates = per_area.where(
@@ -525,8 +531,8 @@ def strong_area_sales_growth(t: CoffeeTables, y0: int = Y0, y1: int = Y1) -> Dat
 def area_sales_growth(t: CoffeeTables, y0: int = Y0, y1: int = Y1) -> DataFrame:
     """Percentage sales change of every area with sales in both years."""
     out = (
-        located(rollup(t.coffee_facts, ["area_id"], ["sales"], years=_years(y0, y1),
-                       only_years=True), t)
+        located_areas(rollup(t.coffee_facts, ["area_id"], ["sales"], years=_years(y0, y1),
+                             only_years=True), t)
         .where(F.col("sales_y0").isNotNull() & F.col("sales_y1").isNotNull())
         .withColumn("change_pct", pct(F.col("sales_y1") - F.col("sales_y0"), "sales_y0"))
         .orderBy(largest_first("change_pct"))
@@ -541,8 +547,8 @@ def area_year_comparison(t: CoffeeTables, y0: int = Y0, y1: int = Y1) -> DataFra
     Areas seen only in other years keep NULL cells; profit change is relative to the
     magnitude of the base year.
     """
-    cells = located(rollup(t.coffee_facts, ["area_id"], ["sales", "profit"],
-                           years=_years(y0, y1)), t)
+    cells = located_areas(rollup(t.coffee_facts, ["area_id"], ["sales", "profit"],
+                                 years=_years(y0, y1)), t)
     out = cells.withColumn(
         "sales_change_pct", pct(F.col("sales_y1") - F.col("sales_y0"), "sales_y0")
     ).withColumn(

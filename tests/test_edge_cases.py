@@ -214,3 +214,12 @@ def test_recency_segments_merge_namesakes_and_handle_missing_dates(spark):
         "Cy": (None, None, 1, None, None, "unknown"),
         None: (dt.date(2012, 12, 31), dt.date(2012, 12, 31), 0, D(3), 30, "active"),
     }
+
+
+def test_an_area_listed_twice_counts_twice_in_one_row(spark):
+    t = coffee_tables(spark, [(10, 1, 2012, 4, 3), (10, 1, 2013, 6, 5)], areas=[(10, 1), (10, 1)])
+    (growth,) = coffee.area_sales_growth(t).collect()
+    assert (growth.sales_y0, growth.sales_y1, growth.change_pct) == (D("8.00"), D("12.00"), D("50.00"))
+    assert [r.sales_y1 for r in coffee.area_year_comparison(t).collect()] == [D("12.00")]
+    assert [r.beans_profit for r in coffee.area_line_profit_pivot(t).orderBy("fact_year").collect()] == [
+        D("6.00"), D("10.00")]
