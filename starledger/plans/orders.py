@@ -300,17 +300,16 @@ def product_price_reconciliation(t: OrderTables) -> DataFrame:
 def price_gap_by_manager(t: OrderTables) -> DataFrame:
     """Per region and manager: mean actual and expected line price (2 places) and the
     percentage gap of the unrounded means."""
-    parts = price_parts(t.order_lines, ["customer_id", "product_id"])
-    joined = with_expected(
-        parts.join(t.products, "product_id")
-        .join(t.customers.select("customer_id", "region_id"), "customer_id")
-        .join(t.managers, "region_id")
-    )
-    sums = joined.groupBy("region", "manager").agg(
-        F.sum("sales").alias("s_a"),
-        F.sum("sales_n").alias("n_a"),
-        F.sum("expected").alias("s_e"),
-        F.sum("expected_n").alias("n_e"),
+    # Priced line by line, so that lines collapse to their customers in one shuffle.
+    priced = t.order_lines.join(t.products.select("product_id", "unit_price"), "product_id").withColumn(
+        "expected", line_expected_price())
+    per_customer = priced.groupBy("customer_id").agg(
+        F.sum("sales").alias("s_a"), F.count("sales").alias("n_a"),
+        F.sum("expected").alias("s_e"), F.count("expected").alias("n_e"))
+    sums = (
+        per_customer.join(t.customers.select("customer_id", "region_id"), "customer_id")
+        .join(t.managers, "region_id").groupBy("region", "manager")
+        .agg(*(F.sum(c).alias(c) for c in ("s_a", "n_a", "s_e", "n_e")))
     )
     # (s_a/n_a - s_e/n_e) / (s_e/n_e) = (s_a*n_e - s_e*n_a) / (n_a*s_e), on exact integers.
     s_a, s_e = unscaled("s_a", 7), unscaled("s_e", 7)
