@@ -12,7 +12,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from starledger.operators.selection import smallest_first
-from starledger.plans import audits, coffee, loads, orders, reports, validation
+from starledger.plans import (
+    area_history, audits, buying, coffee, loads, orders, product_months, repair, reports, validation)
 from starledger.session import job_dir
 from starledger.sources.tables import CoffeeTables, OrderTables, TableStore
 
@@ -356,3 +357,43 @@ def product_mix_shift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def area_budget_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
     return coffee.area_budget_streaks(_coffee(spark, source_dir))
+
+
+def area_month_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return area_history.area_month_gaps(_coffee(spark, source_dir))
+
+
+def area_budget_proposal(spark: SparkSession, source_dir: str) -> DataFrame:
+    return area_history.area_budget_proposal(_coffee(spark, source_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return buying.customer_cohort_retention(_orders(spark, source_dir))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return buying.products_bought_together(_orders(spark, source_dir))
+
+
+def return_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return buying.return_drivers(_orders(spark, source_dir))
+
+
+def order_values_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    return repair.repair_order_values(spark, _orders(spark, source_dir), job_dir(spark, "order_values_repair"))
+
+
+def coffee_load_validate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return loads.validate_coffee(spark, _coffee(spark, source_dir), job_dir(spark, "coffee_load_validate"))
+
+
+def monthly_product_sales_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the summary kept for this source up to date, and return it."""
+    own = hashlib.sha256(source_dir.encode()).hexdigest()[:16]
+    kept = product_months.ProductMonths(spark, f"{job_dir(spark, 'monthly_product_sales_refresh')}/{own}")
+    return kept.refresh(_orders(spark, source_dir).order_lines)
+
+
+def orders_warehouse_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = TableStore(spark, "orders_warehouse", job_dir(spark, "orders_warehouse_run"))
+    return reports.orders_warehouse_run(_orders(spark, source_dir), store)

@@ -70,6 +70,44 @@ def loaded_coffee(spark: SparkSession, out_dir: str) -> CoffeeTables:
     return CoffeeTables(*dims, loaded_facts(spark, out_dir))
 
 
+def validate_coffee(spark: SparkSession, t: CoffeeTables, out_dir: str) -> DataFrame:
+    """Store the coffee tables with what keeps a row from the analyses; rows and amounts by rule.
+
+    Areas fail ``no_state``; facts fail ``no_area`` (none that was accepted) or ``no_product``, or
+    both. Each table is written once, to ``<out_dir>/<table>``, its rows with their ``rules`` in the
+    folders ``accepted=true`` and ``accepted=false``. A rerun replaces them. Returns one row per
+    table and failed rule, and one with the rule ``accepted`` for areas and for facts.
+    """
+    def store(rows: DataFrame, name: str, checks: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+        failed = []
+        for rule, (parents, key) in checks.items():
+            rows = rows.join(parents.select(key).distinct().withColumn(rule, F.lit(False)), key, "left")
+            failed.append(F.when(F.col(rule).isNull(), F.lit(rule)))
+        rules = F.array_compact(F.array(*failed)) if failed else F.array().cast("array<string>")
+        rows = rows.select(*SCHEMAS[name].fieldNames(), rules.alias("rules")).withColumn("accepted", F.size("rules") == 0)
+        rows.write.mode("overwrite").partitionBy("accepted").parquet(f"{out_dir}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{out_dir}/{name}")
+
+    states, products = store(t.states, "states", {}), store(t.coffee_products, "coffee_products", {})
+    areas = store(t.area_codes, "area_codes", {"no_state": (states, "state_id")})
+    facts = store(t.coffee_facts, "coffee_facts", {
+        "no_area": (areas.where("accepted"), "area_id"), "no_product": (products, "product_id")})
+
+    def by_rule(rows: DataFrame, name: str, sales: Column, profit: Column) -> DataFrame:
+        rule = F.explode(F.when(F.col("accepted"), F.array(F.lit("accepted"))).otherwise(F.col("rules")))
+        found = rows.select(rule.alias("rule"), sales.alias("sales"), profit.alias("profit")).unionByName(
+            spark.range(1).select(F.lit("accepted").alias("rule")), allowMissingColumns=True)
+        none = F.when(F.col("rule") == "accepted", 1).otherwise(0)  # the row added, so that the rule is never absent
+        return found.groupBy("rule").agg(
+            (F.count(F.lit(1)) - F.max(none)).alias("row_count"), F.sum("sales").alias("sales"),
+            F.sum("profit").alias("profit")).withColumn("table_name", F.lit(name))
+
+    nothing = F.lit(None).cast("decimal(18,2)")
+    report = by_rule(areas, "area_codes", nothing, nothing).unionByName(
+        by_rule(facts, "coffee_facts", F.col("sales"), F.col("profit")))
+    return shape(report, "table_name string, rule string, row_count bigint, sales decimal(38,2), profit decimal(38,2)")
+
+
 # --- order lines in arrival batches ---------------------------------------------------
 
 ACCEPTED_COLUMNS = ("order_id bigint, customer_id bigint, product_id bigint, priority string, "

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from starledger.operators.quality import union_all
 from starledger.operators.rollup import MEASURES, rollup
 from starledger.operators.selection import shape
-from starledger.plans import coffee, orders
+from starledger.plans import coffee, orders, validation
+from starledger.sources.schemas import VALIDATION_ORDER
 from starledger.sources.tables import CoffeeTables, OrderTables, TableStore
 
 COFFEE_ANALYSES = (
@@ -41,6 +42,9 @@ ORDER_ANALYSES = (
     "worst_selling_products",
 )
 
+#: Columns that say what a row of an order analysis is about.
+NAMING = ("customer_name", "category", "product_name", "region", "manager")
+
 
 def monthly_facts(t: CoffeeTables) -> DataFrame:
     """Facts summed per (area, product, fact date); repeated rows add up, NULLs stay NULL."""
@@ -113,6 +117,46 @@ def orders_report_run(t: OrderTables, store: TableStore, workers: int = 4) -> Da
     return result_rows(store, ORDER_ANALYSES)
 
 
+def orders_warehouse_run(t: OrderTables, store: TableStore, workers: int = 4) -> DataFrame:
+    """Run the twelve order analyses on the valid rows and on the raw ones, and compare.
+
+    The five tables are created empty under their declared schema and then loaded, parents before
+    children, with the rows that pass every rule; rejected rows stay with their rules below
+    ``validated/rejected``. Each result is stored: ``<analysis>`` over valid rows, ``raw_<analysis>``
+    over all. Returns, per analysis, the rows of both results, and how many of the clean result's
+    rows the raw result names too (``shared_rows``) or has exactly so (``equal_rows``).
+    """
+    validation.validate_orders(store.spark, t, store.path("validated"))
+    valid = validation.accepted_tables(store.spark, store.path("validated"))
+    for name in VALIDATION_ORDER:
+        store.create(name, getattr(valid, name).schema)
+    loaded = t.replace(**{name: store.load(getattr(valid, name), name) for name in VALIDATION_ORDER})
+
+    def one(name: str, tables: OrderTables, prefix: str) -> Callable[[], DataFrame]:
+        return lambda: store.save(getattr(orders, name)(tables), prefix + name)
+
+    run_concurrently([one(n, *run) for n in ORDER_ANALYSES for run in ((loaded, ""), (t, "raw_"))], workers)
+    counts = [rows for n in ORDER_ANALYSES for rows in _compared(
+        n, store.spark.table(store.name(f"raw_{n}")), store.spark.table(store.name(n)))]
+    measures = ("raw_rows", "clean_rows", "shared_rows", "equal_rows")
+    out = union_all(counts).groupBy("analysis").agg(
+        *(F.sum(F.when(F.col("measure") == m, F.col("n"))).alias(m) for m in measures))
+    return shape(out, "analysis string, " + ", ".join(f"{m} bigint" for m in measures))
+
+
+def _compared(name: str, raw: DataFrame, clean: DataFrame) -> list[DataFrame]:
+    """Counts (analysis, measure, n) of two results of one analysis."""
+    def also_in_raw(columns: list[str]) -> DataFrame:
+        theirs = raw.select(*(F.col(c).alias(f"raw_{c}") for c in columns)).distinct() if columns else raw.limit(1)
+        same = [F.col(c).eqNullSafe(F.col(f"raw_{c}")) for c in columns]
+        return clean.join(theirs, same or F.lit(True), "left_semi")
+
+    found = {"raw_rows": raw, "clean_rows": clean, "equal_rows": also_in_raw(clean.columns),
+             "shared_rows": also_in_raw([c for c in clean.columns if c in NAMING])}
+    return [rows.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("analysis"), F.lit(m).alias("measure"), "n")
+            for m, rows in found.items()]
+
+
 def run_concurrently(steps: list[Callable[[], object]], workers: int) -> None:
     """Run independent steps from a few threads of this session; re-raise the first error."""
     with ThreadPoolExecutor(max_workers=max(workers, 1)) as pool:

@@ -74,6 +74,12 @@ class TableStore:
         """Create an empty typed table (replacing an earlier one of that name)."""
         return self.save(self.spark.createDataFrame([], schema), table)
 
+    def load(self, df: DataFrame, table: str) -> DataFrame:
+        """Add rows to a table that was created, under its schema; the table with them."""
+        columns = self.spark.table(self.name(table)).columns
+        df.select(*columns).write.insertInto(self.name(table))
+        return self.spark.table(self.name(table))
+
     def save(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = (),
              bucket_by: tuple[int, str] | None = None) -> DataFrame:
         """Store ``df`` as a named table and return it, read back from storage.
