@@ -1,14 +1,19 @@
 """Score documents by the masked pseudo-likelihood of a small bidirectional network.
 
-Each token is hidden in turn and predicted from the two tokens before and after it; the sum of
-the conditional log-probabilities scores the document. Tokens are the words that the whole
-corpus uses most and, for all others, classes by length and kind of characters, so every word
-counts and the network stays small.
+Each word is hidden in turn and predicted from the two words before and after it; the sum of
+the conditional log-probabilities scores the document. Every word that the whole corpus uses
+``LEAST`` times is a token of its own, so the vocabulary grows with the corpus. A rarer word is
+predicted as a class by length and kind of characters, and then spelled: each letter has its
+chance after the two before it, as the corpus spells its rare words.
+
+The output is a binary tree over all tokens in which frequent ones lie near the root (a Huffman
+tree): a token's probability is the product of the turns on its way, which sums to one over the
+vocabulary and costs some dozen steps instead of one for every token.
 
 The network is trained in numpy where the documents lie: each task starts from the same
-weights, learns to predict every ``TRAIN_EVERY``-th token of all its documents, and Spark
-averages the weights over the tasks before the next round. Reruns may differ in how rows fall
-to tasks, and with them in the last digits.
+weights and learns from its documents, and Spark averages the weights over the tasks, by how
+often each was trained, before the next round. Each round predicts every ``TRAIN_EVERY``-th
+token. Reruns may differ in how rows fall to tasks, and with them in the last digits.
 
 Words stand between white space, in lower case. Null, empty and blank texts have no tokens, a
 log-likelihood of 0 and no mean.
@@ -16,95 +21,209 @@ log-likelihood of 0 and no mean.
 
 from __future__ import annotations
 
-from collections import Counter
+import math
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType
+from pyspark.sql.types import DoubleType
 
 from starledger.llm.frames import stored
 
-COMMON = 95         # words with a token of their own: 1 to 95; 96 to 127 are classes, 0 is an edge
-TOKENS = 128
+LEAST = 50          # uses in the corpus that make a word a token of its own
+CLASSES = 32        # tokens 1 to 32 are the classes of rarer words, 0 is an edge
 HIDDEN = 32
 OFFSETS = (-2, -1, 1, 2)
 EDGE = 2            # tokens 0 around every document
-BATCH = 256
+BATCH = 1024
 TRAIN_EVERY = 16
 ROUNDS = 2
-RATE = 2.0
-
-_SHAPES = (len(OFFSETS) * TOKENS + 1 + TOKENS, HIDDEN)  # context tables, bias, output weights transposed
-
-
-class Tokens(dict):
-    """Token of each word: its own if common, else that of its class."""
+RATE = 0.2
+SMOOTH = 50         # uses that the chance of a letter after fewer letters counts for
+TOP = 64            # nodes nearest the root, which are computed for every token at once
+BLOCK = 256         # rows of weights that are averaged together
+
+
+def word_class(word: str) -> int:
+    kind = 0 if word.isalpha() else 2 if word[:-1].isalpha() else 3
+    return 8 * (kind or not word.isascii()) + min(len(word), 8)
+
+
+def letters(word: str) -> Iterator[tuple[str, str, str]]:
+    """Each letter of a rare word and its end, after the two before; the class stands before the first."""
+    spelled = f"\0{chr(word_class(word))}{word} "
+    return zip(spelled, spelled[1:], spelled[2:])
+
+
+class Vocabulary:
+    """Tokens of words, their uses in the corpus, and the spelling of rare words."""
+
+    def __init__(self, words: dict[str, int], spelled: dict[tuple[str, str, str], int]) -> None:
+        ranked = sorted(words, key=lambda word: (-words[word], word))
+        self.token = {word: i for i, word in enumerate(ranked, CLASSES + 1)}
+        self.uses = np.ones(CLASSES + 1 + len(ranked), dtype=np.int64)
+        self.uses[CLASSES + 1:] = [words[word] for word in ranked]
+        one, two, before_one, before_two = (defaultdict(int) for _ in range(4))
+        for (a, b, c), n in spelled.items():
+            if a == "\0":
+                self.uses[ord(b)] += n
+            one[c] += n
+            two[b, c] += n
+            before_one[b] += n
+            before_two[a, b] += n
+        total = sum(one.values())
+        self.chance = {}
+        for (a, b, c), n in spelled.items():
+            after_one = (two[b, c] + SMOOTH * one[c] / total) / (before_one[b] + SMOOTH)
+            self.chance[a, b, c] = math.log((n + SMOOTH * after_one) / (before_two[a, b] + SMOOTH))
+        self.unseen = -math.log(total + SMOOTH)
+
+    def encode(self, text: str | None) -> tuple[bytes, float]:
+        """Tokens of a text, and the log-probability of how its rare words are spelled."""
+        words = (text or "").lower().split()
+        tokens = list(map(self.token.get, words))
+        spelling = 0.0
+        if None in tokens:
+            for i, token in enumerate(tokens):
+                if token is None:
+                    tokens[i] = word_class(words[i])
+                    spelling += sum(self.chance.get(x, self.unseen) for x in letters(words[i]))
+        return np.array(tokens, dtype=np.int32).tobytes(), spelling
+
+
+class Tree:
+    """The way from the root to each token: the nodes it passes and the turn it takes at each.
+
+    Turns at the nodes used most, which are made last, stand in a table; the others, and always
+    the last turn of a way, in one row for all tokens.
+    """
 
-    def __missing__(self, word: str) -> int:
-        kind = 0 if word.isalpha() else 2 if word[:-1].isalpha() else 3
-        return COMMON + 8 * (kind or not word.isascii()) + min(len(word), 8)
+    def __init__(self, uses: np.ndarray) -> None:
+        count = len(uses)
+        order = np.argsort(uses, kind="stable")
+        leaves, inner = uses[order].tolist(), []
+        parent, turn = np.zeros(2 * count - 1, dtype=np.int32), np.zeros(2 * count - 1, dtype=np.float32)
+        ids, leaf, node = order.tolist(), 0, 0
+        for made in range(count - 1):
+            both = 0
+            for side in (-1, 1):
+                if node == len(inner) or leaf < count and leaves[leaf] <= inner[node]:
+                    child, both, leaf = ids[leaf], both + leaves[leaf], leaf + 1
+                else:
+                    child, both, node = count + node, both + inner[node], node + 1
+                parent[child], turn[child] = made, side
+            inner.append(both)
+        at, nodes, turns = np.arange(count), [], []
+        while (at < 2 * count - 2).any():
+            below = at < 2 * count - 2
+            nodes.append(np.where(below, parent[at], -1))
+            turns.append(turn[at])
+            at = np.where(below, parent[at] + count, at)
+        nodes, turns = np.array(nodes, dtype=np.int32).T, np.array(turns, dtype=np.float32).T
+        self.top = np.zeros((count, min(TOP, count - 1)), dtype=np.int8)
+        high = nodes >= count - 1 - self.top.shape[1]
+        high[:, 0] = False
+        self.top[np.nonzero(high)[0], nodes[high] - (count - 1)] = turns[high]
+        low = (nodes >= 0) & ~high
+        self.size = low.sum(axis=1)
+        self.start = np.cumsum(self.size) - self.size
+        self.nodes, self.turns = nodes[low], turns[low]
+
+    def ways(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Nodes and turns, without those in the table, on the ways to some tokens; where each way starts, its length."""
+        size = self.size[tokens]
+        first = np.cumsum(size) - size
+        at = np.arange(first[-1] + size[-1]) + np.repeat(self.start[tokens] - first, size)
+        return self.nodes[at], self.turns[at], first, size
 
 
 class Network:
-    """Weights in one matrix: a table of hidden units per context place, their bias, the output."""
+    """Weights in one matrix: units of each token as context, of each node, of each place, their bias."""
 
-    def __init__(self, weights: np.ndarray | None = None) -> None:
+    def __init__(self, tree: Tree, weights: np.ndarray | None = None) -> None:
+        self.tree, count = tree, len(tree.size)
         if weights is None:
-            weights = np.random.default_rng(7).normal(0, 0.1, (_SHAPES[0], HIDDEN))
-        self.weights = np.ascontiguousarray(weights, dtype=np.float32)
-        self.tables = self.weights[:len(OFFSETS) * TOKENS].reshape(len(OFFSETS), TOKENS, HIDDEN)
-        self.bias, self.output = self.weights[len(OFFSETS) * TOKENS], self.weights[len(OFFSETS) * TOKENS + 1:]
-
-    def _predict(self, codes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For the tokens at some places: hidden units, the odds of every token, their sums."""
-        hidden = self.tables[0][codes[at + OFFSETS[0]]]
-        for table, offset in zip(self.tables[1:], OFFSETS[1:], strict=True):
-            hidden += table[codes[at + offset]]
-        hidden += self.bias
-        np.tanh(hidden, out=hidden)
-        odds = hidden @ self.output.T
-        np.exp(odds, out=odds)
-        return hidden, odds, odds @ np.ones(TOKENS, dtype=np.float32)
-
-    def learn(self, codes: np.ndarray, at: np.ndarray, rate: float) -> None:
+            weights = np.random.default_rng(7).normal(0, 0.1, (2 * count + len(OFFSETS), HIDDEN))
+            weights[count:2 * count - 1] = 0
+            weights[2 * count - 1:-1] += 1
+        self.weights = np.array(weights, dtype=np.float32)
+        self.words, self.nodes = self.weights[:count], self.weights[count:2 * count - 1]
+        self.top = self.nodes[len(self.nodes) - tree.top.shape[1]:]
+        self.places, self.bias = self.weights[2 * count - 1:-1], self.weights[-1]
+        self.trained = np.zeros(len(self.weights), dtype=np.float32)   # times that each row was trained
+        self.slopes = np.full(len(self.weights), 1e-6, dtype=np.float32)   # sum of its squared gradients
+
+    def _hidden(self, codes: np.ndarray, at: np.ndarray) -> np.ndarray:
+        hidden = np.tile(self.bias, (len(at), 1))
+        for place, offset in zip(self.places, OFFSETS, strict=True):
+            hidden += self.words[codes[at + offset]] * place
+        return np.tanh(hidden, out=hidden)
+
+    def _descend(self, rows: np.ndarray | slice, back: np.ndarray, times: np.ndarray | int) -> None:
+        """Move different rows of the weights against their gradients."""
+        self.trained[rows] += times
+        self.slopes[rows] += np.einsum("ij,ij->i", back, back) / HIDDEN
+        back *= (RATE / np.sqrt(self.slopes[rows]))[:, None]
+        self.weights[rows] -= back
+
+    def _descend_all(self, rows: np.ndarray, back: np.ndarray) -> None:
+        """The same for rows that may come more than once."""
+        order = np.argsort(rows)
+        rows = rows[order]
+        first = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
+        self._descend(rows[first], np.add.reduceat(back[order], first, axis=0), np.diff(first, append=len(rows)))
+
+    def learn(self, codes: np.ndarray, at: np.ndarray) -> None:
         """One step of gradient descent on the tokens at some places."""
-        hidden, error, total = self._predict(codes, at)
-        error /= total[:, None]
-        error[np.arange(len(at)), codes[at]] -= 1
-        error *= rate / len(at)
-        back = (error @ self.output) * (1 - hidden * hidden)
-        self.output -= error.T @ hidden
-        self.bias -= back.sum(axis=0)
-        for table, offset in zip(self.tables, OFFSETS, strict=True):
-            seen = np.zeros((len(at), TOKENS), dtype=np.float32)
-            seen[np.arange(len(at)), codes[at + offset]] = 1
-            table -= seen.T @ back
+        hidden = self._hidden(codes, at)
+        nodes, turns, first, size = self.tree.ways(codes[at])
+        units, given = self.nodes[nodes], np.repeat(hidden, size, axis=0)
+        error = -turns / (1 + np.exp(turns * np.einsum("ij,ij->i", units, given)))
+        units *= error[:, None]
+        given *= error[:, None]
+        high = self.tree.top[codes[at]].astype(np.float32)
+        missed = -high / (1 + np.exp(high * (hidden @ self.top.T)))
+        back = (np.add.reduceat(units, first, axis=0) + missed @ self.top) * (1 - hidden * hidden)
+        seen = [codes[at + offset] for offset in OFFSETS]
+        count = len(self.words)
+        fixed = np.array([(back * self.words[s]).sum(axis=0) for s in seen] + [back.sum(axis=0)])
+        context = np.concatenate([back * place for place in self.places])
+        last = 2 * count - 1
+        self._descend_all(nodes + count, given)
+        self._descend(slice(last - len(self.top), last), missed.T @ hidden, np.count_nonzero(high, axis=0))
+        self._descend_all(np.concatenate(seen), context)
+        self._descend(slice(last, None), fixed, len(at))
 
     def log_chances(self, codes: np.ndarray, at: np.ndarray) -> np.ndarray:
         found = np.empty(len(at))
         for start in range(0, len(at), BATCH):
             part = at[start:start + BATCH]
-            _, odds, total = self._predict(codes, part)
-            found[start:start + BATCH] = np.log(odds[np.arange(len(part)), codes[part]] / total)
+            nodes, turns, first, size = self.tree.ways(codes[part])
+            hidden = self._hidden(codes, part)
+            turns *= np.einsum("ij,ij->i", self.nodes[nodes], np.repeat(hidden, size, axis=0))
+            high = self.tree.top[codes[part]].astype(np.float32)
+            passed = np.log(1 + np.exp(-high * (hidden @ self.top.T))) * np.abs(high)
+            found[start:start + BATCH] = -np.add.reduceat(np.log(1 + np.exp(-turns)), first) - passed.sum(axis=1)
         return found
 
 
 def _joined(documents: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Tokens of documents with edges between them, and the places of the tokens proper."""
-    edge = bytes(EDGE)
-    codes = np.frombuffer(edge + edge.join(documents) + edge, dtype=np.uint8)
+    edge = bytes(4 * EDGE)
+    codes = np.frombuffer(edge + edge.join(documents) + edge, dtype=np.int32)
     return codes, np.flatnonzero(codes)
 
 
 def scores(network: Network, documents: list[bytes]) -> np.ndarray:
-    """Pseudo-log-likelihood of each document."""
+    """Pseudo-log-likelihood of the tokens of each document."""
     codes, at = _joined(documents)
     total = np.concatenate(([0.0], np.cumsum(network.log_chances(codes, at))))
-    ends = np.cumsum([len(d) for d in documents])
-    return total[ends] - total[ends - [len(d) for d in documents]]
+    sizes = np.array([len(d) // 4 for d in documents])
+    ends = np.cumsum(sizes)
+    return total[ends] - total[ends - sizes]
 
 
 def train(network: Network, batches: Iterator[list[bytes]], turn: int) -> int:
@@ -114,7 +233,7 @@ def train(network: Network, batches: Iterator[list[bytes]], turn: int) -> int:
         codes, at = _joined(documents)
         at = draw.permutation(at[turn * TRAIN_EVERY // ROUNDS::TRAIN_EVERY])
         for start in range(0, len(at), BATCH):
-            network.learn(codes, at[start:start + BATCH], RATE / (1 + steps / 2000) ** 0.5)
+            network.learn(codes, at[start:start + BATCH])
             steps += 1
     return steps
 
@@ -127,40 +246,55 @@ def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
 
-def common_words(documents: DataFrame) -> list[str]:
-    """The words that all documents together use most."""
+def _letter_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    counts = Counter()
+    for batch in batches:
+        for word, n in zip(batch["word"], batch["n"].tolist(), strict=True):
+            for three in letters(word):
+                counts[three] += n
+    yield pd.DataFrame({"letters": ["".join(three) for three in counts], "n": list(counts.values())})
+
+
+def vocabulary(documents: DataFrame) -> Vocabulary:
+    """The vocabulary of all documents together."""
     counts = documents.select("text").mapInPandas(_word_counts, "word string, n long")
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(COMMON)
-    return [row["word"] for row in top.collect()]
+    counts = stored(counts.groupBy("word").agg(F.sum("n").alias("n")), "words")
+    spelled = (counts.where(F.col("n") < LEAST).mapInPandas(_letter_counts, "letters string, n long")
+               .groupBy("letters").agg(F.sum("n").alias("n")))
+    return Vocabulary({row["word"]: row["n"] for row in counts.where(F.col("n") >= LEAST).collect()},
+                      {tuple(row["letters"]): row["n"] for row in spelled.collect()})
+
 
+def _mean(blocks: pd.DataFrame) -> pd.DataFrame:
+    """Mean of one block of weights over the tasks, row by row, by how often each task trained the row."""
+    trained = np.stack([np.frombuffer(t, dtype=np.float32) for t in blocks["trained"]]).astype(float) + 1e-9
+    weights = np.stack([np.frombuffer(w, dtype=np.float32).reshape(-1, HIDDEN) for w in blocks["weights"]])
+    mean = np.einsum("tr,trh->rh", trained / trained.sum(axis=0), weights).astype(np.float32)
+    return pd.DataFrame({"block": blocks["block"].iloc[:1], "weights": [mean.tobytes()]})
 
-def _encode(text: Column, common: list[str]) -> Column:
-    @F.pandas_udf(BinaryType())
-    def encode(texts: pd.Series) -> pd.Series:
-        token = Tokens(zip(common, range(1, COMMON + 1), strict=False)).__getitem__
-        return pd.Series([bytes(map(token, (text or "").lower().split())) for text in texts], dtype=object)
-    return encode(text)
 
+def train_network(tokens: DataFrame, tree: Tree) -> Network:
+    """Average, over all tasks and round by round, of networks trained on a column ``tokens``.
 
-def train_network(tokens: DataFrame) -> Network:
-    """Average, over all tasks and round by round, of networks trained on a column ``tokens``."""
-    network = Network()
+    There is one task for each core, as every task hands on a whole network.
+    """
+    network = Network(tree)
+    tokens = tokens.select("tokens").coalesce(tokens.sparkSession.sparkContext.defaultParallelism)
     for turn in range(ROUNDS):
         start = network.weights
 
         def learn(batches: Iterator[pd.DataFrame], start: np.ndarray = start, turn: int = turn) -> Iterator[pd.DataFrame]:
-            own = Network(start.copy())
-            steps = train(own, (batch["tokens"].tolist() for batch in batches), turn)
-            if steps:
-                yield pd.DataFrame({"steps": steps, "row": np.arange(len(own.weights)), "units": list(own.weights)})
-
-        learnt = tokens.select("tokens").mapInPandas(learn, "steps long, row int, units array<float>")
-        mean = (learnt.select("steps", "row", F.posexplode("units").alias("unit", "value")).groupBy("row", "unit")
-                .agg((F.sum(F.col("value").cast("double") * F.col("steps")) / F.sum("steps")).alias("value")))
-        rows = mean.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("unit", "value"))).alias("units"))
-        found = rows.select("row", "units.value").orderBy("row").collect()
+            own = Network(tree, start)
+            if train(own, (batch["tokens"].tolist() for batch in batches), turn):
+                for block, row in enumerate(range(0, len(own.weights), BLOCK)):
+                    yield pd.DataFrame({"block": [block], "trained": [own.trained[row:row + BLOCK].tobytes()],
+                                        "weights": [own.weights[row:row + BLOCK].tobytes()]})
+
+        learnt = tokens.mapInPandas(learn, "block int, trained binary, weights binary")
+        found = learnt.groupBy("block").applyInPandas(_mean, "block int, weights binary").collect()
         if found:
-            network = Network(np.array([row["value"] for row in found]))
+            weights = b"".join(row["weights"] for row in sorted(found, key=lambda row: row["block"]))
+            network = Network(tree, np.frombuffer(weights, dtype=np.float32).reshape(-1, HIDDEN))
     return network
 
 
@@ -169,9 +303,15 @@ def score_documents(documents: DataFrame) -> DataFrame:
 
     Returns doc_id, n_tokens, log_likelihood and mean_log_likelihood.
     """
-    common = common_words(documents)
-    tokens = stored(documents.select("doc_id", _encode(F.col("text"), common).alias("tokens")), "tokens")
-    network = train_network(tokens)
+    words = vocabulary(documents)
+
+    @F.pandas_udf("tokens binary, spelling double")
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([words.encode(text) for text in texts], columns=["tokens", "spelling"])
+
+    encoded = documents.select("doc_id", encode("text").alias("encoded"))
+    tokens = stored(encoded.select("doc_id", "encoded.tokens", "encoded.spelling"), "tokens")
+    network = train_network(tokens, Tree(words.uses))
 
     @F.pandas_udf(DoubleType())
     def score(batch: pd.Series) -> pd.Series:
@@ -180,6 +320,6 @@ def score_documents(documents: DataFrame) -> DataFrame:
             found.extend(scores(network, batch.iloc[start:start + 500].tolist()))
         return pd.Series(found, dtype=float)
 
-    size = F.length("tokens").cast("long")
-    return (tokens.select("doc_id", size.alias("n_tokens"), score("tokens").alias("log_likelihood"))
+    size = (F.length("tokens") / 4).cast("long")
+    return (tokens.select("doc_id", size.alias("n_tokens"), (score("tokens") + F.col("spelling")).alias("log_likelihood"))
             .withColumn("mean_log_likelihood", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens"))))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 from hypothesis import given, settings
@@ -90,11 +91,44 @@ def test_linked_sets_follow_chains():
     assert near_duplicates.linked(sets[:4], 85).tolist() == [0, 0, 0, 3]
 
 
+def learnt_words(texts: list[str]) -> tuple[likelihood.Vocabulary, likelihood.Network]:
+    counts, spelled = Counter(" ".join(texts).split()), Counter()
+    for word, n in counts.items():
+        if n < likelihood.LEAST:
+            spelled.update(dict.fromkeys(likelihood.letters(word), n))
+    words = likelihood.Vocabulary({w: n for w, n in counts.items() if n >= likelihood.LEAST}, spelled)
+    network = likelihood.Network(likelihood.Tree(words.uses))
+    for turn in range(likelihood.ROUNDS):
+        assert likelihood.train(network, iter([[words.encode(text)[0] for text in texts]]), turn)
+    return words, network
+
+
 def test_pseudo_likelihood_prefers_the_language_it_learnt():
     rng = np.random.default_rng(2)
-    documents = [bytes([1, 2, 3, 4] * 50) for _ in range(200)]
-    network = likelihood.Network()
-    for turn in range(2):
-        assert likelihood.train(network, iter([documents]), turn)
-    known, random_, none = likelihood.scores(network, [documents[0], bytes(rng.integers(1, 5, 200).tolist()), b""])
+    texts = ["a b c d " * 50] * 200
+    words, network = learnt_words(texts)
+    encoded = [words.encode(text)[0] for text in (texts[0], " ".join(rng.choice(list("abcd"), 200)), None)]
+    known, random_, none = likelihood.scores(network, encoded)
     assert known > random_ and none == 0
+    everything = np.array([0, 0, 33, 0, 0], dtype=np.int32)
+    chances = []
+    for token in range(len(words.uses)):
+        everything[2] = token
+        chances.append(np.exp(network.log_chances(everything, np.array([2]))[0]))
+    assert abs(sum(chances) - 1) < 1e-4
+
+
+def test_pseudo_likelihood_tells_words_from_nonsense_of_the_same_shape():
+    rng = np.random.default_rng(4)
+    plain = ["".join(rng.choice(list("aeinrst"), 5)) for _ in range(300)]
+    texts = [" ".join(rng.choice(plain, 100)) for _ in range(300)] + ["stone entries"]
+    words, network = learnt_words(texts)
+
+    def score(text: str) -> float:
+        tokens, spelling = words.encode(text)
+        return likelihood.scores(network, [tokens])[0] + spelling
+
+    shown = texts[0].split()
+    nonsense = [*shown[:50], "qzxwv", *shown[51:]]  # made up
+    assert score(texts[0]) > score(" ".join(nonsense)) + 2
+    assert score("stone entries") > score("qzxwv vwkqzjx") + 5
