@@ -12,8 +12,8 @@ vocabulary and costs some dozen steps instead of one for every token.
 
 The network is trained in numpy where the documents lie: each task starts from the same
 weights and learns from its documents, and Spark averages the weights over the tasks, by how
-often each was trained, before the next round. Each round predicts every ``TRAIN_EVERY``-th
-token. Reruns may differ in how rows fall to tasks, and with them in the last digits.
+often each was trained, before the next round. Over the rounds every word of every document is
+predicted once. Reruns may differ in how rows fall to tasks, and with them in the last digits.
 
 Words stand between white space, in lower case. Null, empty and blank texts have no tokens, a
 log-likelihood of 0 and no mean.
@@ -39,7 +39,6 @@ HIDDEN = 32
 OFFSETS = (-2, -1, 1, 2)
 EDGE = 2            # tokens 0 around every document
 BATCH = 1024
-TRAIN_EVERY = 16
 ROUNDS = 2
 RATE = 0.2
 SMOOTH = 50         # uses that the chance of a letter after fewer letters counts for
@@ -227,11 +226,12 @@ def scores(network: Network, documents: list[bytes]) -> np.ndarray:
 
 
 def train(network: Network, batches: Iterator[list[bytes]], turn: int) -> int:
-    """Learn from documents; the number of steps taken."""
+    """Learn every ``ROUNDS``-th token of each document, from place ``turn`` on; the number of steps taken."""
     steps, draw = 0, np.random.default_rng(turn)
     for documents in batches:
         codes, at = _joined(documents)
-        at = draw.permutation(at[turn * TRAIN_EVERY // ROUNDS::TRAIN_EVERY])
+        places = np.concatenate([np.arange(len(d) // 4) for d in documents])
+        at = draw.permutation(at[places % ROUNDS == turn])
         for start in range(0, len(at), BATCH):
             network.learn(codes, at[start:start + BATCH])
             steps += 1

@@ -132,3 +132,17 @@ def test_pseudo_likelihood_tells_words_from_nonsense_of_the_same_shape():
     nonsense = [*shown[:50], "qzxwv", *shown[51:]]  # made up
     assert score(texts[0]) > score(" ".join(nonsense)) + 2
     assert score("stone entries") > score("qzxwv vwkqzjx") + 5
+
+
+def test_pseudo_likelihood_learns_every_token_once():
+    class Seen:
+        places: list[int] = []
+
+        def learn(self, codes: np.ndarray, at: np.ndarray) -> None:
+            self.places.extend(codes[at].tolist())
+
+    documents = [np.arange(first, last, dtype=np.int32).tobytes() for first, last in ((1, 40), (40, 40), (40, 41), (41, 3000))]
+    seen = Seen()
+    for turn in range(likelihood.ROUNDS):
+        likelihood.train(seen, iter([documents[:2], documents[2:]]), turn)
+    assert sorted(seen.places) == list(range(1, 3000))
