@@ -2,9 +2,11 @@
 
 Markup is stripped to one line per block element. Lengths are summed over a sliding window of
 lines: the text begins where the sum surges, ends where it dives to nothing, and what stands
-between is kept whole. Where a page marks its ``article`` or ``main`` part, only lines inside
-count and any text there is a surge; elsewhere link text has no length and a surge needs
-``SURGE`` characters.
+between is kept whole. Link text has no length and a surge needs ``SURGE`` characters.
+
+An ``article`` or ``main`` element weighs ``WEIGHT`` times as much as text elsewhere. If the
+longest one outweighs all text that surges outside, only lines inside such elements count and
+any text there is a surge. Otherwise they are teasers beside the story, and are left out.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, reader comments, scripts and
 styles are left out wherever they stand, by element or by the words of their class, id or
@@ -16,13 +18,15 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 WINDOW = 3   # lines summed
-SURGE = 80   # characters in a window that open the text of a page without an article element
+SURGE = 80   # characters in a window that open the text outside an article element
+WEIGHT = 4   # characters outside that one in an article element counts for
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -64,13 +68,13 @@ def _left_out(tag: str, rest: str) -> bool:
     return False
 
 
-def _lines(page: str) -> list[tuple[str, int, bool]]:
-    """Text, length outside links, and whether an article holds it, of each block line."""
-    lines: list[tuple[str, int, bool]] = []
+def _lines(page: str) -> list[tuple[str, int, int]]:
+    """Text, length outside links, and number of the article that holds it or 0, of each block line."""
+    lines: list[tuple[str, int, int]] = []
     parts: list[str] = []
-    plain = 0
-    # Open elements: tag, left out (1: but for headings), inside an article, inside a link.
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    plain = articles = 0
+    # Open elements: tag, left out (1: but for headings), number of the article, inside a link.
+    stack: list[tuple[str, int, int, bool]] = [("", 0, 0, False)]
 
     def flush() -> None:
         nonlocal plain
@@ -121,26 +125,40 @@ def _lines(page: str) -> list[tuple[str, int, bool]]:
         elif not out and _left_out(tag, found["rest"]):
             out = 1 if tag == "header" and article else 2
             if tag in ("nav", "header", "footer", "aside"):  # a gap between two parts of the page
-                lines.extend([("", 0, False)] * WINDOW)
+                lines.extend([("", 0, 0)] * WINDOW)
         if not found["rest"].endswith("/") or tag in _BLOCKS:
-            stack.append((tag, out, article or tag in ("article", "main"), link or tag == "a"))
+            if not article and tag in ("article", "main"):
+                article = articles = articles + 1
+            stack.append((tag, out, article, link or tag == "a"))
     read(page[at:])
     flush()
     return lines
 
 
+def _between(sizes: list[int], surge: int) -> list[int]:
+    """Lines between the surge and dive points of their lengths."""
+    kept, reading = [], False
+    for i in range(len(sizes)):
+        block = sum(sizes[i:i + WINDOW])
+        reading = block > 0 and (reading or block >= surge)
+        if reading:
+            kept.append(i)
+    return kept
+
+
 def main_text(page: str | None) -> str:
     """The text between the surge and dive points of a page, one line per block."""
     lines = _lines(page or "")
-    marked = any(inside for *_, inside in lines)
-    sizes = [len(text) * inside if marked else plain for text, plain, inside in lines]
-    surge, kept, reading = 1 if marked else SURGE, [], False
-    for i, (text, _, inside) in enumerate(lines):
-        block = sum(sizes[i:i + WINDOW])
-        reading = block > 0 and (reading or block >= surge)
-        if reading and text and (inside or not marked):
-            kept.append(text)
-    return "\n".join(kept)
+    outside = [0 if article else plain for _, plain, article in lines]
+    kept = _between(outside, SURGE)
+    held = Counter()
+    for _, plain, article in lines:
+        if article:
+            held[article] += plain
+    marked = bool(held) and WEIGHT * max(held.values()) >= sum(outside[i] for i in kept)
+    if marked:
+        kept = _between([len(text) if article else 0 for text, _, article in lines], 1)
+    return "\n".join(lines[i][0] for i in kept if lines[i][0] and bool(lines[i][2]) == marked)
 
 
 @F.pandas_udf(StringType())

@@ -38,6 +38,13 @@ def test_main_text_finds_surges_without_an_article_element():
     assert main_text.main_text(page).split("\n")[-3:] == ["Head", text, "End."]
 
 
+def test_main_text_keeps_a_story_beside_teaser_articles():
+    story = [f"Paragraph {i} of a story that stands in a plain element and is told at some length." for i in range(9)]
+    teaser = "<article><h3><a href=x>Another story</a></h3><p>What it is about.</p></article>"
+    page = f"<body>{teaser}<div><h1>Head</h1>{''.join(f'<p>{p}</p>' for p in story)}</div>{teaser * 12}</body>"
+    assert main_text.main_text(page).split("\n") == ["Head", *story]
+
+
 def test_suffix_search_equals_every_window_compared():
     rng = np.random.default_rng(3)
     say = lambda n: " ".join(rng.choice(list("abcd"), n))
