@@ -11,6 +11,7 @@ from starledger.llm import (
     main_text,
     mixing,
     near_duplicates,
+    repeats,
     sharding,
     toxicity,
     url_filter,
@@ -73,3 +74,11 @@ def pseudo_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share 85 percent of their three-word shingles."""
     return near_duplicates.near_duplicates(table(spark, source_dir, "documents"), words=3, percent=85)
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the passages that an earlier one has."""
+    found = repeats.remove_repeats(table(spark, source_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
