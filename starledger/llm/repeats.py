@@ -30,9 +30,12 @@ from starledger.session import scratch_dir
 #: Bytes of a repeat, and of an anchor.
 LENGTH, ANCHOR = 50, 16
 #: Bytes of text in a block, of a suffix array's text, and of the arrays that are built together.
-BLOCK_BYTES, LANE_BYTES, TOGETHER_BYTES = 4 << 20, 2048, 2 << 20
+BLOCK_BYTES, LANE_BYTES, TOGETHER_BYTES = 4 << 20, 4096, 4 << 20
 #: Bytes of text behind the anchors, or shared stretches, that one task compares.
-PART_BYTES = 32 << 20
+PART_BYTES = 16 << 20
+#: Bytes hashed at a time, and the bytes of stretches from which an anchor's next one tells them apart.
+CHUNK, CROWDED_BYTES = 1 << 15, 4096
+NO_ANCHOR = np.uint64(2**63 - 1)
 #: Stands in for a missing id: such documents come last.
 LAST = 2**63 - 1
 
@@ -77,34 +80,51 @@ def text_blocks(documents: DataFrame, id_column: str) -> DataFrame:
     return spark.table(name)
 
 
-def anchors(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Stretches of neighbouring strings with one anchor: hash, first string, number of strings.
-
-    ``text`` holds documents that end at ``ends``; no string reaches over an end.
-    """
+def _hashes(text: np.ndarray) -> np.ndarray:
+    """Hash of the ANCHOR bytes from every position on, below 2**63."""
     n = len(text)
-    if n < LENGTH:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    eight = np.lib.stride_tricks.as_strided(np.append(text, np.zeros(8, np.uint8)), (n, 8), (1, 1)).copy().view(np.uint64)[:, 0]
+    eight = np.lib.stride_tricks.as_strided(text, (n - 7, 8), (1, 1)).copy().view(np.uint64)[:, 0]
     hashed = eight[: n - 15] * np.uint64(0x9E3779B97F4A7C15)
     hashed ^= eight[8 : n - 7] * np.uint64(0xC2B2AE3D27D4EB4F)
     hashed ^= hashed >> np.uint64(29)
     hashed *= np.uint64(0x9E3779B97F4A7C15)
-    least, width, whole = hashed, 1, LENGTH - ANCHOR + 1
+    hashed >>= np.uint64(1)
+    return hashed
+
+
+def _least_hashes(text: np.ndarray, above: np.ndarray | None) -> np.ndarray:
+    """Least hash in every string of LENGTH bytes, only those ``above`` a bound counting."""
+    hashed, width, whole = _hashes(text), 1, LENGTH - ANCHOR + 1
+    if above is not None:
+        hashed[hashed <= above[: len(hashed)]] = NO_ANCHOR
     while width < whole:
         step = min(width, whole - width)
-        least = np.minimum(least[:-step], least[step:])
+        hashed = np.minimum(hashed[:-step], hashed[step:])
         width += step
+    return hashed
+
+
+def anchors(text: np.ndarray, ends: np.ndarray, above: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Stretches of neighbouring strings with one anchor: its hash, first string, number of strings.
+
+    ``text`` holds documents that end at ``ends``; no string reaches over an end. ``above`` has a bound
+    for every byte: anchors with hashes up to it are passed over for the next ones.
+    """
+    n = len(text) - LENGTH + 1
+    if n <= 0:
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+    least = np.concatenate([_least_hashes(text[i : i + CHUNK + LENGTH - 1], None if above is None else above[i:])
+                            for i in range(0, n, CHUNK)])  # pieces that fit a processor's cache
+    new = np.ones(n + 1, bool)
+    np.not_equal(least[1:], least[:-1], out=new[1:-1])
     sizes = np.diff(ends, prepend=0)
-    over = np.zeros(n + 1, np.int32)  # strings that would reach over an end
-    np.add.at(over, np.maximum(ends - LENGTH + 1, ends - sizes), 1)
-    np.add.at(over, ends, -1)
-    inside = np.cumsum(over[: len(least)]) == 0
-    new = np.ones(len(least), bool)
-    new[1:] = (least[1:] != least[:-1]) | ~inside[:-1]
-    first = np.flatnonzero(new & inside)
-    stop = np.append(np.flatnonzero(new | ~inside), len(least))
-    return least[first], first, stop[np.searchsorted(stop, first, "right")] - first
+    stops = np.maximum(ends - LENGTH + 1, ends - sizes)  # no string begins from here to the end
+    new[stops[stops < n]] = new[ends[ends < n]] = True
+    first = np.flatnonzero(new)
+    strings = np.diff(first)
+    first = first[:-1]
+    inside = first < stops[np.searchsorted(ends, first, "right")]
+    return least[first[inside]], first[inside], strings[inside]
 
 
 def _block(row: pa.RecordBatch, i: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,7 +152,7 @@ def shared_anchors(blocks: DataFrame, parts: int) -> DataFrame:
                 start = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])) if len(anchor) else np.empty(0, int)
                 last = np.append(start[1:], len(anchor)) - 1
                 # The lowest bit tells whether several documents of this block have the anchor.
-                marked = anchor[start] & ~np.uint64(1) | (document[start] != document[last]).astype(np.uint64)
+                marked = anchor[start] << np.uint64(1) | (document[start] != document[last]).astype(np.uint64)
                 order, bounds = _pieces((marked >> np.uint64(1)) % np.uint64(parts), parts)
                 filled = np.flatnonzero(np.diff(bounds))
                 yield pa.RecordBatch.from_pydict({
@@ -169,19 +189,12 @@ def shared_stretches(blocks: DataFrame, shared: DataFrame, parts: int) -> DataFr
                 ids, ends, text = _block(batch, i)
                 wanted = np.sort(np.concatenate([np.frombuffer(s.as_buffer(), np.uint64) for s in batch.column("shared")[i].values]))
                 anchor, first, strings = anchors(text, ends)
-                key = anchor >> np.uint64(1)
-                at = np.minimum(np.searchsorted(wanted, key), max(len(wanted) - 1, 0))
-                kept = np.flatnonzero(wanted[at] == key) if len(wanted) else np.empty(0, int)
-                key, first, size = key[kept], first[kept], strings[kept] + LENGTH - 1
+                at = np.minimum(np.searchsorted(wanted, anchor), max(len(wanted) - 1, 0))
+                kept = np.flatnonzero(wanted[at] == anchor) if len(wanted) else np.empty(0, int)
+                key, first, size = anchor[kept], first[kept], strings[kept] + LENGTH - 1
                 document = ids[np.searchsorted(ends, first, "right")]
-                whole, numbers, seen = text.tobytes(), np.empty(len(first), np.int32), {}
-                for n, (a, s) in enumerate(zip(first.tolist(), size.tolist())):
-                    numbers[n] = seen.setdefault(whole[a : a + s], len(seen))
-                earliest = np.full(len(seen), LAST)
-                np.minimum.at(earliest, numbers, document)
-                one = np.empty(len(seen), np.int64)
-                one[numbers] = np.arange(len(first))
-                texts, key, size = list(seen), key[one], size[one]
+                texts, numbers, one, earliest = _distinct(text.tobytes(), first, size, document)
+                key, size = key[one], size[one]
                 order, bounds = _pieces(key % np.uint64(parts), parts)
                 filled = np.flatnonzero(np.diff(bounds))
                 members = [order[bounds[p] : bounds[p + 1]] for p in filled]
@@ -200,15 +213,64 @@ def shared_stretches(blocks: DataFrame, shared: DataFrame, parts: int) -> DataFr
     return blocks.join(asked, "block").select("block", "ids", "ends", "text", "shared").mapInArrow(cut, schema)
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges that begin at ``starts``, one range after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 def first_documents(text: np.ndarray, ends: np.ndarray, anchor: np.ndarray, first: np.ndarray) -> np.ndarray:
     """For every byte, the first document that has the string beginning there.
 
     ``text`` holds different stretches that end at ``ends``; ``first`` is the first document of each.
-    Stretches with one anchor are sorted in one suffix array.
+    Stretches with one anchor are sorted in one suffix array. One that is alone with its anchor shares
+    no string with others. Where many crowd around an anchor, such as a common line between different
+    neighbours, the next anchor of each string deals them out again.
     """
+    levels = []
+    while True:
+        sizes = np.diff(ends, prepend=0)
+        _, group = np.unique(anchor, return_inverse=True)
+        shared = np.bincount(group)[group] > 1
+        crowded = shared & (np.bincount(group, sizes)[group] > CROWDED_BYTES) & (anchor != NO_ANCHOR)
+        levels.append([text, sizes, anchor, first, shared & ~crowded])
+        if not crowded.any():
+            break
+        place = _ranges((ends - sizes)[crowded], sizes[crowded])
+        own, own_ends = text[place], np.cumsum(sizes[crowded])
+        following, start, strings = anchors(own, own_ends, np.repeat(anchor[crowded], sizes[crowded]))
+        document = first[crowded][np.searchsorted(own_ends, start, "right")]
+        pieces, number, begins, first = _distinct(own.tobytes(), start, strings + LENGTH - 1, document)
+        text, anchor, ends = np.frombuffer(b"".join(pieces), np.uint8), following[begins], np.cumsum([len(p) for p in pieces])
+        levels[-1] += [place[_ranges(start, strings)], _ranges(np.append(0, ends)[number], strings)]
+    text, sizes, anchor, first, chosen = (np.concatenate([level[i] for level in levels]) for i in range(5))
+    out = np.repeat(first, sizes)
+    _compare_suffixes(text, np.cumsum(sizes), anchor, first, np.flatnonzero(chosen), out)
+    parts = np.split(out, np.cumsum([len(level[0]) for level in levels])[:-1])
+    for level in range(len(levels) - 2, -1, -1):
+        to, source = levels[level][5:]
+        parts[level][to] = parts[level + 1][source]
+    return parts[0]
+
+
+def _distinct(text: bytes, start: np.ndarray, size: np.ndarray, document: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+    """Different pieces of a text, the number of each given one, where each occurs, and its first document."""
+    seen, number = {}, np.empty(len(start), np.int32)
+    for n, (a, s) in enumerate(zip(start.tolist(), size.tolist())):
+        number[n] = seen.setdefault(text[a : a + s], len(seen))
+    earliest = np.full(len(seen), LAST)
+    np.minimum.at(earliest, number, document)
+    one = np.empty(len(seen), np.int64)
+    one[number] = np.arange(len(start))
+    return list(seen), number, one, earliest
+
+
+def _compare_suffixes(text: np.ndarray, ends: np.ndarray, anchor: np.ndarray, first: np.ndarray, chosen: np.ndarray,
+                      out: np.ndarray) -> None:
+    """Write to ``out`` the first documents of the strings in the ``chosen`` stretches."""
+    if not len(chosen):
+        return
     sizes = np.diff(ends, prepend=0)
-    out = np.empty(len(text), np.int64)
-    order = np.argsort(anchor, kind="stable")
+    order = chosen[np.argsort(anchor[chosen], kind="stable")]
     group = np.cumsum(np.append(True, anchor[order][1:] != anchor[order][:-1])) - 1
     before = (np.cumsum(sizes[order]) - sizes[order])[np.searchsorted(group, np.arange(group[-1] + 1))]
     lane = (before // LANE_BYTES)[group]
@@ -226,8 +288,7 @@ def first_documents(text: np.ndarray, ends: np.ndarray, anchor: np.ndarray, firs
         offset = np.cumsum(size + 1) - size - 1
         count = np.array([len(m) for m in members])
         offset += np.repeat(np.arange(len(own)), count)
-        source = np.repeat(ends[stretches] - size, size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-        place = np.repeat(offset, size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        source, place = _ranges(ends[stretches] - size, size), _ranges(offset, size)
         length = filled[own] + count + 1
         joined = np.ones(length.sum(), np.int32)
         joined[np.cumsum(length) - 1] = 0
@@ -242,7 +303,6 @@ def first_documents(text: np.ndarray, ends: np.ndarray, anchor: np.ndarray, firs
         earliest = np.repeat(np.minimum.reduceat(document[suffixes], classes), np.diff(np.append(classes, len(joined))))
         document[suffixes] = earliest
         out[source] = document[place]
-    return out
 
 
 def _compare(table: pa.Table) -> pa.Table:
@@ -279,7 +339,7 @@ def _compare(table: pa.Table) -> pa.Table:
     rows = []
     for mine, asked in zip(number, arrays["numbers"]):
         many = high[mine] - low[mine]
-        at = np.repeat(low[mine] - np.cumsum(many) + many, many) + np.arange(many.sum())
+        at = _ranges(low[mine], many)
         rows.append([_binary(np.repeat(asked, many)), _binary((start - begins[owner])[at].astype(np.int32)),
                      _binary(run[at].astype(np.int32)), _binary(document[start[at]])])
     return pa.Table.from_arrays([table["block"], *(pa.array(c, pa.binary()) for c in zip(*rows))],
@@ -300,7 +360,7 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 order = np.argsort(number, kind="stable")
                 low, high = np.searchsorted(number[order], held), np.searchsorted(number[order], held, "right")
                 many = high - low
-                at = order[np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())]
+                at = order[_ranges(low, many)]
                 start = np.repeat(starts, many) + offset[at]
                 later = first[at] < ids[np.searchsorted(ends, start, "right")]
                 np.add.at(covered, start[later], 1)

@@ -24,32 +24,39 @@ def _induce(text: np.ndarray, smaller: np.ndarray, minima: np.ndarray, starts: n
 
     Lanes come by falling length, so those still running are always the first ones.
     """
-    order = np.full(len(text), -1, np.int32)
+    text = text.astype(np.int64)
+    order = np.full(len(text), -1)
     counts = np.bincount(text)
-    tails = np.cumsum(counts).astype(np.int32)
-    grouped = minima[np.argsort(text[minima], kind="stable")]
+    tails = np.cumsum(counts)
+    grouped = minima[np.argsort(text[minima], kind="stable")].astype(np.int64)
     bucket = text[grouped]
     order[tails[bucket] - np.searchsorted(bucket, bucket, "right") + np.arange(len(bucket))] = grouped
-    larger_before, smaller_before = np.zeros(len(text) + 1, bool), np.zeros(len(text) + 1, bool)
-    larger_before[1:-1], smaller_before[1:-1] = ~smaller[:-1], smaller[:-1]
-    larger_before[starts] = smaller_before[starts] = False
-    running = np.searchsorted(-lengths, -np.arange(lengths[0]), "left")  # lanes longer than i
-    heads = tails - counts.astype(np.int32)
-    for i in range(lengths[0]):
-        at = order[starts[: running[i]] + i]
-        before = at[larger_before[at]] - 1
-        bucket = text[before]
-        to = heads[bucket]
-        order[to] = before
-        heads[bucket] = to + 1
-    last = starts + lengths - 1
-    for i in range(lengths[0]):
-        at = order[last[: running[i]] - i]
-        before = at[smaller_before[at]] - 1
-        bucket = text[before]
-        to = tails[bucket] - 1
-        order[to] = before
-        tails[bucket] = to
+    # The bucket of the suffix before each one, or -1 if the scan does not place that; the last item is for gaps.
+    larger_before, smaller_before = np.full(len(text) + 1, -1), np.full(len(text) + 1, -1)
+    larger_before[1:-1] = np.where(smaller[:-1], -1, text[:-1])
+    smaller_before[1:-1] = np.where(smaller[:-1], text[:-1], -1)
+    larger_before[starts] = smaller_before[starts] = -1
+    running = np.searchsorted(-lengths, -np.arange(lengths[0]), "left").tolist()  # lanes longer than i
+    free, scan = tails - counts, starts.astype(np.int64)
+    for lanes in running:
+        at = order.take(scan[:lanes])
+        scan[:lanes] += 1
+        bucket = larger_before.take(at, mode="wrap")
+        placed = np.flatnonzero(bucket >= 0)
+        bucket = bucket.take(placed)
+        to = free.take(bucket)
+        order[to] = at.take(placed) - 1
+        free[bucket] = to + 1
+    free, scan = tails, starts + lengths - 1
+    for lanes in running:
+        at = order.take(scan[:lanes])
+        scan[:lanes] -= 1
+        bucket = smaller_before.take(at, mode="wrap")
+        placed = np.flatnonzero(bucket >= 0)
+        bucket = bucket.take(placed)
+        to = free.take(bucket) - 1
+        order[to] = at.take(placed) - 1
+        free[bucket] = to
     return order
 
 
