@@ -1,6 +1,6 @@
 """Removal of passages that an earlier document has already: exact to the byte, across all documents.
 
-Every string of 50 bytes has an anchor: of the 16-byte strings in it, the one with the smallest hash.
+Every string of 50 bytes has an anchor: of the 24-byte strings in it, the one with the smallest hash.
 Equal strings have equal anchors, so only stretches of text around anchors that several documents share
 can repeat. Those stretches are dealt out by anchor. Each task builds the suffix arrays of its stretches
 by induced sorting; common prefixes of 50 bytes in them show which strings are equal, and so the first
@@ -28,14 +28,16 @@ from starledger.llm.suffix_arrays import common_prefixes, suffix_arrays
 from starledger.session import scratch_dir
 
 #: Bytes of a repeat, and of an anchor.
-LENGTH, ANCHOR = 50, 16
+LENGTH, ANCHOR = 50, 24
 #: Bytes of text in a block, of a suffix array's text, and of the arrays that are built together.
 BLOCK_BYTES, LANE_BYTES, TOGETHER_BYTES = 4 << 20, 4096, 4 << 20
 #: Bytes of text behind the anchors, or shared stretches, that one task compares.
 PART_BYTES = 16 << 20
 #: Bytes hashed at a time, and the bytes of stretches from which an anchor's next one tells them apart.
 CHUNK, CROWDED_BYTES = 1 << 15, 4096
-NO_ANCHOR = np.uint64(2**63 - 1)
+NO_ANCHOR, EXHAUSTED = np.uint64(2**63 - 1), np.uint64(2**63)
+#: Odd numbers that mix eight bytes each into a hash.
+FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 #: Stands in for a missing id: such documents come last.
 LAST = 2**63 - 1
 
@@ -82,12 +84,13 @@ def text_blocks(documents: DataFrame, id_column: str) -> DataFrame:
 
 def _hashes(text: np.ndarray) -> np.ndarray:
     """Hash of the ANCHOR bytes from every position on, below 2**63."""
-    n = len(text)
-    eight = np.lib.stride_tricks.as_strided(text, (n - 7, 8), (1, 1)).copy().view(np.uint64)[:, 0]
-    hashed = eight[: n - 15] * np.uint64(0x9E3779B97F4A7C15)
-    hashed ^= eight[8 : n - 7] * np.uint64(0xC2B2AE3D27D4EB4F)
+    n = len(text) - ANCHOR + 1
+    eight = np.lib.stride_tricks.as_strided(text, (len(text) - 7, 8), (1, 1)).copy().view(np.uint64)[:, 0]
+    hashed = eight[:n] * FACTORS[0]
+    for at in range(8, ANCHOR, 8):
+        hashed ^= eight[at : at + n] * FACTORS[at // 8]
     hashed ^= hashed >> np.uint64(29)
-    hashed *= np.uint64(0x9E3779B97F4A7C15)
+    hashed *= FACTORS[0]
     hashed >>= np.uint64(1)
     return hashed
 
@@ -138,42 +141,47 @@ def _pieces(part: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     return order, np.searchsorted(part[order], np.arange(parts + 1))
 
 
+def _by_part(anchor: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Different hashes of a block by the part that compares them, and where each part begins."""
+    different = np.unique(anchor)
+    order, bounds = _pieces(different % np.uint64(parts), parts)
+    return different[order], bounds
+
+
 def shared_anchors(blocks: DataFrame, parts: int) -> DataFrame:
-    """Per block the hashes of its anchors that at least two documents have, in pieces."""
+    """Which anchors of each block at least two documents have: per part of ``_by_part`` a bit for each.
+
+    Within a part 31 bits of a hash are compared; a chance match costs a needless comparison later.
+    """
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 _, ends, text = _block(batch, i)
                 anchor, first, _ = anchors(text, ends)
-                document = np.searchsorted(ends, first, "right")
+                different, bounds = _by_part(anchor, parts)
                 order = np.argsort(anchor, kind="stable")
-                anchor, document = anchor[order], document[order]
-                start = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])) if len(anchor) else np.empty(0, int)
-                last = np.append(start[1:], len(anchor)) - 1
-                # The lowest bit tells whether several documents of this block have the anchor.
-                marked = anchor[start] << np.uint64(1) | (document[start] != document[last]).astype(np.uint64)
-                order, bounds = _pieces((marked >> np.uint64(1)) % np.uint64(parts), parts)
+                document = np.searchsorted(ends, first[order], "right")
+                anchor = anchor[order]
+                several = document[np.searchsorted(anchor, different)] != document[np.searchsorted(anchor, different, "right") - 1]
+                keys = ((different // np.uint64(parts)) << np.uint64(1) | several).astype(np.uint32)
                 filled = np.flatnonzero(np.diff(bounds))
                 yield pa.RecordBatch.from_pydict({
                     "part": filled, "block": np.full(len(filled), batch.column("block")[i].as_py()),
-                    "hashes": pa.array([_binary(marked[order[bounds[p] : bounds[p + 1]]]) for p in filled], pa.binary())})
+                    "hashes": pa.array([_binary(keys[bounds[p] : bounds[p + 1]]) for p in filled], pa.binary())})
 
     def shared(table: pa.Table) -> pa.Table:
-        own = [np.frombuffer(h.as_buffer(), np.uint64) for h in table["hashes"]]
+        own = [np.frombuffer(h.as_buffer(), np.uint32) for h in table["hashes"]]
         every = np.sort(np.concatenate(own))
-        key = every >> np.uint64(1)
-        twice = (every & np.uint64(1)).astype(bool)
+        key = every >> np.uint32(1)
+        twice = (every & np.uint32(1)).astype(bool)
         twice[1:] |= key[1:] == key[:-1]
-        found = np.unique(key[twice])
-        kept = []
-        for h in own:
-            at = np.searchsorted(found, h >> np.uint64(1))
-            kept.append(_binary(h[(found[np.minimum(at, len(found) - 1)] == h >> np.uint64(1))] >> np.uint64(1)) if len(found) else b"")
-        return pa.Table.from_pydict({"block": table["block"], "shared": pa.array(kept, pa.binary())})
+        found = np.append(np.unique(key[twice]), np.uint32(2**32 - 1))
+        masks = [np.packbits(found[np.searchsorted(found, h >> np.uint32(1))] == h >> np.uint32(1)).tobytes() for h in own]
+        return pa.Table.from_pydict({"part": table["part"], "block": table["block"], "shared": pa.array(masks, pa.binary())})
 
     cut = blocks.select("block", "ids", "ends", "text").mapInArrow(hashes, "part long, block long, hashes binary")
-    return cut.groupBy("part").applyInArrow(shared, "block long, shared binary")
+    return cut.groupBy("part").applyInArrow(shared, "part long, block long, shared binary")
 
 
 def shared_stretches(blocks: DataFrame, shared: DataFrame, parts: int) -> DataFrame:
@@ -187,8 +195,13 @@ def shared_stretches(blocks: DataFrame, shared: DataFrame, parts: int) -> DataFr
         for batch in batches:
             for i in range(len(batch)):
                 ids, ends, text = _block(batch, i)
-                wanted = np.sort(np.concatenate([np.frombuffer(s.as_buffer(), np.uint64) for s in batch.column("shared")[i].values]))
                 anchor, first, strings = anchors(text, ends)
+                different, bounds = _by_part(anchor, parts)
+                wanted = np.zeros(len(different), bool)
+                for reply in batch.column("shared")[i].as_py():
+                    low, high = bounds[reply["part"]], bounds[reply["part"] + 1]
+                    wanted[low:high] = np.unpackbits(np.frombuffer(reply["shared"], np.uint8), count=high - low)
+                wanted = np.sort(different[wanted])
                 at = np.minimum(np.searchsorted(wanted, anchor), max(len(wanted) - 1, 0))
                 kept = np.flatnonzero(wanted[at] == anchor) if len(wanted) else np.empty(0, int)
                 key, first, size = anchor[kept], first[kept], strings[kept] + LENGTH - 1
@@ -205,11 +218,11 @@ def shared_stretches(blocks: DataFrame, shared: DataFrame, parts: int) -> DataFr
                     "starts": [_binary(first.astype(np.int64))] + none * len(filled),
                     "anchors": none + [_binary(key[m]) for m in members], "firsts": none + [_binary(earliest[m]) for m in members],
                     "sizes": none + [_binary(size[m].astype(np.int32)) for m in members],
-                    "text": none + [b"".join(texts[n] for n in m.tolist()) for m in members]}
+                    "text": none + [pa.compress(b"".join(texts[n] for n in m.tolist()), "zstd", asbytes=True) for m in members]}
                 yield pa.RecordBatch.from_pydict(columns, pa.schema(
                     [(c, pa.int64() if c in ("part", "block") else pa.binary()) for c in columns]))
 
-    asked = shared.groupBy("block").agg(F.collect_list("shared").alias("shared"))
+    asked = shared.groupBy("block").agg(F.collect_list(F.struct("part", "shared")).alias("shared"))
     return blocks.join(asked, "block").select("block", "ids", "ends", "text", "shared").mapInArrow(cut, schema)
 
 
@@ -231,14 +244,16 @@ def first_documents(text: np.ndarray, ends: np.ndarray, anchor: np.ndarray, firs
         sizes = np.diff(ends, prepend=0)
         _, group = np.unique(anchor, return_inverse=True)
         shared = np.bincount(group)[group] > 1
-        crowded = shared & (np.bincount(group, sizes)[group] > CROWDED_BYTES) & (anchor != NO_ANCHOR)
+        crowded = shared & (np.bincount(group, sizes)[group] > CROWDED_BYTES) & (anchor < EXHAUSTED)
         levels.append([text, sizes, anchor, first, shared & ~crowded])
         if not crowded.any():
             break
         place = _ranges((ends - sizes)[crowded], sizes[crowded])
         own, own_ends = text[place], np.cumsum(sizes[crowded])
         following, start, strings = anchors(own, own_ends, np.repeat(anchor[crowded], sizes[crowded]))
-        document = first[crowded][np.searchsorted(own_ends, start, "right")]
+        stretch = np.searchsorted(own_ends, start, "right")
+        following = np.where(following == NO_ANCHOR, anchor[crowded][stretch] | EXHAUSTED, following)
+        document = first[crowded][stretch]
         pieces, number, begins, first = _distinct(own.tobytes(), start, strings + LENGTH - 1, document)
         text, anchor, ends = np.frombuffer(b"".join(pieces), np.uint8), following[begins], np.cumsum([len(p) for p in pieces])
         levels[-1] += [place[_ranges(start, strings)], _ranges(np.append(0, ends)[number], strings)]
@@ -311,7 +326,7 @@ def _compare(table: pa.Table) -> pa.Table:
         ("numbers", np.int32), ("anchors", np.uint64), ("firsts", np.int64), ("sizes", np.int32))}
     seen, number, first, anchor = {}, [], [], []
     for text, size, own, key in zip(table["text"], arrays["sizes"], arrays["firsts"], arrays["anchors"]):
-        text, end, mine = text.as_py(), 0, []
+        text, end, mine = pa.decompress(text.as_py(), int(size.sum()), "zstd", asbytes=True), 0, []
         for s, f, k in zip(size.tolist(), own.tolist(), key.tolist()):
             n = seen.setdefault(text[end : end + s], len(seen))
             if n == len(first):
