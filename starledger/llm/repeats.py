@@ -48,6 +48,24 @@ def _binary(values: np.ndarray) -> bytes:
     return np.ascontiguousarray(values).tobytes()
 
 
+def _squeezed(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, those of one weight side by side; empty for none."""
+    if not len(values):
+        return b""
+    apart = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
+    return len(values).to_bytes(8, "little") + pa.compress(apart.tobytes(), "zstd", asbytes=True)
+
+
+def _widened(squeezed: pa.Scalar, kind: type) -> np.ndarray:
+    """The numbers that ``_squeezed`` packed."""
+    data, width = squeezed.as_py(), np.dtype(kind).itemsize
+    if not data:
+        return np.empty(0, kind)
+    count = int.from_bytes(data[:8], "little")
+    apart = np.frombuffer(pa.decompress(data[8:], count * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(apart.reshape(width, count).T).view(kind)[:, 0]
+
+
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Whole documents, joined to blocks; a long one may fill a block alone."""
     ids, texts, size, count = [], [], 0, 0
@@ -189,7 +207,7 @@ def shared_stretches(blocks: DataFrame, shared: DataFrame, parts: int) -> DataFr
 
     Rows with part -1 say where: ``starts`` of the stretches and their ``numbers``. The others hold texts.
     """
-    schema = ("part long, block long, numbers binary, starts binary, anchors binary, firsts binary, sizes binary, text binary")
+    schema = "part long, block long, numbers binary, starts binary, firsts binary, sizes binary, text binary"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,10 +232,10 @@ def shared_stretches(blocks: DataFrame, shared: DataFrame, parts: int) -> DataFr
                 none = [b""]
                 columns = {
                     "part": [-1, *filled.tolist()], "block": [batch.column("block")[i].as_py()] * (len(filled) + 1),
-                    "numbers": [_binary(numbers)] + [_binary(m.astype(np.int32)) for m in members],
-                    "starts": [_binary(first.astype(np.int64))] + none * len(filled),
-                    "anchors": none + [_binary(key[m]) for m in members], "firsts": none + [_binary(earliest[m]) for m in members],
-                    "sizes": none + [_binary(size[m].astype(np.int32)) for m in members],
+                    "numbers": [_squeezed(numbers)] + [_squeezed(m.astype(np.int32)) for m in members],
+                    "starts": [_squeezed(np.diff(first, prepend=0))] + none * len(filled),
+                    "firsts": none + [_squeezed(earliest[m]) for m in members],
+                    "sizes": none + [_squeezed(size[m].astype(np.int32)) for m in members],
                     "text": none + [pa.compress(b"".join(texts[n] for n in m.tolist()), "zstd", asbytes=True) for m in members]}
                 yield pa.RecordBatch.from_pydict(columns, pa.schema(
                     [(c, pa.int64() if c in ("part", "block") else pa.binary()) for c in columns]))
@@ -322,16 +340,15 @@ def _compare_suffixes(text: np.ndarray, ends: np.ndarray, anchor: np.ndarray, fi
 
 def _compare(table: pa.Table) -> pa.Table:
     """Findings for the stretches of every block: runs of strings with one first document."""
-    arrays = {c: [np.frombuffer(v.as_buffer(), kind) for v in table[c]] for c, kind in (
-        ("numbers", np.int32), ("anchors", np.uint64), ("firsts", np.int64), ("sizes", np.int32))}
-    seen, number, first, anchor = {}, [], [], []
-    for text, size, own, key in zip(table["text"], arrays["sizes"], arrays["firsts"], arrays["anchors"]):
+    arrays = {c: [_widened(v, kind) for v in table[c]] for c, kind in (
+        ("numbers", np.int32), ("firsts", np.int64), ("sizes", np.int32))}
+    seen, number, first = {}, [], []
+    for text, size, own in zip(table["text"], arrays["sizes"], arrays["firsts"]):
         text, end, mine = pa.decompress(text.as_py(), int(size.sum()), "zstd", asbytes=True), 0, []
-        for s, f, k in zip(size.tolist(), own.tolist(), key.tolist()):
+        for s, f in zip(size.tolist(), own.tolist()):
             n = seen.setdefault(text[end : end + s], len(seen))
             if n == len(first):
                 first.append(f)
-                anchor.append(k)
             elif f < first[n]:
                 first[n] = f
             mine.append(n)
@@ -339,7 +356,8 @@ def _compare(table: pa.Table) -> pa.Table:
         number.append(np.array(mine))
     sizes = np.array([len(t) for t in seen])
     ends = np.cumsum(sizes)
-    document = first_documents(np.frombuffer(b"".join(seen), np.uint8), ends, np.array(anchor, np.uint64), np.array(first))
+    joined = np.frombuffer(b"".join(seen), np.uint8)
+    document = first_documents(joined, ends, anchors(joined, ends)[0], np.array(first))  # one anchor for each stretch
     begins = ends - sizes
     new = np.zeros(len(document) + 1, bool)
     new[1:-1] = document[1:] != document[:-1]
@@ -355,8 +373,8 @@ def _compare(table: pa.Table) -> pa.Table:
     for mine, asked in zip(number, arrays["numbers"]):
         many = high[mine] - low[mine]
         at = _ranges(low[mine], many)
-        rows.append([_binary(np.repeat(asked, many)), _binary((start - begins[owner])[at].astype(np.int32)),
-                     _binary(run[at].astype(np.int32)), _binary(document[start[at]])])
+        rows.append([_squeezed(np.repeat(asked, many)), _squeezed((start - begins[owner])[at].astype(np.int32)),
+                     _squeezed(run[at].astype(np.int32)), _squeezed(document[start[at]])])
     return pa.Table.from_arrays([table["block"], *(pa.array(c, pa.binary()) for c in zip(*rows))],
                                 ["block", "numbers", "offsets", "runs", "firsts"])
 
@@ -367,10 +385,10 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             ids, ends, text = _block(batch, i)
             covered = np.zeros(len(text) + 1, np.int64)
             if batch.column("found")[i].is_valid:
-                starts = np.frombuffer(batch.column("starts")[i].as_buffer(), np.int64)
-                held = np.frombuffer(batch.column("held")[i].as_buffer(), np.int32)
+                starts = np.cumsum(_widened(batch.column("starts")[i], np.int64))
+                held = _widened(batch.column("held")[i], np.int32)
                 found = batch.column("found")[i].values
-                number, offset, run, first = (np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in found.field(c)]) for c, kind in (
+                number, offset, run, first = (np.concatenate([_widened(v, kind) for v in found.field(c)]) for c, kind in (
                     ("numbers", np.int32), ("offsets", np.int32), ("runs", np.int32), ("firsts", np.int64)))
                 order = np.argsort(number, kind="stable")
                 low, high = np.searchsorted(number[order], held), np.searchsorted(number[order], held, "right")
