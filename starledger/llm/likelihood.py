@@ -35,7 +35,7 @@ from starledger.llm.frames import stored
 
 LEAST = 50          # uses in the corpus that make a word a token of its own
 CLASSES = 32        # tokens 1 to 32 are the classes of rarer words, 0 is an edge
-HIDDEN = 32
+HIDDEN = 16
 OFFSETS = (-2, -1, 1, 2)
 EDGE = 2            # tokens 0 around every document
 BATCH = 1024
@@ -44,6 +44,7 @@ RATE = 0.2
 SMOOTH = 50         # uses that the chance of a letter after fewer letters counts for
 TOP = 64            # nodes nearest the root, which are computed for every token at once
 BLOCK = 256         # rows of weights that are averaged together
+SLICE = 500         # documents that are joined at a time, to bound a task's memory
 
 
 def word_class(word: str) -> int:
@@ -243,7 +244,8 @@ def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = Counter()
         for text in batch["text"]:
             counts.update((text or "").lower().split())
-        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+        if counts:
+            yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
 
 def _letter_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -252,7 +254,8 @@ def _letter_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for word, n in zip(batch["word"], batch["n"].tolist(), strict=True):
             for three in letters(word):
                 counts[three] += n
-    yield pd.DataFrame({"letters": ["".join(three) for three in counts], "n": list(counts.values())})
+    if counts:
+        yield pd.DataFrame({"letters": ["".join(three) for three in counts], "n": list(counts.values())})
 
 
 def vocabulary(documents: DataFrame) -> Vocabulary:
@@ -285,7 +288,8 @@ def train_network(tokens: DataFrame, tree: Tree) -> Network:
 
         def learn(batches: Iterator[pd.DataFrame], start: np.ndarray = start, turn: int = turn) -> Iterator[pd.DataFrame]:
             own = Network(tree, start)
-            if train(own, (batch["tokens"].tolist() for batch in batches), turn):
+            slices = (batch["tokens"].iloc[i:i + SLICE].tolist() for batch in batches for i in range(0, len(batch), SLICE))
+            if train(own, slices, turn):
                 for block, row in enumerate(range(0, len(own.weights), BLOCK)):
                     yield pd.DataFrame({"block": [block], "trained": [own.trained[row:row + BLOCK].tobytes()],
                                         "weights": [own.weights[row:row + BLOCK].tobytes()]})
@@ -316,8 +320,8 @@ def score_documents(documents: DataFrame) -> DataFrame:
     @F.pandas_udf(DoubleType())
     def score(batch: pd.Series) -> pd.Series:
         found = []
-        for start in range(0, len(batch), 500):
-            found.extend(scores(network, batch.iloc[start:start + 500].tolist()))
+        for start in range(0, len(batch), SLICE):
+            found.extend(scores(network, batch.iloc[start:start + SLICE].tolist()))
         return pd.Series(found, dtype=float)
 
     size = (F.length("tokens") / 4).cast("long")
