@@ -2,11 +2,14 @@
 
 Markup is stripped to one line per block element. Lengths are summed over a sliding window of
 lines: the text begins where the sum surges, ends where it dives to nothing, and what stands
-between is kept whole. Link text has no length and a surge needs ``SURGE`` characters.
+between is kept whole. Link text has no length. A surge needs ``SURGE`` characters, or half of the
+page's densest window if that is less, so that a short text is one too. Short lines on the other
+side of a gap belong to the text if they stand in the same element.
 
-An ``article`` or ``main`` element weighs ``WEIGHT`` times as much as text elsewhere. If the
-longest one outweighs all text that surges outside, only lines inside such elements count and
-any text there is a surge. Otherwise they are teasers beside the story, and are left out.
+The page's own text competes with each ``article`` or ``main`` element, whose text weighs ``WEIGHT``
+times as much; the heaviest wins. With an element win the lines of those around it, and articles
+inside or beside it that are no teasers; there any text is a surge. A teaser has a link and less than a ``WEIGHT``-th of the
+winner's text.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, reader comments, scripts and
 styles are left out wherever they stand, by element or by the words of their class, id or
@@ -19,13 +22,14 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 WINDOW = 3   # lines summed
-SURGE = 80   # characters in a window that open the text outside an article element
+SURGE = 80   # characters in a window that surely open the text
 WEIGHT = 4   # characters outside that one in an article element counts for
 
 _MARKUP = re.compile(
@@ -52,6 +56,8 @@ _ASIDE_WORDS = frozenset(
     "breadcrumb breadcrumbs header masthead footer contentinfo sidebar complementary notice notices cookie "
     "cookies consent gdpr alert popup modal comment comments respond replies disqus newsletter subscribe "
     "signup login search share sharing social related pagination".split())
+#: Elements that hold a text together.
+_HOLDERS = frozenset("article blockquote div main section td".split())
 _LAYOUT_WORDS = frozenset("with has no without".split())
 
 
@@ -68,28 +74,45 @@ def _left_out(tag: str, rest: str) -> bool:
     return False
 
 
-def _lines(page: str) -> list[tuple[str, int, int]]:
-    """Text, length outside links, and number of the article that holds it or 0, of each block line."""
-    lines: list[tuple[str, int, int]] = []
+class Line(NamedTuple):
+    """A block of text: its length outside links, the article elements around it, and what holds it."""
+
+    text: str
+    plain: int = 0
+    articles: tuple[int, ...] = ()
+    holder: int = 0
+
+
+class _Open(NamedTuple):
+    """An open element: whether it is left out (1: but for headings), and what its lines get."""
+
+    tag: str = ""
+    out: int = 0
+    articles: tuple[int, ...] = ()
+    holder: int = 0
+    link: bool = False
+
+
+def _lines(page: str) -> list[Line]:
+    lines: list[Line] = []
     parts: list[str] = []
-    plain = articles = 0
-    # Open elements: tag, left out (1: but for headings), number of the article, inside a link.
-    stack: list[tuple[str, int, int, bool]] = [("", 0, 0, False)]
+    plain = elements = 0
+    stack = [_Open()]
 
     def flush() -> None:
         nonlocal plain
         text = " ".join("".join(parts).split())
         if text:
-            lines.append((text, plain, stack[-1][2]))
+            lines.append(Line(text, plain, stack[-1].articles, stack[-1].holder))
         parts.clear()
         plain = 0
 
     def read(text: str) -> None:
         nonlocal plain
-        if not stack[-1][1]:
+        if not stack[-1].out:
             text = html.unescape(text) if "&" in text else text
             parts.append(text)
-            if not stack[-1][3]:
+            if not stack[-1].link:
                 plain += len(text.strip())
 
     at = 0
@@ -106,7 +129,7 @@ def _lines(page: str) -> list[tuple[str, int, int]]:
             parts.append(" ")
         if found["end"]:
             for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == tag:
+                if stack[depth].tag == tag:
                     del stack[depth:]
                     break
             continue
@@ -115,50 +138,65 @@ def _lines(page: str) -> list[tuple[str, int, int]]:
         if tag in _BLOCKS:  # closes an open paragraph, an item closes the one before
             closes = _ITEMS.get(tag, set()) | {"p"}
             for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] in closes:
+                if stack[depth].tag in closes:
                     del stack[depth:]
-                elif stack[depth][0] in _BLOCKS:
+                elif stack[depth].tag in _BLOCKS:
                     break
-        _, out, article, link = stack[-1]
+        _, out, articles, holder, link = stack[-1]
         if out == 1 and tag in _HEADINGS:
             out = 0
         elif not out and _left_out(tag, found["rest"]):
-            out = 1 if tag == "header" and article else 2
+            out = 1 if tag == "header" and articles else 2
             if tag in ("nav", "header", "footer", "aside"):  # a gap between two parts of the page
-                lines.extend([("", 0, 0)] * WINDOW)
+                lines.extend([Line("")] * WINDOW)
         if not found["rest"].endswith("/") or tag in _BLOCKS:
-            if not article and tag in ("article", "main"):
-                article = articles = articles + 1
-            stack.append((tag, out, article, link or tag == "a"))
+            elements += 1
+            stack.append(_Open(tag, out, (*articles, elements) if tag in ("article", "main") else articles,
+                               elements if tag in _HOLDERS else holder, link or tag == "a"))
     read(page[at:])
     flush()
     return lines
 
 
-def _between(sizes: list[int], surge: int) -> list[int]:
+def _between(sizes: list[int], surge: int = SURGE) -> list[int]:
     """Lines between the surge and dive points of their lengths."""
+    blocks = [sum(sizes[i:i + WINDOW]) for i in range(len(sizes))]
+    surge = min(surge, max(blocks, default=0) / 2)
     kept, reading = [], False
-    for i in range(len(sizes)):
-        block = sum(sizes[i:i + WINDOW])
+    for i, block in enumerate(blocks):
         reading = block > 0 and (reading or block >= surge)
         if reading:
             kept.append(i)
     return kept
 
 
+def _outside(lines: list[Line]) -> list[int]:
+    """The text outside article elements, with short lines beyond a gap in the elements that hold it."""
+    kept = _between([0 if line.articles else line.plain for line in lines])
+    holders = {lines[i].holder for i in kept if lines[i].plain} - {0}
+    return [i for i, line in enumerate(lines) if not line.articles and (i in set(kept) or line.plain and line.holder in holders)]
+
+
+def _inside(lines: list[Line], held: Counter[int], winner: int) -> list[int]:
+    """The text of the heaviest article element and of those that belong to it."""
+    around = next(line.articles[:line.articles.index(winner)] for line in lines if winner in line.articles)
+    linked = {line.articles[-1] for line in lines if line.articles and line.plain < len(line.text)}
+    teasers = {a for a in linked if WEIGHT * held[a] < held[winner]} - {winner, *around}
+    kept = _between([len(line.text) if line.articles and not teasers & {*line.articles} else 0 for line in lines], 1)
+    return [i for i in kept if lines[i].articles and not teasers & {*lines[i].articles}]
+
+
 def main_text(page: str | None) -> str:
     """The text between the surge and dive points of a page, one line per block."""
     lines = _lines(page or "")
-    outside = [0 if article else plain for _, plain, article in lines]
-    kept = _between(outside, SURGE)
-    held = Counter()
-    for _, plain, article in lines:
-        if article:
-            held[article] += plain
-    marked = bool(held) and WEIGHT * max(held.values()) >= sum(outside[i] for i in kept)
-    if marked:
-        kept = _between([len(text) if article else 0 for text, _, article in lines], 1)
-    return "\n".join(lines[i][0] for i in kept if lines[i][0] and bool(lines[i][2]) == marked)
+    outside, held = _outside(lines), Counter()
+    for line in lines:
+        if line.articles:
+            held[line.articles[-1]] += line.plain
+    winner = max(held, key=held.get, default=0)
+    if held and WEIGHT * held[winner] >= sum(lines[i].plain for i in outside):
+        outside = _inside(lines, held, winner)
+    return "\n".join(lines[i].text for i in outside if lines[i].text)
 
 
 @F.pandas_udf(StringType())

@@ -45,6 +45,31 @@ def test_main_text_keeps_a_story_beside_teaser_articles():
     assert main_text.main_text(page).split("\n") == ["Head", *story]
 
 
+TEASER = "<article><h3><a href=x>Another story</a></h3><p>What it is about.</p></article>"
+STORY = [f"Paragraph {i} of a story, made up to be told at some length in these tests." for i in range(9)]
+
+
+def test_main_text_leaves_out_teasers_beside_and_inside_a_story():
+    told = [f"<p>{p}</p>" for p in STORY]
+    beside = f"<main><h1>Head</h1><article>{''.join(told)}</article>{TEASER * 3}</main>"
+    inside = f"<article><h1>Head</h1>{''.join(told[:5])}{TEASER}{''.join(told[5:])}<p>End.</p></article>{TEASER}"
+    assert main_text.main_text(beside).split("\n") == ["Head", *STORY]
+    assert main_text.main_text(inside).split("\n") == ["Head", *STORY, "End."]
+
+
+def test_main_text_loses_no_short_text():
+    assert main_text.main_text("<nav><a href=x>Menu</a></nav><div><h1>Head</h1><p>Few words.</p></div>") == "Head\nFew words."
+    gap = f"<body><p>Note</p><div>{''.join(f'<p>{p}</p>' for p in STORY)}<aside>Advert</aside><p>The end.</p></div></body>"
+    assert main_text.main_text(gap).split("\n")[-2:] == [STORY[-1], "The end."]
+
+
+def test_main_text_depends_on_surge_and_dive_points(monkeypatch):
+    page = f"<div><p>ab</p><ul>{'<li><a href=x>link</a>' * 5}</ul><p>{STORY[0]}</p><ul>{'<li><a href=x>more</a>' * 5}</ul></div>"
+    text = main_text.main_text(page)
+    monkeypatch.setattr(main_text, "_between", lambda sizes, surge=0: list(range(len(sizes))))
+    assert STORY[0] in text and "more" not in text and "more" in main_text.main_text(page)
+
+
 def test_suffix_search_equals_every_window_compared():
     rng = np.random.default_rng(3)
     say = lambda n: " ".join(rng.choice(list("abcd"), n))
