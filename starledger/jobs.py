@@ -7,15 +7,15 @@ write them below the folder named by ``spark.checkpoint.dir`` (see ``session``).
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starledger.operators.selection import smallest_first
 from starledger.plans import (
-    area_history, audits, buying, coffee, loads, orders, product_months, repair, reports, validation)
-from starledger.session import job_dir
-from starledger.sources.tables import CoffeeTables, OrderTables, TableStore
+    area_history, audits, buying, coffee, loads, name_variants, order_flow, orders, periods, product_months, product_sets,
+    profiles, repair, reports, validation)
+from starledger.session import job_dir, source_dir_key, version_dir
+from starledger.sources.schemas import SCHEMAS
+from starledger.sources.tables import CoffeeTables, OrderTables, TableStore, scan, stored
 
 
 def _coffee(spark: SparkSession, source_dir: str) -> CoffeeTables:
@@ -29,15 +29,15 @@ def _orders(spark: SparkSession, source_dir: str) -> OrderTables:
 # --- coffee analyses ------------------------------------------------------------------
 
 
-def _selections(spark: SparkSession, query: str) -> TableStore:
-    """Where ``query`` keeps the selection it makes or drills into."""
-    return TableStore(spark, f"selections_{query}", job_dir(spark, f"selections/{query}"))
+def _store(spark: SparkSession, source_dir: str, query: str) -> TableStore:
+    """Where ``query`` keeps the tables it makes of one source."""
+    return TableStore(spark, f"{query}_{source_dir_key(source_dir)}", f"{job_dir(spark, query)}/{source_dir_key(source_dir)}")
 
 
 def _selected(spark: SparkSession, source_dir: str, selection: str, query: str | None = None) -> DataFrame:
     """A selection of the coffee analyses, stored as a table and read back."""
     chosen = getattr(coffee, selection)(_coffee(spark, source_dir))
-    return _selections(spark, query or selection).save(chosen, selection)
+    return _store(spark, source_dir, query or selection).save(chosen, selection)
 
 
 def state_avg_area_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def persistently_weak_areas(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weak_area_sales_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """The selected areas are stored for the analysis and dropped once its result is."""
-    t, store = _coffee(spark, source_dir), _selections(spark, "weak_area_sales_change")
+    t, store = _coffee(spark, source_dir), _store(spark, source_dir, "weak_area_sales_change")
     areas = store.save(coffee.persistently_weak_areas(t), "persistently_weak_areas")
     result = store.save(coffee.weak_area_sales_change(t, areas=areas), "weak_area_sales_change")
     store.drop("persistently_weak_areas")
@@ -285,34 +285,33 @@ def manager_delete_blockers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def manager_cascade_delete(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = job_dir(spark, "manager_cascade_delete")
+    out = version_dir(spark, "manager_cascade_delete", source_dir)
     return audits.manager_cascade_delete(_orders(spark, source_dir), out)
 
 
 def orders_load_validate(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = job_dir(spark, "orders_load_validate")
+    out = version_dir(spark, "orders_load_validate", source_dir)
     return validation.validate_orders(spark, _orders(spark, source_dir), out)
 
 
 def coffee_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    return loads.coffee_load(spark, _coffee(spark, source_dir), job_dir(spark, "coffee_load"))
+    return loads.coffee_load(spark, _coffee(spark, source_dir), version_dir(spark, "coffee_load", source_dir))
 
 
 def coffee_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = TableStore(spark, "coffee_report", job_dir(spark, "coffee_report_run"))
+    store = _store(spark, source_dir, "coffee_report_run")
     return reports.coffee_report_run(_coffee(spark, source_dir), store)
 
 
 def orders_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = TableStore(spark, "orders_report", job_dir(spark, "orders_report_run"))
+    store = _store(spark, source_dir, "orders_report_run")
     return reports.orders_report_run(_orders(spark, source_dir), store)
 
 
 def order_lines_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load what has arrived since the last call for this source; all accepted lines so far."""
     t = _orders(spark, source_dir)
-    own = hashlib.sha256(source_dir.encode()).hexdigest()[:16]
-    run = f"{job_dir(spark, 'order_lines_incremental_load')}/{own}"
+    run = f"{job_dir(spark, 'order_lines_incremental_load')}/{source_dir_key(source_dir)}"
     parents = ("managers", "products", "order_headers", "customers")
     validation.validate_orders(spark, t, f"{run}/parents", parents)
     accepted = validation.accepted_tables(spark, f"{run}/parents", parents)
@@ -321,7 +320,7 @@ def order_lines_incremental_load(spark: SparkSession, source_dir: str) -> DataFr
 
 def coffee_facts_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     """Written as one wide table partitioned by ``fact_year``, then read back."""
-    store = TableStore(spark, "coffee_wide", job_dir(spark, "coffee_facts_enriched"))
+    store = _store(spark, source_dir, "coffee_facts_enriched")
     wide = coffee.coffee_facts_enriched(_coffee(spark, source_dir))
     return store.save(wide, "coffee_facts_enriched", partition_by=("fact_year",)).select(
         *wide.columns)
@@ -329,7 +328,7 @@ def coffee_facts_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_lines_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     """Written as one wide table partitioned by ``order_year``, then read back."""
-    store = TableStore(spark, "orders_wide", job_dir(spark, "order_lines_enriched"))
+    store = _store(spark, source_dir, "order_lines_enriched")
     wide = orders.order_lines_enriched(_orders(spark, source_dir))
     return store.save(wide, "order_lines_enriched", partition_by=("order_year",)).select(
         *wide.columns)
@@ -380,20 +379,65 @@ def return_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_values_repair(spark: SparkSession, source_dir: str) -> DataFrame:
-    return repair.repair_order_values(spark, _orders(spark, source_dir), job_dir(spark, "order_values_repair"))
+    return repair.repair_order_values(spark, _orders(spark, source_dir), version_dir(spark, "order_values_repair", source_dir))
 
 
 def coffee_load_validate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return loads.validate_coffee(spark, _coffee(spark, source_dir), job_dir(spark, "coffee_load_validate"))
+    return loads.validate_coffee(spark, _coffee(spark, source_dir), version_dir(spark, "coffee_load_validate", source_dir))
 
 
 def monthly_product_sales_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bring the summary kept for this source up to date, and return it."""
-    own = hashlib.sha256(source_dir.encode()).hexdigest()[:16]
-    kept = product_months.ProductMonths(spark, f"{job_dir(spark, 'monthly_product_sales_refresh')}/{own}")
+    kept = product_months.ProductMonths(spark, f"{job_dir(spark, 'monthly_product_sales_refresh')}/{source_dir_key(source_dir)}")
     return kept.refresh(_orders(spark, source_dir).order_lines)
 
 
 def orders_warehouse_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = TableStore(spark, "orders_warehouse", job_dir(spark, "orders_warehouse_run"))
+    store = _store(spark, source_dir, "orders_warehouse_run")
     return reports.orders_warehouse_run(_orders(spark, source_dir), store)
+
+
+def open_lines_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_flow.open_lines_by_day(_orders(spark, source_dir))
+
+
+def purchase_before_return(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_flow.purchase_before_return(_orders(spark, source_dir))
+
+
+def customer_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return name_variants.customer_name_variants(_orders(spark, source_dir))
+
+
+def product_sets_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return product_sets.product_sets_bought_together(_orders(spark, source_dir))
+
+
+def region_sales_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return periods.region_sales_subtotals(_orders(spark, source_dir))
+
+
+def trailing_year_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return periods.trailing_year_product_sales(_orders(spark, source_dir))
+
+
+def buyers_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily sketches are stored; every period is answered from them."""
+    return periods.buyers_by_period(stored(periods.daily_buyers(_orders(spark, source_dir)), "daily-buyers"))
+
+
+def ship_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly sketches are stored; figures over all months come from them."""
+    return periods.ship_delay_quantiles(stored(periods.monthly_delays(_orders(spark, source_dir)), "monthly-delays"))
+
+
+def like_for_like_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return area_history.like_for_like_growth(_coffee(spark, source_dir))
+
+
+def table_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.table_profiles({name: scan(spark, source_dir, name) for name in SCHEMAS})
+
+
+def orders_repaired_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return repair.repaired_load(spark, _orders(spark, source_dir), version_dir(spark, "orders_repaired_load", source_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starledger.functions.numeric import in_years, pct
 from starledger.operators.selection import shape
 from starledger.sources.tables import CoffeeTables
 
@@ -49,3 +50,24 @@ def area_budget_proposal(t: CoffeeTables) -> DataFrame:
         F.round(profit, 2).alias("budget_profit"), F.coalesce("history_months", F.lit(0)).alias("history_months"))
     return shape(out, "area_id bigint, budget_month date, budget_sales decimal(18,2), "
                       "budget_profit decimal(18,2), history_months bigint")
+
+
+def like_for_like_growth(t: CoffeeTables, y0: int = 2012, y1: int = 2013) -> DataFrame:
+    """Sales growth per state, in total and over the area months that have facts in both years.
+
+    Facts are summed per area and calendar month first, whatever their product.
+    """
+    facts = t.coffee_facts.where(in_years("fact_date", y0) | in_years("fact_date", y1))
+    year = F.year("fact_date")
+    months = facts.groupBy("area_id", F.month("fact_date").alias("month")).agg(
+        *(F.sum(F.when(year == y, F.col("sales"))).alias(f"sales_y{i}") for i, y in enumerate((y0, y1))),
+        (F.count_distinct(year) == 2).alias("both"))
+    located = months.join(t.area_codes, "area_id").join(t.states.select("state_id", "state_name"), "state_id")
+    like = {f"like_sales_y{i}": F.sum(F.when(F.col("both"), F.col(f"sales_y{i}"))) for i in (0, 1)}
+    states = located.groupBy("state_name").agg(
+        F.sum("sales_y0").alias("sales_y0"), F.sum("sales_y1").alias("sales_y1"),
+        F.count_if("both").alias("comparable_months"), *(total.alias(name) for name, total in like.items()))
+    growth = {f"{kind}growth_pct": pct(F.col(f"{kind}sales_y1") - F.col(f"{kind}sales_y0"), f"{kind}sales_y0") for kind in ("", "like_")}
+    return shape(states.withColumns(growth), "state_name string, sales_y0 decimal(38,2), sales_y1 decimal(38,2), "
+                 "growth_pct decimal(38,2), comparable_months bigint, like_sales_y0 decimal(38,2), "
+                 "like_sales_y1 decimal(38,2), like_growth_pct decimal(38,2)")

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.functions.text import ascii_lower, tidied
 from starledger.operators.quality import union_all
 from starledger.operators.selection import shape
-from starledger.sources.schemas import ORDER_CONTRACTS
+from starledger.plans.validation import validate_orders
+from starledger.sources.schemas import ORDER_CONTRACTS, SCHEMAS
 from starledger.sources.tables import OrderTables
 
 NAMES = {"customers": "customer_name", "products": "product_name"}
@@ -15,17 +17,11 @@ RETURNED = {"order_headers": {"status": ("Returned",)}}
 _LOG = "table_name string, column_name string, old_value string, new_value string, row_count bigint"
 
 
-def tidied(column: str) -> Column:
-    """No white space at the ends, one space for each run inside; NULL if nothing is left."""
-    text = F.trim(F.regexp_replace(column, r"\p{IsWhite_Space}+", " "))
-    return F.when(text != "", text)
-
-
 def repaired(column: str, allowed: tuple[str, ...] | None) -> Column:
     """The tidied name; with a list of allowed values the one that is meant, else the value as stored."""
     if allowed is None:
         return tidied(column)
-    lower = F.translate(tidied(column), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    lower = ascii_lower(tidied(column))
     meant = F.when(lower.isNull(), F.lit(None).cast("string"))
     for value in allowed:
         meant = meant.when(lower == value.lower(), value)
@@ -53,3 +49,17 @@ def repair_order_values(spark: SparkSession, t: OrderTables, out_dir: str) -> Da
     log = shape(union_all(logs), _LOG)
     log.write.mode("overwrite").parquet(f"{out_dir}/changes")
     return spark.read.schema(log.schema).parquet(f"{out_dir}/changes")
+
+
+def repaired_load(spark: SparkSession, t: OrderTables, out_dir: str) -> DataFrame:
+    """Repair the order tables, load what is valid then, and count the violations before and after.
+
+    Writes the repaired tables and the log of changes below ``<out_dir>/repaired``, and every row with
+    the rules it fails below ``<out_dir>/loaded``; the tables as given are judged below ``<out_dir>/raw``.
+    """
+    repair_order_values(spark, t, f"{out_dir}/repaired")
+    better = t.replace(**{n: spark.read.schema(SCHEMAS[n]).parquet(f"{out_dir}/repaired/{n}") for n in ORDER_CONTRACTS})
+    runs = {"raw": validate_orders(spark, t, f"{out_dir}/raw"), "repaired": validate_orders(spark, better, f"{out_dir}/loaded")}
+    counts = union_all([found.withColumn("run", F.lit(run)) for run, found in runs.items()])
+    return counts.groupBy("table_name", "rule").agg(*(
+        F.coalesce(F.sum(F.when(F.col("run") == run, F.col("violations"))), F.lit(0)).alias(f"violations_{run}") for run in runs))

@@ -122,12 +122,13 @@ def orders_warehouse_run(t: OrderTables, store: TableStore, workers: int = 4) ->
 
     The five tables are created empty under their declared schema and then loaded, parents before
     children, with the rows that pass every rule; rejected rows stay with their rules below
-    ``validated/rejected``. Each result is stored: ``<analysis>`` over valid rows, ``raw_<analysis>``
+    ``validated``. Each result is stored: ``<analysis>`` over valid rows, ``raw_<analysis>``
     over all. Returns, per analysis, the rows of both results, and how many of the clean result's
     rows the raw result names too (``shared_rows``) or has exactly so (``equal_rows``).
     """
-    validation.validate_orders(store.spark, t, store.path("validated"))
-    valid = validation.accepted_tables(store.spark, store.path("validated"))
+    validated = store.path("validated")
+    validation.validate_orders(store.spark, t, validated)
+    valid = validation.accepted_tables(store.spark, validated)
     for name in VALIDATION_ORDER:
         store.create(name, getattr(valid, name).schema)
     loaded = t.replace(**{name: store.load(getattr(valid, name), name) for name in VALIDATION_ORDER})
@@ -147,9 +148,10 @@ def orders_warehouse_run(t: OrderTables, store: TableStore, workers: int = 4) ->
 def _compared(name: str, raw: DataFrame, clean: DataFrame) -> list[DataFrame]:
     """Counts (analysis, measure, n) of two results of one analysis."""
     def also_in_raw(columns: list[str]) -> DataFrame:
-        theirs = raw.select(*(F.col(c).alias(f"raw_{c}") for c in columns)).distinct() if columns else raw.limit(1)
-        same = [F.col(c).eqNullSafe(F.col(f"raw_{c}")) for c in columns]
-        return clean.join(theirs, same or F.lit(True), "left_semi")
+        if not columns:  # a single figure: the raw result has one too, or is empty
+            return clean.where(raw.agg(F.count(F.lit(1))).scalar() > 0)
+        theirs = raw.select(*(F.col(c).alias(f"raw_{c}") for c in columns)).distinct()
+        return clean.join(theirs, [F.col(c).eqNullSafe(F.col(f"raw_{c}")) for c in columns], "left_semi")
 
     found = {"raw_rows": raw, "clean_rows": clean, "equal_rows": also_in_raw(clean.columns),
              "shared_rows": also_in_raw([c for c in clean.columns if c in NAMING])}

@@ -10,11 +10,11 @@ judged against the rules its table declares:
 * ``orphan_<column>``   a non-NULL reference with no *accepted* parent row
 
 Parents are judged before children (managers, products, order headers, then customers,
-then order lines), so a rejected parent rejects its children. Judged rows are written once
-and split from there, so a lost executor costs no second judgement. Accepted rows are written
-with their numbers rounded to the declared scale; rejected rows are written with every
-rule they fail. Each table is written before its children read it, which also cuts the
-lineage: children start from the stored parents, not from a recomputation.
+then order lines), so a rejected parent rejects its children. Every row is written once, with
+the rules it fails, to the folder ``accepted=true`` or ``accepted=false`` of its table; accepted
+rows have their numbers rounded to the declared scale. Each table is written before its children
+read it, which also cuts the lineage: children start from the stored parents, not from a
+recomputation.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starledger.operators.quality import (
     blank_to_null,
@@ -75,10 +76,23 @@ def conformed(df: DataFrame, contract: TableContract) -> DataFrame:
     return df.select(*[number(c) if c in contract.precision else F.col(c) for c in df.columns])
 
 
+def judged_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """One table of a validation run: all its rows, their ``rules``, and whether each is ``accepted``."""
+    schema = SCHEMAS[name].fieldNames()
+    typed = T.StructType([*SCHEMAS[name].fields, T.StructField("rules", T.ArrayType(T.StringType())),
+                          T.StructField("accepted", T.BooleanType())])
+    return spark.read.schema(typed).parquet(f"{out_dir}/{name}").select(*schema, "rules", "accepted")
+
+
 def accepted_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """One accepted table of a validation run."""
-    declared = conformed(spark.createDataFrame([], SCHEMAS[name]), ORDER_CONTRACTS[name]).schema
-    return spark.read.schema(declared).parquet(f"{out_dir}/accepted/{name}")
+    """The accepted rows of one table, under its declared types."""
+    rows = judged_table(spark, out_dir, name).where("accepted").drop("rules", "accepted")
+    return conformed(rows, ORDER_CONTRACTS[name])
+
+
+def rejected_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The rejected rows of one table with every rule they fail."""
+    return judged_table(spark, out_dir, name).where("not accepted").drop("accepted")
 
 
 VALIDATION_LEVELS = (("managers", "products", "order_headers"), ("customers",), ("order_lines",))
@@ -86,23 +100,22 @@ VALIDATION_LEVELS = (("managers", "products", "order_headers"), ("customers",),
 
 def validate_orders(spark: SparkSession, t: OrderTables, out_dir: str,
                     tables: tuple[str, ...] = VALIDATION_ORDER) -> DataFrame:
-    """Judge, split and write the five order tables; return per-rule violation counts.
+    """Judge and write the five order tables; return per-rule violation counts.
 
-    Writes ``<out_dir>/accepted/<table>`` and ``<out_dir>/rejected/<table>`` (rejected rows
-    carry a ``rules`` array). A rerun replaces both. Returns (table_name, rule, violations)
-    with one row per rule that fails at least once, plus ``accepted`` per table.
+    Writes ``<out_dir>/<table>``, which a rerun replaces; ``accepted_table`` and ``rejected_table``
+    read it. Returns (table_name, rule, violations) with one row per rule that fails at least once,
+    plus ``accepted`` per table.
     """
     accepted: dict[str, DataFrame] = {}
 
     def load(name: str) -> None:
         contract = ORDER_CONTRACTS[name]
         rows = judged(blank_to_null(getattr(t, name)), contract, accepted)
-        at = f"{out_dir}/judged/{name}"
-        rows.withColumn("accepted", F.size("rules") == 0).write.mode("overwrite").partitionBy("accepted").parquet(at)
-        stored = spark.read.schema(rows.schema.add("accepted", "boolean")).parquet(at)
-        good = conformed(stored.where("accepted").drop("rules", "accepted"), contract)
-        good.write.mode("overwrite").parquet(f"{out_dir}/accepted/{name}")
-        stored.where("not accepted").drop("accepted").write.mode("overwrite").parquet(f"{out_dir}/rejected/{name}")
+        passes = F.size("rules") == 0
+        rounded = {c: F.when(passes, F.round(c, scale)).otherwise(F.col(c)).cast(SCHEMAS[name][c].dataType)
+                   for c, (_, scale) in contract.precision.items() if scale > 0}
+        rows.withColumns({**rounded, "accepted": passes}).write.mode("overwrite").partitionBy("accepted").parquet(
+            f"{out_dir}/{name}")
         accepted[name] = accepted_table(spark, out_dir, name)
 
     # Tables of one level reference only earlier levels, so each level runs concurrently.
@@ -119,8 +132,8 @@ def rule_counts(spark: SparkSession, out_dir: str,
     """Per (table_name, rule) violation counts of a validation run, plus ``accepted``."""
     frames = []
     for name in (n for n in VALIDATION_ORDER if n in tables):
-        rejected = spark.read.schema("rules array<string>").parquet(f"{out_dir}/rejected/{name}")
-        accepted = accepted_table(spark, out_dir, name)
+        rows = judged_table(spark, out_dir, name)
+        rejected, accepted = rows.where("not accepted"), rows.where("accepted")
         frames.append(
             rejected.select(F.explode("rules").alias("rule"))
             .groupBy("rule")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starledger.session import scratch_dir
 from starledger.sources.schemas import SCHEMAS
 
 
@@ -15,6 +17,18 @@ def scan(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(os.path.join(source_dir, f"{name}.parquet"))
 
 
+def scan_folder(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+    """Rows of Parquet folders that jobs wrote under ``schema``; none if there are no folders."""
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write an intermediate table to a new shared folder and read it back, which cuts its lineage."""
+    path = scratch_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class CoffeeTables:
     """The four tables of the coffee snowflake: facts by area, product and month."""
@@ -54,13 +68,14 @@ class OrderTables:
 class TableStore:
     """Named tables of one job, kept in one catalog database below a shared folder.
 
-    Every table is external, at ``<root>/<table>``, so a rerun after a stop overwrites
-    the files a stopped run left, and a new session can read them back.
+    Every table is external. Saving one writes its rows to a folder of their own below ``root``
+    and then points the name to it, so a DataFrame read from the table before stays readable, and
+    a stopped run leaves the earlier table in place.
     """
 
     def __init__(self, spark: SparkSession, database: str, root: str):
         self.spark, self.database, self.root = spark, database, root.rstrip("/")
-        self._written: set[str] = set()
+        self._written: dict[str, str] = {}
         # The database lives below ``root`` too, never in a local default warehouse folder.
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_database'")
 
@@ -68,7 +83,8 @@ class TableStore:
         return f"`{self.database}`.`{table}`"
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        """A new folder for the rows of ``table``."""
+        return f"{self.root}/{table}/{uuid.uuid4().hex}"
 
     def create(self, table: str, schema) -> DataFrame:
         """Create an empty typed table (replacing an earlier one of that name)."""
@@ -89,13 +105,14 @@ class TableStore:
         ``bucket_by=(n, column)`` hash-buckets the rows by ``column`` into ``n`` buckets,
         sorted within each, so joins on that column read the table without a shuffle.
         """
-        writer = df.write.mode("overwrite").format("parquet").option("path", self.path(table))
+        path = self.path(table)
+        writer = df.write.mode("overwrite").format("parquet").option("path", path)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if bucket_by:
             writer = writer.bucketBy(bucket_by[0], bucket_by[1]).sortBy(bucket_by[1])
         writer.saveAsTable(self.name(table))
-        self._written.add(table)
+        self._written[table] = path
         return self.spark.table(self.name(table))
 
     def drop(self, table: str) -> None:
@@ -104,10 +121,9 @@ class TableStore:
             raise ValueError(f"{table} was not written by this run")
         self.spark.sql(f"DROP TABLE {self.name(table)}")
         jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(table))
+        hpath = jvm.org.apache.hadoop.fs.Path(self._written.pop(table))
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         fs.delete(hpath, True)
-        self._written.discard(table)
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")

@@ -53,7 +53,8 @@ def read_arrivals(spark: SparkSession, landing: str, files_per_batch: int = 1000
     )
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_available(writer, checkpoint: str) -> None:
+    """Run a streaming query over what has arrived, from where its checkpoint stands."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -74,7 +75,7 @@ def stream_quality(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
         (_with_key_rule(rows).withColumn("failed", F.size("rules") > 0)
          .write.mode("overwrite").partitionBy("failed").parquet(f"{out_dir}/lines/batch={batch_id}"))
 
-    _run(stream.writeStream.foreachBatch(per_batch), checkpoint)
+    run_available(stream.writeStream.foreachBatch(per_batch), checkpoint)
 
 
 def _with_key_rule(rows: DataFrame) -> DataFrame:
@@ -148,7 +149,7 @@ def customer_sales_stream(stream: DataFrame, customers: DataFrame, out_dir: str,
         named = name_partials(batch, batch.sparkSession.table(table))
         named.write.mode("overwrite").parquet(f"{out_dir}/partials/batch={batch_id}")
 
-    _run(stream.writeStream.foreachBatch(per_batch), checkpoint)
+    run_available(stream.writeStream.foreachBatch(per_batch), checkpoint)
 
 
 def customer_sales(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -91,12 +91,12 @@ def test_validation_splits_every_row_and_rejects_children_of_rejected_parents(sp
     assert counts[("order_lines", "key")] == 2                  # (1, 100, 8) twice
     assert counts[("order_lines", "accepted")] == 2             # blank priority becomes NULL
     for name in ("managers", "products", "customers", "order_headers", "order_lines"):
-        accepted = spark.read.parquet(f"{out}/accepted/{name}").count()
-        rejected = spark.read.parquet(f"{out}/rejected/{name}").count()
+        accepted = validation.accepted_table(spark, out, name).count()
+        rejected = validation.rejected_table(spark, out, name).count()
         assert accepted + rejected == getattr(t, name).count()
-    header = spark.read.parquet(f"{out}/accepted/order_headers").where(F.col("order_id") == 2)
+    header = validation.accepted_table(spark, out, "order_headers").where(F.col("order_id") == 2)
     assert header.first().status is None
-    lines = spark.read.parquet(f"{out}/accepted/order_lines")
+    lines = validation.accepted_table(spark, out, "order_lines")
     assert dict(lines.dtypes)["discount"] == "decimal(3,2)"
 
 
@@ -109,6 +109,6 @@ def test_validation_rerun_replaces_outputs(spark, sf001):
     second = sorted(tuple(r) for r in validation.validate_orders(spark, t, out).collect())
     assert first == second
     for name in ("managers", "customers", "order_lines"):
-        total = (spark.read.parquet(f"{out}/accepted/{name}").count()
-                 + spark.read.parquet(f"{out}/rejected/{name}").count())
+        total = (validation.accepted_table(spark, out, name).count()
+                 + validation.rejected_table(spark, out, name).count())
         assert total == getattr(t, name).count()

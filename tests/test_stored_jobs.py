@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 from decimal import Decimal
 
+import pytest
+
 from starledger import jobs
 from starledger.plans import area_history, loads, product_months, repair, reports
+from starledger.plans.customer_history import CustomerHistory
 from starledger.session import scratch_dir
-from starledger.sources.tables import TableStore
 from tests.builders import coffee, day, line, orders
 
 
@@ -77,9 +78,59 @@ def test_warehouse_run_compares_clean_with_raw_results(spark, odd):
     found = {r.analysis: r for r in jobs.orders_warehouse_run(spark, odd).collect()}
     assert set(found) == set(reports.ORDER_ANALYSES)
     assert all(r.equal_rows <= r.shared_rows <= r.clean_rows for r in found.values())
-    store = TableStore(spark, "orders_warehouse", os.path.join(spark.conf.get("spark.checkpoint.dir"), "starledger/orders_warehouse_run"))
+    store = jobs._store(spark, odd, "orders_warehouse_run")
     raw, clean = (set(map(tuple, spark.table(store.name(p + "low_share_categories")).collect())) for p in ("raw_", ""))
     row = found["low_share_categories"]
     assert (row.raw_rows, row.clean_rows, row.equal_rows) == (len(raw), len(clean), len(raw & clean))
     assert row.shared_rows == len({r[:2] for r in raw} & {r[:2] for r in clean})
     assert found["return_rate"].shared_rows == 1
+
+
+def test_earlier_results_stay_readable(spark, sf001, odd):
+    """A job that stores its result is run on two tables, and twice on one; all results are read afterwards."""
+    for name in ("top_profit_decline_areas", "areas_over_budget", "weak_area_sales_change", "coffee_load", "order_values_repair"):
+        results = [getattr(jobs, name)(spark, source) for source in (sf001, odd, sf001)]
+        first, other, again = (summary_rows(df.select(*df.columns)) for df in results)
+        assert first == again and first != other, name
+
+
+def customers(spark, *rows):
+    """Made-up customers as (id, name, segment)."""
+    return orders(spark, [], customers=[dict(customer_id=i, customer_name=n, segment=s) for i, n, s in rows]).customers
+
+
+def test_customer_history_keeps_each_version_once(spark):
+    root = scratch_dir(spark, "test-history")
+    history = CustomerHistory(spark, root)
+    days = [dt.date(2012, m, 1) for m in range(1, 5)]
+    loads_by_day = [[(1, "Ann", None), (2, "Bo", "Consumer"), (2, "Bo", "Consumer")], [(1, "Ann", None), (3, "Cy", "")],
+                    [(1, "Anne", None), (2, "Bo", "Consumer"), (None, "nobody", None)], [(1, "Anne", None), (2, "Bo", None)]]
+    expected = {
+        0: {(1, "Ann", None, 0, None), (2, "Bo", "Consumer", 0, None)},
+        1: {(1, "Ann", None, 0, None), (2, "Bo", "Consumer", 0, 1), (3, "Cy", "", 1, None)},
+        2: {(1, "Ann", None, 0, 2), (1, "Anne", None, 2, None), (2, "Bo", "Consumer", 0, 1), (3, "Cy", "", 1, 2), (2, "Bo", "Consumer", 2, None)},
+        3: {(1, "Ann", None, 0, 2), (1, "Anne", None, 2, None), (2, "Bo", "Consumer", 0, 1), (3, "Cy", "", 1, 2),
+            (2, "Bo", "Consumer", 2, 3), (2, "Bo", None, 3, None)}}
+
+    def found(df):
+        rows = df.select("customer_id", "customer_name", "segment", "valid_from", "valid_to").collect()
+        assert len(rows) == len(set(rows))
+        return {(*r[:3], days.index(r[3]), r[4] and days.index(r[4])) for r in rows}
+
+    for n, (day_, rows) in enumerate(zip(days, loads_by_day)):
+        spark.range(3).write.parquet(f"{root}/{day_}/_temporary")  # what a stopped load may leave
+        assert found(history.versions()) == (expected[n - 1] if n else set())
+        assert found(history.apply(customers(spark, *rows), day_)) == expected[n]
+        assert found(history.apply(customers(spark, *loads_by_day[0]), days[0])) == expected[n]
+    with pytest.raises(ValueError):
+        history.apply(customers(spark), dt.date(2012, 2, 7))
+
+
+def test_repair_lets_more_rows_pass(spark, odd):
+    found = {(r.table_name, r.rule): (r.violations_raw, r.violations_repaired) for r in jobs.orders_repaired_load(spark, odd).collect()}
+    raw = {(r.table_name, r.rule): r.violations for r in jobs.orders_load_validate(spark, odd).collect()}
+    assert {k: v[0] for k, v in found.items() if v[0]} == {k: n for k, n in raw.items() if n}
+    for (_, rule), (before, after) in found.items():
+        assert after >= before if rule == "accepted" else after <= before
+        assert after == before or rule not in ("key",) and not rule.startswith("precision")
+    assert any(after < before for before, after in found.values())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 from collections import Counter
 
@@ -15,7 +16,8 @@ from starledger.streaming.order_stream import (
     read_arrivals,
     stream_quality,
 )
-from tests.builders import D, line, orders as order_tables
+from starledger.streaming.weekly_sales import late_lines, weekly_sales, weekly_sales_stream
+from tests.builders import D, day, line, orders as order_tables
 
 
 def _land(spark, folder, rows, name):
@@ -116,3 +118,34 @@ def test_stream_quality_quarantines_null_key_parts_on_arrival(spark):
     assert _report(spark, out) == {"key": 3, "clean": 1}
     quarantined = quarantine(spark, out)
     assert sorted(r.order_id or 0 for r in quarantined.collect()) == [0, 0, 5]
+
+
+def test_weekly_sales_are_issued_once_and_late_lines_kept_apart(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing, out, ckpt = f"{root}/landing", f"{root}/out", f"{root}/checkpoint"
+    monday, closes = day(2011, 5, 2), day(2011, 6, 8)
+    batches = [
+        [line(1, 1, 1, order_date=monday, loaded_at=monday, sales=5), line(2, 1, 1, order_date=day(2011, 5, 8, 23), loaded_at=day(2011, 5, 9), sales=None)],
+        [line(3, 1, 1, order_date=monday, loaded_at=day(2011, 6, 7, 23), sales=7), line(4, 1, 1, order_date=None, loaded_at=closes)],
+        [line(5, 1, 1, order_date=monday, loaded_at=day(2011, 6, 9), sales=11), line(6, 1, 1, order_date=day(2011, 4, 25), loaded_at=day(2011, 6, 9), sales=1),
+         line(7, 1, 1, order_date=day(2011, 6, 9), loaded_at=day(2011, 6, 9), sales=2)]]
+    week = (monday.date(), 3, D("12.00"))
+    expected = [set(), {(*week, 0, None)}, {(*week, 1, D("11.00")), (dt.date(2011, 4, 25), 0, None, 1, D("1.00"))}]
+    for rows, result in zip(batches, expected):
+        _land(spark, landing, rows, "weekly")
+        for _ in range(2):  # the second call finds nothing new
+            weekly_sales_stream(read_arrivals(spark, landing), out, ckpt)
+            assert {tuple(r) for r in weekly_sales(spark, out).collect()} == result
+    assert {r.order_id for r in late_lines(spark, out).collect()} == {5, 6}
+
+
+def test_weekly_sales_do_not_depend_on_the_batches(spark):
+    rows = [line(i, 1, 1, order_date=day(2011, 1, 1 + i % 28), loaded_at=day(2011, 1 + i // 12, 1 + i % 12), sales=i) for i in range(120)]
+    found = []
+    for step in (120, 40):
+        root = tempfile.mkdtemp(prefix="stream-")
+        for at in range(0, 120, step):
+            _land(spark, f"{root}/landing", rows[at:at + step], "part")
+            weekly_sales_stream(read_arrivals(spark, f"{root}/landing"), f"{root}/out", f"{root}/checkpoint")
+        found.append({tuple(r) for r in weekly_sales(spark, f"{root}/out").collect()})
+    assert found[0] == found[1] and found[0]

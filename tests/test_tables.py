@@ -22,9 +22,11 @@ def test_create_save_overwrite_and_drop(spark, sf001):
     again = store.save(managers, "managers_copy")       # a rerun replaces, never appends
     assert again.count() == managers.count()
     assert store.exists("managers_copy")
+    assert saved.count() == managers.count()            # and leaves the table before readable
+    (last,) = {os.path.dirname(f) for f in again.inputFiles()}
     store.drop("managers_copy")
     assert not store.exists("managers_copy")
-    assert not os.path.exists(f"{root}/managers_copy")
+    assert not os.path.exists(last.removeprefix("file:").replace("///", "/"))
 
 
 def test_drop_refuses_tables_this_run_did_not_write(spark):
