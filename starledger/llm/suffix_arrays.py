@@ -60,17 +60,34 @@ def _induce(text: np.ndarray, smaller: np.ndarray, minima: np.ndarray, starts: n
     return order
 
 
-def _differ(text: np.ndarray, a: np.ndarray, b: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """Whether the pieces of the given length at a and at b differ."""
-    out = np.zeros(len(a), bool)
-    left, k = np.flatnonzero(length > 0), 0
+def _piece_ranks(code: np.ndarray, group: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Rank of each piece of ``code`` by its group and then its content: how many pieces are smaller.
+
+    As many characters as a number holds are compared at once; those still tied go on with the next.
+    """
+    bits = int(code.max()).bit_length()
+    ranks, left, done = group, np.arange(len(start)), 0
     while len(left):
-        unequal = text[a[left] + k] != text[b[left] + k]
-        out[left[unequal]] = True
-        k += 1
-        left = left[~unequal]
-        left = left[length[left] > k]
-    return out
+        known = ranks[left]
+        fit = max(1, (63 - int(known.max()).bit_length()) // bits)
+        key = known.astype(np.int64)
+        for k in range(done, done + fit):
+            inside = k < length[left]
+            key = key << bits | np.where(inside, code.take(start[left] + k, mode="clip"), 0)
+        done += fit
+        order = np.argsort(key, kind="stable")
+        key, left = key[order], left[order]
+        new = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        size = np.diff(new, append=len(key))
+        if ranks is group:
+            ranks = np.empty(len(start), np.int64)
+            ranks[left] = np.repeat(new, size)
+        else:  # pieces of one earlier rank are still side by side
+            known = ranks[left]
+            run = np.flatnonzero(np.append(True, known[1:] != known[:-1]))
+            ranks[left] = known + np.repeat(new, size) - np.repeat(run, np.diff(run, append=len(known)))
+        left = left[np.repeat(size > 1, size) & (length[left] > done)]
+    return ranks
 
 
 def suffix_arrays(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -89,14 +106,13 @@ def suffix_arrays(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     is_minimum[ends] = True
     minima = np.flatnonzero(is_minimum).astype(np.int32)
 
-    order = _induce(own, smaller, minima, starts, lengths)
-    by_piece = order[is_minimum[order]]
-    reach = np.zeros(len(text), np.int32)
-    reach[minima[:-1]] = np.diff(minima) + 1
-    reach[ends] = 1
-    a, b = by_piece[:-1], by_piece[1:]
-    new = np.ones(len(by_piece), bool)
-    new[1:] = (reach[a] != reach[b]) | _differ(own, a, b, np.where(reach[a] == reach[b], reach[a], 0))
+    # The pieces from one minimum to the next, in order; of equal characters, those before a rise are larger.
+    length = np.diff(minima, append=len(text)) + 1
+    length[np.searchsorted(minima, ends)] = 1
+    ranks = _piece_ranks(text.astype(np.int64) * 2 + smaller, lane[minima], minima, length)
+    by_rank = np.argsort(ranks, kind="stable")
+    by_piece = minima[by_rank]
+    new = np.append(True, np.diff(ranks[by_rank]) > 0)
     if new.all():
         return _induce(own, smaller, by_piece, starts, lengths)
 
