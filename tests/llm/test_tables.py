@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from starledger.llm import (
-    decontamination, fingerprints, mixing, near_duplicates, sharding, toxicity, url_filter)
+    decontamination, fingerprints, likelihood, mixing, near_duplicates, sharding, toxicity, url_filter)
 
 LONG = " ".join(f"w{i % 97}x{i}" for i in range(3000))
 TEXTS = [None, "", "  ", "one", "one two three four five six", "one two three four five six", LONG, LONG + " end",
@@ -93,6 +93,38 @@ def test_url_rules_come_before_the_model(spark):
     assert [f[3] for f in found[5:]] == ["block", "allow"]
 
 
+#: Made-up sites; none is in the table that the model learns from.
+UNWANTED = """
+megacasino.org pornvideos.tv cheapmeds.biz luckyslots88.net hot-sexchat.com royalpokerroom.com buycialisnow.info
+paydayloanfast.us xxxmovies.club torrentking.cc bestbettingtips.net nudecelebs.org crackedgames.ru online-roulette.io
+replicahandbags.shop adultfriends.com free-keygen.net jackpotcity.eu escortguide.at viagra-discount.com
+""".split()
+ORDINARY = """
+bbc-history.org riverdalegazette.com sussexwildlife.org.uk openstreetatlas.org gardenersalmanac.net cityofmarwick.gov
+mathcircle.edu quietcookingpot.com nationalparksguide.org localweatherstation.net dogtrainersclub.com oldmapsarchive.org
+villagebakery.co.uk pythonnotebook.io essexcricket.com pianolessons.net highlandrailway.co.uk birdwatchersdiary.com
+childrenshospital.org woodworkersforum.com
+""".split()
+
+
+def test_url_model_judges_sites_that_it_has_never_seen(spark):
+    known = {url.split("/")[2] for _, url in url_filter.examples()}
+    assert not known & {*UNWANTED, *ORDINARY}
+    pages = spark.createDataFrame([(i, f"https://{host}/en/{i}") for i, host in enumerate(UNWANTED + ORDINARY)], "page_id long, url string")
+    blocked = [r.page_id for r in url_filter.filter_urls(pages, rules=[]).where("verdict = 'block'").collect()]
+    right = sum(i < len(UNWANTED) for i in blocked) + len(ORDINARY) - sum(i >= len(UNWANTED) for i in blocked)
+    assert right >= 0.9 * len(UNWANTED + ORDINARY)
+
+
+def test_pseudo_likelihood_of_odd_corpora(spark, documents, nothing):
+    assert likelihood.score_documents(nothing).count() == 0
+    common = spark.createDataFrame([(1, "a b " * 200), (2, None), (3, " ")], "doc_id long, text string")
+    for corpus in (common, common.where("doc_id > 1"), documents):  # all words frequent, none at all, and mixed
+        rows = likelihood.score_documents(corpus).collect()
+        assert len(rows) == corpus.count()
+        assert all((r.log_likelihood < 0) == (r.n_tokens > 0) and (r.mean_log_likelihood is None) == (not r.n_tokens) for r in rows)
+
+
 def test_toxicity_without_labels_keeps_every_document(spark, documents):
     labels = spark.createDataFrame([(1, None)], "doc_id long, toxic int")
     assert toxicity.without_toxic(documents, labels).count() == documents.count()
