@@ -1,8 +1,8 @@
 """Assign documents to shards of near equal bytes by sampled splitters.
 
 Documents are ordered by the hash of their text, so equal texts are neighbours. Splitters are
-quantiles of a sample that draws each document in proportion to its size; they cut the order
-into many ranges of about the same bytes. A text that several quantiles fall on is overfull:
+quantiles of a sample that draws each document in proportion to its size, to which the mean size
+is added; they cut the order into many ranges, none with far more bytes or rows than its share. A text that several quantiles fall on is overfull:
 it gets a range of its own, subdivided by document. Ranges then go to the emptiest shard, the
 largest first. Equal texts stay in one shard unless they alone exceed a shard's share.
 
@@ -66,7 +66,7 @@ def plan_shards(keys: DataFrame, shards: int) -> ShardPlan:
         return ShardPlan([-(1 << 63)], [], small_table(keys.sparkSession, [], "piece long, shard int, start long"))
     ranges = max(RANGES * shards, -(-rows // RANGE_ROWS))
     chance = F.shiftrightunsigned("row_key", 11) / F.lit(float(1 << 53))
-    sample = keys.where(chance < F.col("size") * (SAMPLE * ranges / total))
+    sample = keys.where(chance < (F.col("size") + total / rows) * (SAMPLE * ranges / (2 * total)))
     quantiles = sample.agg(F.percentile_approx(
         "text_key", [i / ranges for i in range(1, ranges)], 100 * ranges)).first()[0] or []
     repeated = {a for a, b in zip(quantiles, quantiles[1:]) if a == b}

@@ -52,6 +52,18 @@ def test_shards_are_even_and_keep_equal_texts_together(documents, nothing):
     assert sharding.shard_documents(nothing).count() == sharding.with_shard(nothing).count() == 0
 
 
+def test_no_piece_of_a_shard_is_large_where_a_third_of_the_texts_are_empty(spark):
+    texts = [None if i % 3 == 0 else f"text {i} " * (i % 50) for i in range(12_000)]
+    keys = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").select("doc_id", *sharding.text_keys()).cache()
+    plan = sharding.plan_shards(keys, 8)
+    pieces = keys.groupBy(plan.piece().alias("piece")).count().join(plan.pieces, "piece").collect()
+    assert sum(r["count"] for r in pieces) == 12_000 and max(r["count"] for r in pieces) < 150
+    filled = [0] * 8
+    for r in keys.withColumn("piece", plan.piece()).join(plan.pieces, "piece").groupBy("shard").sum("size").collect():
+        filled[r["shard"]] = r["sum(size)"]
+    assert max(filled) - min(filled) < 0.02 * sum(filled)
+
+
 def test_near_duplicates_group_and_survive_odd_rows(documents, nothing):
     found = {row["doc_id"]: row for row in near_duplicates.near_duplicates(documents, 3, 85).collect()}
     assert [found[i]["component_id"] for i in range(8)] == [0, 1, 2, 3, 4, 4, 6, 6]
