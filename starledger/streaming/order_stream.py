@@ -10,8 +10,8 @@ reads the same files (its offsets were logged before it ran) and overwrites the
 folders, so no row is ever counted twice.
 
 * ``stream_quality`` judges rows as they arrive and writes each of them once, rows that fail a
-  rule apart from the others. A key that repeats across batches is known only later, so
-  ``judged_lines`` adds that rule over everything that has arrived.
+  rule apart from the others. A row whose key came in an earlier batch fails on arrival; that the
+  earlier row fails too is known only then, so ``judged_lines`` adds it over everything that has arrived.
 * ``customer_sales_stream`` writes, per batch, one partial line count and sales sum per
   customer name; the running total of a name is the sum of its partials.
 """
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,27 +65,35 @@ def run_available(writer, checkpoint: str) -> None:
 def stream_quality(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Judge arriving lines and write them to ``<out_dir>/lines``, by batch and ``failed``.
 
-    The rows with ``failed=true`` are the quarantine at arrival: they fail a row rule, or the
-    key rule as far as their batch can tell (a NULL key part, or a key repeated in the batch).
+    The rows with ``failed=true`` are the quarantine at arrival: they fail a row rule, or their key has a
+    NULL part, is repeated in the batch or came before. Of the lines before, only the keys of the
+    orders that the batch touches are read.
     """
     checks = domain_checks(LINES) + length_checks(LINES) + precision_checks(LINES)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = blank_to_null(batch).withColumn("rules", failed_rules(checks))
-        (_with_key_rule(rows).withColumn("failed", F.size("rules") > 0)
+        rows = _with_key_rule(blank_to_null(batch).withColumn("rules", failed_rules(checks)))
+        if batch_id:
+            first, last = rows.agg(F.min("order_id"), F.max("order_id")).first()
+            before = (batch.sparkSession.read.schema(JUDGED).parquet(f"{out_dir}/lines")
+                      .where((F.col("batch") < batch_id) & F.col("order_id").between(first, last)).select(*KEY).distinct())
+            rows = _failing_key(rows.join(before.withColumn("known", F.lit(True)), KEY, "left"), F.col("known").isNotNull()).drop("known")
+        (rows.withColumn("failed", F.size("rules") > 0)
          .write.mode("overwrite").partitionBy("failed").parquet(f"{out_dir}/lines/batch={batch_id}"))
 
     run_available(stream.writeStream.foreachBatch(per_batch), checkpoint)
 
 
+def _failing_key(rows: DataFrame, fails: Column) -> DataFrame:
+    return rows.withColumn("rules", F.when(fails, F.array_union("rules", F.array(F.lit("key")))).otherwise(F.col("rules")))
+
+
 def _with_key_rule(rows: DataFrame) -> DataFrame:
     """Add ``key`` to the rules of rows whose key repeats in ``rows`` or has a NULL part."""
     repeated = repeated_keys(rows, KEY).select(*KEY, F.lit(True).alias("repeated"))
     null_part = F.col(KEY[0]).isNull() | F.col(KEY[1]).isNull() | F.col(KEY[2]).isNull()
     fails = null_part | F.col("repeated").isNotNull()
-    return rows.join(repeated, KEY, "left").withColumn(
-        "rules", F.when(fails, F.array_union("rules", F.array(F.lit("key")))).otherwise(F.col("rules"))
-    ).select(*rows.columns)
+    return _failing_key(rows.join(repeated, KEY, "left"), fails).select(*rows.columns)
 
 
 def judged_lines(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -53,6 +53,16 @@ def test_stream_quality_counts_once_across_restarts(spark):
     assert arrived.count() == 4
 
 
+def test_a_key_that_came_before_fails_on_arrival(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    for rows in ([line(1, 100, 7), line(2, 100, 7)], [line(1, 100, 7), line(3, 100, 7)]):
+        _land(spark, f"{root}/landing", rows, "any")
+        stream_quality(read_arrivals(spark, f"{root}/landing"), f"{root}/out", f"{root}/checkpoint")
+    failed = spark.read.parquet(f"{root}/out/lines").where("failed = 'true'")
+    assert [(r.order_id, r.batch, r.rules) for r in failed.collect()] == [(1, 1, ["key"])]
+    assert _report(spark, f"{root}/out") == {"key": 2, "clean": 2}
+
+
 def test_customer_sales_stream_keeps_running_totals(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     landing, out, ckpt = f"{root}/landing", f"{root}/out", f"{root}/checkpoint"
