@@ -38,12 +38,13 @@ CLASSES = 32        # tokens 1 to 32 are the classes of rarer words, 0 is an edg
 HIDDEN = 16
 OFFSETS = (-2, -1, 1, 2)
 EDGE = 2            # tokens 0 around every document
-BATCH = 1024
+BATCH = 2048
 ROUNDS = 2
 RATE = 0.2
 SMOOTH = 50         # uses that the chance of a letter after fewer letters counts for
 TOP = 64            # nodes nearest the root, which are computed for every token at once
 BLOCK = 256         # rows of weights that are averaged together
+KNOWN = 200_000     # spelled words whose chance a task keeps at hand
 SLICE = 500         # documents that are joined at a time, to bound a task's memory
 
 
@@ -80,6 +81,15 @@ class Vocabulary:
             after_one = (two[b, c] + SMOOTH * one[c] / total) / (before_one[b] + SMOOTH)
             self.chance[a, b, c] = math.log((n + SMOOTH * after_one) / (before_two[a, b] + SMOOTH))
         self.unseen = -math.log(total + SMOOTH)
+        self.known: dict[str, tuple[int, float]] = {}
+
+    def _spell(self, word: str) -> tuple[int, float]:
+        """Class of a rare word, and the log-probability of its letters."""
+        if len(self.known) == KNOWN:
+            self.known.clear()
+        chance = sum(self.chance.get(x, self.unseen) for x in letters(word))
+        self.known[word] = word_class(word), chance
+        return self.known[word]
 
     def encode(self, text: str | None) -> tuple[bytes, float]:
         """Tokens of a text, and the log-probability of how its rare words are spelled."""
@@ -89,8 +99,9 @@ class Vocabulary:
         if None in tokens:
             for i, token in enumerate(tokens):
                 if token is None:
-                    tokens[i] = word_class(words[i])
-                    spelling += sum(self.chance.get(x, self.unseen) for x in letters(words[i]))
+                    found = self.known.get(words[i]) or self._spell(words[i])
+                    tokens[i] = found[0]
+                    spelling += found[1]
         return np.array(tokens, dtype=np.int32).tobytes(), spelling
 
 
