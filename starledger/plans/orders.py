@@ -103,11 +103,18 @@ def top_returning_customers_by_orders(t: OrderTables, k: int = 5) -> DataFrame:
 
 def customer_return_profile(t: OrderTables) -> DataFrame:
     """Per customer name: lines and sales in total and on returned orders, and the
-    returned share of sales."""
-    totals = t.order_lines.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("total_sales")
+    returned share of sales.
+
+    Lines are read once and summed per customer and order before they meet the headers.
+    """
+    per_order = t.order_lines.groupBy("customer_id", "order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("sales")
+    )
+    per_id = per_order.join(returned_headers(t), "order_id", "left").groupBy("customer_id").agg(
+        F.sum("lines").alias("lines"), F.sum("sales").alias("total_sales"),
+        F.sum(F.col("lines") * F.col("returned_copies")).alias("returned_lines"),
+        F.sum(F.col("sales") * F.col("returned_copies")).alias("returned_sales"),
     )
-    per_id = totals.join(returned_lines_by_customer(t), "customer_id", "left")
     out = (
         per_id.join(customer_names(t), "customer_id")
         .groupBy("customer_name")
@@ -457,8 +464,10 @@ def customer_recency_segments(t: OrderTables, active_days: int = 90,
     an order of two ids with one name counts once for that name.
     """
     day = F.to_date("order_date")
-    per_order = t.order_lines.join(customer_names(t), "customer_id").groupBy("customer_name", "order_id").agg(
+    per_id = t.order_lines.groupBy("customer_id", "order_id").agg(
         F.min(day).alias("first_order"), F.max(day).alias("last_order"), F.sum("sales").alias("sales"))
+    per_order = per_id.join(customer_names(t), "customer_id").groupBy("customer_name", "order_id").agg(
+        F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order"), F.sum("sales").alias("sales"))
     per_name = per_order.groupBy("customer_name").agg(
         F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order"),
         F.count("order_id").alias("orders"), F.sum("sales").alias("sales"),
