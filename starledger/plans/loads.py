@@ -23,6 +23,8 @@ of their own. A line without an arrival time belongs to no day and is rejected.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -130,8 +132,8 @@ class IncrementalLineLoad:
     """Accept order lines batch by batch under ``root``, against accepted parent tables.
 
     Layout: ``decided/<unit>`` (each distinct line with its rules, whether it was accepted and
-    how many of its copies were rejected) and a marker file ``_commits/<unit>_<day>`` per
-    committed day.
+    how many of its copies were rejected), spread by ranges of orders, and a marker file
+    ``_commits/<unit>_<day>_<lines>`` per committed day with its number of lines.
     """
 
     def __init__(self, spark: SparkSession, root: str, parents: OrderTables):
@@ -157,7 +159,7 @@ class IncrementalLineLoad:
             return self.spark.createDataFrame([], DECIDED)
         paths = [f"{self.root}/decided/{unit}" for unit in sorted({m.split("_")[0] for m in markers})]
         return self.spark.read.schema(DECIDED).parquet(*paths).where(
-            F.concat_ws("_", "unit", arrival_day()).isin(markers))
+            F.concat_ws("_", "unit", arrival_day()).isin([m.rpartition("_")[0] for m in markers]))
 
     def accepted(self) -> DataFrame:
         """Every accepted line, its numbers rounded to the declared scale."""
@@ -171,11 +173,12 @@ class IncrementalLineLoad:
 
     def pending_days(self, lines: DataFrame) -> list[str]:
         """Days with more lines than were decided, oldest first."""
-        done = self.decided().groupBy(arrival_day().alias("day")).agg(
-            F.sum(F.col("copies") + F.col("accepted").cast("long")).alias("done"))
-        found = lines.groupBy(arrival_day().alias("day")).agg(F.count(F.lit(1)).alias("lines"))
-        pending = found.join(done, "day", "left").where(F.col("lines") > F.coalesce("done", F.lit(0)))
-        return [row["day"] for row in pending.select("day").orderBy("day").collect()]
+        done = Counter()
+        for marker in self._names("_commits"):
+            _, day, decided = marker.split("_")
+            done[day] += int(decided)
+        found = lines.groupBy(arrival_day().alias("day")).agg(F.count(F.lit(1)).alias("lines")).collect()
+        return sorted(row["day"] for row in found if row["lines"] > done[row["day"]])
 
     def run(self, lines: DataFrame, days_per_unit: int | None = None) -> DataFrame:
         """Decide and commit every pending day, ``days_per_unit`` days in a pass (all at once
@@ -184,12 +187,14 @@ class IncrementalLineLoad:
         size = days_per_unit or max(len(days), 1)
         for start in range(0, len(days), size):
             unit = self._decide_unit(lines, days[start:start + size])
-            for day in days[start:start + size]:
-                self._commit(unit, day)
+            decided = self.spark.read.schema(DECIDED).parquet(f"{self.root}/decided/{unit}").groupBy(arrival_day().alias("day")).agg(
+                F.sum(F.col("copies") + F.col("accepted").cast("long")).alias("lines")).collect()
+            for day, count in sorted(map(tuple, decided)):
+                self._commit(unit, day, count)
         return self.accepted()
 
-    def _commit(self, unit: int, day: str) -> None:
-        self._fs.create(self._path(f"{self.root}/_commits/{unit}_{day}"), False).close()
+    def _commit(self, unit: int, day: str, lines: int) -> None:
+        self._fs.create(self._path(f"{self.root}/_commits/{unit}_{day}_{lines}"), False).close()
 
     def _decide_unit(self, lines: DataFrame, days: list[str]) -> int:
         """Decide the lines of some days that were not decided before; the unit they are in."""
@@ -205,7 +210,7 @@ class IncrementalLineLoad:
             "rules", F.when(F.col("loaded_at").isNotNull(), F.col("rules"))
             .otherwise(F.concat("rules", F.array(F.lit("no_arrival_time")))))
         unit = max(map(int, self._names("decided")), default=0) + 1
-        (self._decide(rows).withColumn("unit", F.lit(unit)).sortWithinPartitions("order_id")
+        (self._decide(rows).withColumn("unit", F.lit(unit)).repartitionByRange("order_id").sortWithinPartitions("order_id")
          .write.parquet(f"{self.root}/decided/{unit}"))
         return unit
 

@@ -105,10 +105,10 @@ def test_restart_resumes_at_the_first_uncommitted_day(spark, monkeypatch):
     load = loads.IncrementalLineLoad(spark, root, _parents(spark))
     commit = load._commit
 
-    def stop_on_day_3(unit, day):
+    def stop_on_day_3(unit, day, lines):
         if day == "2011-05-03":
             raise _Stopped
-        commit(unit, day)
+        commit(unit, day, lines)
 
     monkeypatch.setattr(load, "_commit", stop_on_day_3)
     with pytest.raises(_Stopped):
