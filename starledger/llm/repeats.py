@@ -7,7 +7,7 @@ by induced sorting; common prefixes of 50 bytes in them show which strings are e
 document that has each.
 
 Texts are stored once, in blocks that later steps join without moving them again. What travels is the
-hashes of the anchors, each shared stretch once per block, and the findings.
+31 bits for each anchor, each shared stretch once per block, and the findings.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ BLOCK_BYTES, LANE_BYTES, TOGETHER_BYTES = 4 << 20, 4096, 4 << 20
 PART_BYTES = 16 << 20
 #: Bytes hashed at a time, and the bytes of stretches from which an anchor's next one tells them apart.
 CHUNK, CROWDED_BYTES = 1 << 15, 4096
+#: Hash where none is left to choose; and the mark of strings whose anchors have all been passed over.
 NO_ANCHOR, EXHAUSTED = np.uint64(2**63 - 1), np.uint64(2**63)
 #: Odd numbers that mix eight bytes each into a hash.
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
@@ -89,7 +90,10 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def text_blocks(documents: DataFrame, id_column: str) -> DataFrame:
-    """Store the texts in blocks, bucketed by block number, so that joins by it leave them in place."""
+    """Store the texts in blocks, bucketed by block number, so that joins by it leave them in place.
+
+    Buckets need a table with a name: ``text_blocks_<id>`` stays in the session's catalog.
+    """
     spark = documents.sparkSession
     rows = documents.select(F.coalesce(F.col(id_column).cast("long"), F.lit(LAST)).alias("id"),
                             F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
