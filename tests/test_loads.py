@@ -59,7 +59,9 @@ def _parents(spark) -> OrderTables:
 
 
 def _arrivals():
-    d = lambda k, h=12: dt.datetime(2011, 5, k, h)
+    def d(k: int, h: int = 12) -> dt.datetime:
+        return dt.datetime(2011, 5, k, h)
+
     return [
         line(1, 100, 7, loaded_at=d(1)),                    # accepted on day 1
         line(1, 100, 7, loaded_at=d(3), sales=99),          # later: already accepted
