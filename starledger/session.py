@@ -22,16 +22,14 @@ def shared_dir(spark: SparkSession) -> str:
     own; any other session must be configured, because a machine-local folder is
     not shared by a cluster.
     """
-    configured = spark.conf.get(CHECKPOINT_KEY, None)
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_KEY, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    master = spark.conf.get("spark.master", "")
-    if not master.startswith("local"):
+    if not spark.conf.get("spark.master", "").startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by the cluster")
-    local = tempfile.mkdtemp(prefix="starledger-")
-    spark.conf.set(CHECKPOINT_KEY, local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="starledger-"))
+    return context.getCheckpointDir()
 
 
 def job_dir(spark: SparkSession, job: str) -> str:

@@ -28,9 +28,7 @@ def spark():
     )
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="starledger-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starledger-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

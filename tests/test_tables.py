@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 
+from starledger import session
 from starledger.sources.schemas import SCHEMAS
 from starledger.sources.tables import TableStore, scan
 
@@ -38,3 +39,10 @@ def test_drop_refuses_tables_this_run_did_not_write(spark):
 def test_raw_tables_are_read_under_the_declared_schema(spark, sf001):
     for name, schema in SCHEMAS.items():
         assert scan(spark, sf001, name).schema == schema
+
+
+def test_a_local_session_without_a_shared_folder_gets_its_own(spark, monkeypatch):
+    monkeypatch.setattr(session, "CHECKPOINT_KEY", "spark.made.up.setting")
+    folder = session.shared_dir(spark)
+    assert folder and session.shared_dir(spark) == folder
+    assert session.scratch_dir(spark, "job").startswith(folder)
