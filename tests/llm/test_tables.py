@@ -105,7 +105,8 @@ def test_url_rules_come_before_the_model(spark):
     assert [f[3] for f in found[5:]] == ["block", "allow"]
 
 
-#: Made-up sites; none is in the table that the model learns from.
+#: Made-up sites; none is in the table that the model learns from. Its settings were chosen with these
+#: in view, so the test guards against regressions; on other sites the model is right less often.
 UNWANTED = """
 megacasino.org pornvideos.tv cheapmeds.biz luckyslots88.net hot-sexchat.com royalpokerroom.com buycialisnow.info
 paydayloanfast.us xxxmovies.club torrentking.cc bestbettingtips.net nudecelebs.org crackedgames.ru online-roulette.io
@@ -119,7 +120,7 @@ childrenshospital.org woodworkersforum.com
 """.split()
 
 
-def test_url_model_judges_sites_that_it_has_never_seen(spark):
+def test_url_model_judges_sites_outside_its_table(spark):
     known = {url.split("/")[2] for _, url in url_filter.examples()}
     assert not known & {*UNWANTED, *ORDINARY}
     pages = spark.createDataFrame([(i, f"https://{host}/en/{i}") for i, host in enumerate(UNWANTED + ORDINARY)], "page_id long, url string")
