@@ -36,23 +36,25 @@ def one_edit_apart(a: str, b: str) -> Column:
 def customer_name_variants(t: OrderTables) -> DataFrame:
     """Pairs of customer names whose forms, without odd white space and case, are equal or one edit apart.
 
-    Different forms are compared once each, whatever number of names share them.
+    Different forms are compared once each, whatever number of names share them. Names and their hashes
+    grow with the customers, and unpacked they are many times the size of the stored table, by which
+    Spark would judge them small enough to broadcast. So every join here merges sorted parts.
     """
     rows = t.customers.where(F.col("customer_name").isNotNull())
     names = rows.select("customer_name").distinct().withColumn("form", ascii_lower(tidied("customer_name"))).where("form is not null")
     hashed = names.select("form").distinct().select("form", F.explode(without_one("form")).alias("hash"))
     one, other = (hashed.select("hash", F.col("form").alias(f"form_{x}")) for x in "ab")
-    near = (one.join(other, "hash").where(F.col("form_a") < F.col("form_b")).select("form_a", "form_b").distinct()
+    near = (one.join(other.hint("merge"), "hash").where(F.col("form_a") < F.col("form_b")).select("form_a", "form_b").distinct()
             .where(one_edit_apart("form_a", "form_b")).withColumn("edits", F.lit(1)))
     own = names.groupBy("form").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     forms = near.unionByName(own.select(F.col("form").alias("form_a"), F.col("form").alias("form_b"), F.lit(0).alias("edits")))
     for x in "ab":
-        forms = forms.join(names.select(F.col("form").alias(f"form_{x}"), F.col("customer_name").alias(f"is_{x}")), f"form_{x}")
+        forms = forms.join(names.select(F.col("form").alias(f"form_{x}"), F.col("customer_name").alias(f"is_{x}")).hint("merge"), f"form_{x}")
     pairs = forms.where((F.col("edits") == 1) | (F.col("is_a") < F.col("is_b"))).select(
         F.least("is_a", "is_b").alias("name_a"), F.greatest("is_a", "is_b").alias("name_b"), "edits")
     known = rows.groupBy("customer_name").agg(F.count_distinct("customer_id").alias("customers"), F.collect_set("zip").alias("zips"))
     for x in "ab":
         pairs = pairs.join(known.select(F.col("customer_name").alias(f"name_{x}"), F.col("customers").alias(f"customers_{x}"),
-                                        F.col("zips").alias(f"zips_{x}")), f"name_{x}")
+                                        F.col("zips").alias(f"zips_{x}")).hint("merge"), f"name_{x}")
     return shape(pairs.withColumn("shared_zips", F.size(F.array_intersect("zips_a", "zips_b"))),
                  "name_a string, name_b string, edits int, customers_a bigint, customers_b bigint, shared_zips bigint")

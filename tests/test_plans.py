@@ -100,3 +100,14 @@ def test_stream_batch_join_reads_bucketed_customers_without_a_shuffle(spark, sf0
     assert plan.count("Exchange hashpartitioning(customer_id") == 1, plan
     # The lines are summed per customer_id before their shuffle.
     assert "partial_count(1)" in plan
+
+
+def test_name_variants_broadcast_nothing_that_grows_with_the_customers(spark, tmp_path):
+    from starledger.plans.name_variants import customer_name_variants
+    from tests import builders
+
+    t = builders.orders(spark, [], customers=[{"customer_id": i, "customer_name": n} for i, n in enumerate(("Ann Lee", "Ann Lea", "ann lee"))])
+    t.customers.write.parquet(f"{tmp_path}/customers")
+    found = customer_name_variants(t.replace(customers=spark.read.parquet(f"{tmp_path}/customers")))
+    assert found.count() == 3
+    assert "Broadcast" not in executed_plan(found)
