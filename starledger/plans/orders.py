@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from starledger.functions.numeric import in_years, pct, round_ratio, unscaled
+from starledger.operators.parents import with_parents
 from starledger.operators.selection import shape, smallest_first, top_ranked
 from starledger.sources.tables import OrderTables
 
@@ -395,11 +396,10 @@ def order_lines_enriched(t: OrderTables) -> DataFrame:
     exact expected price and order year; repeated parents multiply lines."""
     customers = t.customers.select("customer_id", "customer_name", "segment", "region_id")
     products = t.products.select("product_id", "product_name", "category", "unit_price", "margin")
+    out = with_parents(t.order_lines, t.order_headers, "order_id", t.order_lines)
+    out = with_parents(out, customers.join(t.managers, "region_id"), "customer_id", t.order_lines)
     out = (
-        t.order_lines.join(t.order_headers, "order_id")
-        .join(customers, "customer_id")
-        .join(t.managers, "region_id")
-        .join(products, "product_id")
+        with_parents(out, products, "product_id", t.order_lines)
         .withColumn("expected", line_expected_price())
         .withColumn("order_year", F.year("order_date"))
     )
