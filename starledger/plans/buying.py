@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.numeric import pct
+from starledger.operators.parents import partitions_for, with_parents
 from starledger.operators.quality import union_all
 from starledger.operators.selection import shape
 from starledger.sources.tables import OrderTables
@@ -45,10 +46,11 @@ def products_bought_together(t: OrderTables) -> DataFrame:
     join of a basket with itself both use that.
     """
     names = t.products.where(F.col("product_name").isNotNull()).select("product_id", "product_name").distinct()
-    baskets = (t.order_lines.select("order_id", "product_id").join(names, "product_id")
-               .select("order_id", "product_name").repartition("order_id").distinct())
+    baskets = (with_parents(t.order_lines.select("order_id", "product_id"), names, "product_id", t.order_lines)
+               .select("order_id", "product_name")
+               .repartition(partitions_for(t.order_lines, t.order_lines.count()), "order_id").distinct())
     one, other = (baskets.select("order_id", F.col("product_name").alias(f"product_{x}")) for x in "ab")
-    both = (one.join(other, "order_id").where(F.col("product_a") < F.col("product_b"))
+    both = (one.join(other.hint("merge"), "order_id").where(F.col("product_a") < F.col("product_b"))
             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_both")))
     counts = baskets.groupBy("product_name").agg(F.count(F.lit(1)).alias("orders"))
     for x in "ab":
