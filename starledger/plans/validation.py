@@ -21,15 +21,15 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starledger.operators.parents import partitions_for, with_parents
 from starledger.operators.quality import (
     blank_to_null,
     conform,
     failed_rules,
-    repeated_keys,
     row_checks,
     union_all,
 )
@@ -40,30 +40,36 @@ from starledger.sources.tables import OrderTables
 
 def judged(df: DataFrame, contract: TableContract, parents: dict[str, DataFrame],
            with_key_rule: bool = True) -> DataFrame:
-    """``df`` (blanks already NULL) with a ``rules`` array of every rule each row fails."""
-    key = list(contract.key)
-    columns = df.columns
+    """``df`` (blanks already NULL) with a ``rules`` array of every rule each row fails.
+
+    Keys and references are judged on their own columns, once per distinct combination. The whole
+    rows are shuffled once, to meet the combinations that fail.
+    """
+    key, columns = list(contract.key), df.columns
+    ids = list(dict.fromkeys([*(key if with_key_rule else []), *contract.references]))
+    n = partitions_for(df, df.count())
+    found = df.select(*ids).repartition(n, *(key if with_key_rule else ids)).groupBy(*ids).agg(F.count(F.lit(1)).alias("_rows"))
     rules: list[Column] = []
     if with_key_rule:
-        dup = repeated_keys(df, key).select(*key, F.lit(True).alias("_dup"))
-        df = df.join(dup, key, "left")
+        found = found.withColumn("_rows", F.sum("_rows").over(Window.partitionBy(*key)))
         null_key = F.lit(False)
         for k in key:
             null_key = null_key | F.col(k).isNull()
-        rules.append(F.when(null_key | F.col("_dup").isNotNull(), F.lit("key")))
+        rules.append(F.when(null_key | (F.col("_rows") > 1), F.lit("key")))
     for column, (parent, parent_column) in contract.references.items():
         flag = f"_has_{column}"
         # Accepted parents are unique on their key, so this join never multiplies rows.
         present = parents[parent].select(
             F.col(parent_column).alias(column), F.lit(True).alias(flag)
         )
-        df = df.join(present, column, "left")
+        found = with_parents(found, present, column, df, "left")
         rules.append(F.when(F.col(column).isNotNull() & F.col(flag).isNull(),
                             F.lit(f"orphan_{column}")))
-    checks = failed_rules(row_checks(contract))
-    all_rules = F.concat(F.filter(F.array(*rules), lambda r: r.isNotNull()), checks) if rules \
-        else checks
-    return df.select(*columns, all_rules.alias("rules"))
+    of_row = F.struct(*ids).alias("_ids")  # structs are equal where both have a NULL
+    failing = found.select(of_row, F.array_compact(F.array(*rules)).alias("_failed")).where(F.size("_failed") > 0)
+    rows = df.select("*", of_row).repartition(n, "_ids").join(failing.repartition(n, "_ids").hint("merge"), "_ids", "left")
+    failed = F.coalesce("_failed", F.array().cast("array<string>"))
+    return rows.select(*columns, F.concat(failed, failed_rules(row_checks(contract))).alias("rules"))
 
 
 def conformed(df: DataFrame, contract: TableContract) -> DataFrame:
