@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starledger.operators.parents import partitions_for
 from starledger.operators.quality import blank_to_null
 from starledger.operators.selection import shape
 from starledger.plans.validation import conformed, judged
@@ -206,11 +207,12 @@ class IncrementalLineLoad:
         rows = blank_to_null(lines.where(within & arrival_day().isin(days)))
         if set(days) & set(self.committed_days()):
             rows = self._new_rows(rows, self.decided().where(arrival_day().isin(days)))
+        n = partitions_for(rows, rows.count())
         rows = judged(rows, LINES, self._parent_frames(), with_key_rule=False).withColumn(
             "rules", F.when(F.col("loaded_at").isNotNull(), F.col("rules"))
             .otherwise(F.concat("rules", F.array(F.lit("no_arrival_time")))))
         unit = max(map(int, self._names("decided")), default=0) + 1
-        (self._decide(rows).withColumn("unit", F.lit(unit)).repartitionByRange("order_id").sortWithinPartitions("order_id")
+        (self._decide(rows.repartition(n, *KEY)).withColumn("unit", F.lit(unit)).repartitionByRange(n, "order_id").sortWithinPartitions("order_id")
          .write.parquet(f"{self.root}/decided/{unit}"))
         return unit
 
