@@ -25,7 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starledger.operators.parents import partitions_for, with_parents
+from starledger.operators import parents as large
+from starledger.operators.parents import partitions_for, split_doubtful, with_parents
 from starledger.operators.quality import (
     blank_to_null,
     conform,
@@ -42,34 +43,46 @@ def judged(df: DataFrame, contract: TableContract, parents: dict[str, DataFrame]
            with_key_rule: bool = True) -> DataFrame:
     """``df`` (blanks already NULL) with a ``rules`` array of every rule each row fails.
 
+    Of a large table, only rows whose key or references may fail are shuffled whole; the others
+    stay where they are.
+    """
+    key = list(contract.key) if with_key_rule else []
+    # Accepted parents are unique on their key, so joining them never multiplies rows.
+    known = {column: parents[parent].select(F.col(parent_column).alias(column))
+             for column, (parent, parent_column) in contract.references.items()}
+    total, sound = df.count(), None
+    n, doubtful, of_row = partitions_for(df, total), df, failed_rules(row_checks(contract))
+    if total > large.SMALL_ROWS:
+        doubtful, sound = split_doubtful(df, key, known, n)
+        sound = sound.select("*", of_row.alias("rules"))
+    failed = _with_failed(doubtful, key, known, n).select(*df.columns, F.concat("_failed", of_row).alias("rules"))
+    return union_all([failed, sound])
+
+
+def _with_failed(df: DataFrame, key: list[str], known: dict[str, DataFrame], n: int) -> DataFrame:
+    """``df`` with an array ``_failed`` of the key and reference rules that each row fails.
+
     Keys and references are judged on their own columns, once per distinct combination. The whole
     rows are shuffled once, to meet the combinations that fail.
     """
-    key, columns = list(contract.key), df.columns
-    ids = list(dict.fromkeys([*(key if with_key_rule else []), *contract.references]))
-    n = partitions_for(df, df.count())
-    found = df.select(*ids).repartition(n, *(key if with_key_rule else ids)).groupBy(*ids).agg(F.count(F.lit(1)).alias("_rows"))
+    ids = list(dict.fromkeys([*key, *known]))
+    found = df.select(*ids).repartition(n, *(key or ids)).groupBy(*ids).agg(F.count(F.lit(1)).alias("_rows"))
     rules: list[Column] = []
-    if with_key_rule:
+    if key:
         found = found.withColumn("_rows", F.sum("_rows").over(Window.partitionBy(*key)))
         null_key = F.lit(False)
         for k in key:
             null_key = null_key | F.col(k).isNull()
         rules.append(F.when(null_key | (F.col("_rows") > 1), F.lit("key")))
-    for column, (parent, parent_column) in contract.references.items():
+    for column, values in known.items():
         flag = f"_has_{column}"
-        # Accepted parents are unique on their key, so this join never multiplies rows.
-        present = parents[parent].select(
-            F.col(parent_column).alias(column), F.lit(True).alias(flag)
-        )
-        found = with_parents(found, present, column, df, "left")
+        found = with_parents(found, values.withColumn(flag, F.lit(True)), column, df, "left")
         rules.append(F.when(F.col(column).isNotNull() & F.col(flag).isNull(),
                             F.lit(f"orphan_{column}")))
     of_row = F.struct(*ids).alias("_ids")  # structs are equal where both have a NULL
     failing = found.select(of_row, F.array_compact(F.array(*rules)).alias("_failed")).where(F.size("_failed") > 0)
     rows = df.select("*", of_row).repartition(n, "_ids").join(failing.repartition(n, "_ids").hint("merge"), "_ids", "left")
-    failed = F.coalesce("_failed", F.array().cast("array<string>"))
-    return rows.select(*columns, F.concat(failed, failed_rules(row_checks(contract))).alias("rules"))
+    return rows.select(*df.columns, F.coalesce("_failed", F.array().cast("array<string>")).alias("_failed"))
 
 
 def conformed(df: DataFrame, contract: TableContract) -> DataFrame:

@@ -59,6 +59,15 @@ def test_rows_with_missing_parts_of_the_key_get_every_rule(spark, large):
     assert not re.search(r"BroadcastExchange.*\n.*_has_", plan)
 
 
+def test_rows_with_sound_keys_and_references_are_not_shuffled(spark, large):
+    t = forty_lines(spark)
+    lines = t.order_lines.unionByName(builders.table(spark, "order_lines", [builders.line(1, 1, 2), builders.line(2, 7, 1)])).coalesce(1)
+    known = {n: getattr(t, n) for n in ("order_headers", "customers", "products")}
+    found = validation.judged(lines, ORDER_CONTRACTS["order_lines"], known)
+    assert found.where(F.size("rules") > 0).count() == 3 and found.count() == 42
+    assert found.where(F.size("rules") == 0).groupBy(F.spark_partition_id()).count().count() == 1
+
+
 def test_decided_lines_lie_in_files_of_a_bounded_number_of_lines(spark, large, tmp_path):
     t = forty_lines(spark)
     load = loads.IncrementalLineLoad(spark, str(tmp_path), t)
