@@ -39,12 +39,13 @@ HIDDEN = 16
 OFFSETS = (-2, -1, 1, 2)
 EDGE = 2            # tokens 0 around every document
 BATCH = 2048
+PIECE = 32          # places that follow each other in a step of the training
 ROUNDS = 2
 RATE = 0.2
+START = "\u2028"    # stands before a spelled word; white space, so that no word holds it
 SMOOTH = 50         # uses that the chance of a letter after fewer letters counts for
 TOP = 64            # nodes nearest the root, which are computed for every token at once
 BLOCK = 256         # rows of weights that are averaged together
-KNOWN = 200_000     # spelled words whose chance a task keeps at hand
 SLICE = 500         # documents that are joined at a time, to bound a task's memory
 
 
@@ -55,7 +56,7 @@ def word_class(word: str) -> int:
 
 def letters(word: str) -> Iterator[tuple[str, str, str]]:
     """Each letter of a rare word and its end, after the two before; the class stands before the first."""
-    spelled = f"\0{chr(word_class(word))}{word} "
+    spelled = f"{START}{chr(word_class(word))}{word} "
     return zip(spelled, spelled[1:], spelled[2:])
 
 
@@ -69,27 +70,31 @@ class Vocabulary:
         self.uses[CLASSES + 1:] = [words[word] for word in ranked]
         one, two, before_one, before_two = (defaultdict(int) for _ in range(4))
         for (a, b, c), n in spelled.items():
-            if a == "\0":
+            if a == START:
                 self.uses[ord(b)] += n
             one[c] += n
             two[b, c] += n
             before_one[b] += n
             before_two[a, b] += n
         total = sum(one.values())
-        self.chance = {}
+        chance = {}
         for (a, b, c), n in spelled.items():
             after_one = (two[b, c] + SMOOTH * one[c] / total) / (before_one[b] + SMOOTH)
-            self.chance[a, b, c] = math.log((n + SMOOTH * after_one) / (before_two[a, b] + SMOOTH))
-        self.unseen = -math.log(total + SMOOTH)
-        self.known: dict[str, tuple[int, float]] = {}
-
-    def _spell(self, word: str) -> tuple[int, float]:
-        """Class of a rare word, and the log-probability of its letters."""
-        if len(self.known) == KNOWN:
-            self.known.clear()
-        chance = sum(self.chance.get(x, self.unseen) for x in letters(word))
-        self.known[word] = word_class(word), chance
-        return self.known[word]
+            chance[ord(a) << 42 | ord(b) << 21 | ord(c)] = math.log((n + SMOOTH * after_one) / (before_two[a, b] + SMOOTH))
+        unseen = -math.log(total + SMOOTH)
+        self.threes = np.array([*sorted(chance), np.iinfo(np.int64).max])   # three letters each, as one number
+        self.chances = np.array([*(chance[three] for three in self.threes[:-1].tolist()), unseen])
+
+    def _spelling(self, words: list[str], classes: list[int]) -> float:
+        """Log-probability of the letters of rare words."""
+        spelled = "".join([f"{START}{chr(kind)}{word} " for word, kind in zip(words, classes, strict=True)])
+        letter = np.frombuffer(spelled.encode("utf-32-le"), dtype=np.int32).astype(np.int64)
+        threes = letter[:-2] << 42 | letter[1:-1] << 21 | letter[2:]
+        ends = np.cumsum([len(word) + 3 for word in words])[:-1]
+        threes = np.delete(threes, np.concatenate([ends - 1, ends - 2]))   # those that reach into the next word
+        found = np.searchsorted(self.threes, threes)
+        found[self.threes[found] != threes] = -1
+        return float(self.chances[found].sum())
 
     def encode(self, text: str | None) -> tuple[bytes, float]:
         """Tokens of a text, and the log-probability of how its rare words are spelled."""
@@ -97,11 +102,12 @@ class Vocabulary:
         tokens = list(map(self.token.get, words))
         spelling = 0.0
         if None in tokens:
-            for i, token in enumerate(tokens):
-                if token is None:
-                    found = self.known.get(words[i]) or self._spell(words[i])
-                    tokens[i] = found[0]
-                    spelling += found[1]
+            rare = [i for i, token in enumerate(tokens) if token is None]
+            spelled = [words[i] for i in rare]
+            classes = list(map(word_class, spelled))
+            for i, kind in zip(rare, classes, strict=True):
+                tokens[i] = kind
+            spelling = self._spelling(spelled, classes)
         return np.array(tokens, dtype=np.int32).tobytes(), spelling
 
 
@@ -139,16 +145,23 @@ class Tree:
         high[:, 0] = False
         self.top[np.nonzero(high)[0], nodes[high] - (count - 1)] = turns[high]
         low = (nodes >= 0) & ~high
-        self.size = low.sum(axis=1)
-        self.start = np.cumsum(self.size) - self.size
+        self.size = low.sum(axis=1).astype(np.int16)
+        self.start = np.cumsum(self.size, dtype=np.int64) - self.size
         self.nodes, self.turns = nodes[low], turns[low]
 
-    def ways(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Nodes and turns, without those in the table, on the ways to some tokens; where each way starts, its length."""
-        size = self.size[tokens]
-        first = np.cumsum(size) - size
-        at = np.arange(first[-1] + size[-1]) + np.repeat(self.start[tokens] - first, size)
-        return self.nodes[at], self.turns[at], first, size
+    def ways(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
+        """Nodes and turns, without those in the table, on the ways to tokens that are sorted from long ways to short.
+
+        The first step of every way comes first, then the second of those that have one, and so on.
+        Also returns whose step each is, and how many ways have a first, a second step and so on.
+        """
+        size, start = self.size[tokens], self.start[tokens]
+        steps = np.searchsorted(-size, -np.arange(size[0])).tolist()
+        at = np.concatenate([start[:n] + step for step, n in enumerate(steps)])
+        return self.nodes.take(at), self.turns.take(at), np.concatenate([np.arange(n) for n in steps]), steps
+
+    def longest_first(self, tokens: np.ndarray) -> np.ndarray:
+        return np.argsort(-self.size[tokens], kind="stable")
 
 
 class Network:
@@ -167,57 +180,84 @@ class Network:
         self.trained = np.zeros(len(self.weights), dtype=np.float32)   # times that each row was trained
         self.slopes = np.full(len(self.weights), 1e-6, dtype=np.float32)   # sum of its squared gradients
 
-    def _hidden(self, codes: np.ndarray, at: np.ndarray) -> np.ndarray:
-        hidden = np.tile(self.bias, (len(at), 1))
+    def _hidden(self, near: np.ndarray) -> np.ndarray:
+        """Hidden units at each place of a stretch of text but its edges, from the units of its tokens."""
+        hidden = np.tile(self.bias, (len(near) - 2 * EDGE, 1))
         for place, offset in zip(self.places, OFFSETS, strict=True):
-            hidden += self.words[codes[at + offset]] * place
+            hidden += near[EDGE + offset:len(near) - EDGE + offset] * place
         return np.tanh(hidden, out=hidden)
 
     def _descend(self, rows: np.ndarray | slice, back: np.ndarray, times: np.ndarray | int) -> None:
         """Move different rows of the weights against their gradients."""
         self.trained[rows] += times
-        self.slopes[rows] += np.einsum("ij,ij->i", back, back) / HIDDEN
-        back *= (RATE / np.sqrt(self.slopes[rows]))[:, None]
-        self.weights[rows] -= back
+        slopes = self.slopes[rows] + np.einsum("ij,ij->i", back, back) / HIDDEN
+        self.slopes[rows] = slopes
+        back *= (RATE / np.sqrt(slopes))[:, None]
+        self.weights[rows] = (self.weights[rows] if isinstance(rows, slice) else self.weights.take(rows, axis=0)) - back
 
     def _descend_all(self, rows: np.ndarray, back: np.ndarray) -> None:
         """The same for rows that may come more than once."""
         order = np.argsort(rows)
-        rows = rows[order]
+        rows, back = rows.take(order), back.take(order, axis=0)
         first = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
-        self._descend(rows[first], np.add.reduceat(back[order], first, axis=0), np.diff(first, append=len(rows)))
+        times = np.diff(first, append=len(rows))
+        again = np.arange(len(rows)) - np.repeat(first, times)
+        more, step = np.flatnonzero(again), 1
+        while len(more):   # sums of two, four, eight gradients of a row and so on
+            odd = again[more] & step > 0
+            added = more[odd]
+            back[added - step] += back.take(added, axis=0)
+            more, step = more[~odd], 2 * step
+        self._descend(rows.take(first), back.take(first, axis=0), times)
 
     def learn(self, codes: np.ndarray, at: np.ndarray) -> None:
-        """One step of gradient descent on the tokens at some places."""
-        hidden = self._hidden(codes, at)
-        nodes, turns, first, size = self.tree.ways(codes[at])
-        units, given = self.nodes[nodes], np.repeat(hidden, size, axis=0)
-        error = -turns / (1 + np.exp(turns * np.einsum("ij,ij->i", units, given)))
-        units *= error[:, None]
-        given *= error[:, None]
-        high = self.tree.top[codes[at]].astype(np.float32)
+        """One step of gradient descent on the tokens at some places, which follow each other but for edges."""
+        text, at = codes[at[0] - EDGE:at[-1] + EDGE + 1], at - at[0]
+        at = at[self.tree.longest_first(text[at + EDGE])]
+        tokens, near = text[at + EDGE], self.words.take(text, axis=0)
+        hidden = self._hidden(near).take(at, axis=0)
+        nodes, turns, whose, steps = self.tree.ways(tokens)
+        units, given = self.nodes.take(nodes, axis=0), hidden.take(whose, axis=0)
+        error = (-turns / (1 + np.exp(turns * np.einsum("ij,ij->i", units, given))))[:, None]
+        units *= error
+        given *= error
+        high = self.tree.top.take(tokens, axis=0).astype(np.float32)
         missed = -high / (1 + np.exp(high * (hidden @ self.top.T)))
-        back = (np.add.reduceat(units, first, axis=0) + missed @ self.top) * (1 - hidden * hidden)
-        seen = [codes[at + offset] for offset in OFFSETS]
-        count = len(self.words)
-        fixed = np.array([(back * self.words[s]).sum(axis=0) for s in seen] + [back.sum(axis=0)])
-        context = np.concatenate([back * place for place in self.places])
-        last = 2 * count - 1
-        self._descend_all(nodes + count, given)
-        self._descend(slice(last - len(self.top), last), missed.T @ hidden, np.count_nonzero(high, axis=0))
-        self._descend_all(np.concatenate(seen), context)
-        self._descend(slice(last, None), fixed, len(at))
+        back, done = missed @ self.top, 0
+        for n in steps:
+            back[:n] += units[done:done + n]
+            done += n
+        back *= 1 - hidden * hidden
+        placed, context, fixed = np.zeros((len(text) - 2 * EDGE, HIDDEN), dtype=np.float32), np.zeros_like(near), []
+        placed[at] = back
+        for place, offset in zip(self.places, OFFSETS, strict=True):
+            seen = slice(EDGE + offset, len(text) - EDGE + offset)
+            context[seen] += placed * place
+            fixed.append(np.einsum("ij,ij->j", placed, near[seen]))
+        last = 2 * len(self.words) - 1
+        self._descend_all(nodes + len(self.words), given)
+        self._descend(slice(last - len(self.top), last), missed.T @ hidden, np.abs(high).sum(axis=0))
+        self._descend_all(text, context)
+        self._descend(slice(last, None), np.array([*fixed, placed.sum(axis=0)]), len(at))
 
     def log_chances(self, codes: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Log-probability of the tokens at some places, in ascending order."""
         found = np.empty(len(at))
         for start in range(0, len(at), BATCH):
             part = at[start:start + BATCH]
-            nodes, turns, first, size = self.tree.ways(codes[part])
-            hidden = self._hidden(codes, part)
-            turns *= np.einsum("ij,ij->i", self.nodes[nodes], np.repeat(hidden, size, axis=0))
-            high = self.tree.top[codes[part]].astype(np.float32)
-            passed = np.log(1 + np.exp(-high * (hidden @ self.top.T))) * np.abs(high)
-            found[start:start + BATCH] = -np.add.reduceat(np.log(1 + np.exp(-turns)), first) - passed.sum(axis=1)
+            order = self.tree.longest_first(codes[part])
+            tokens = codes[part[order]]
+            text = codes[part[0] - EDGE:part[-1] + EDGE + 1]
+            hidden = self._hidden(self.words.take(text, axis=0)).take(part[order] - part[0], axis=0)
+            nodes, turns, whose, steps = self.tree.ways(tokens)
+            turns *= np.einsum("ij,ij->i", self.nodes.take(nodes, axis=0), hidden.take(whose, axis=0))
+            missed, done = np.log(1 + np.exp(-turns)), 0
+            high = self.tree.top.take(tokens, axis=0).astype(np.float32)
+            passed = np.einsum("ij,ij->i", np.log(1 + np.exp(-high * (hidden @ self.top.T))), np.abs(high))
+            for n in steps:
+                passed[:n] += missed[done:done + n]
+                done += n
+            found[start + order] = -passed
         return found
 
 
@@ -238,14 +278,21 @@ def scores(network: Network, documents: list[bytes]) -> np.ndarray:
 
 
 def train(network: Network, batches: Iterator[list[bytes]], turn: int) -> int:
-    """Learn every ``ROUNDS``-th token of each document, from place ``turn`` on; the number of steps taken."""
+    """Learn every ``ROUNDS``-th piece of the texts, from piece ``turn`` on; the number of steps taken.
+
+    Pieces are mixed, so that one step learns from many documents, and keep the tokens around them.
+    """
     steps, draw = 0, np.random.default_rng(turn)
     for documents in batches:
         codes, at = _joined(documents)
-        places = np.concatenate([np.arange(len(d) // 4) for d in documents])
-        at = draw.permutation(at[places % ROUNDS == turn])
+        if not len(at):
+            continue
+        codes = np.pad(codes, (0, -(len(codes) - 2 * EDGE) % PIECE))
+        pieces = np.lib.stride_tricks.sliding_window_view(codes, PIECE + 2 * EDGE)[::PIECE][turn::ROUNDS]
+        pieces = draw.permutation(pieces)
+        at = np.flatnonzero(np.pad(pieces[:, EDGE:-EDGE], ((0, 0), (EDGE, EDGE))))
         for start in range(0, len(at), BATCH):
-            network.learn(codes, at[start:start + BATCH])
+            network.learn(pieces.ravel(), at[start:start + BATCH])
             steps += 1
     return steps
 

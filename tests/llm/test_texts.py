@@ -178,3 +178,23 @@ def test_pseudo_likelihood_learns_every_token_once():
     for turn in range(likelihood.ROUNDS):
         likelihood.train(seen, iter([documents[:2], documents[2:]]), turn)
     assert sorted(seen.places) == list(range(1, 3000))
+
+
+def test_gradients_of_a_repeated_row_are_added():
+    rng = np.random.default_rng(6)
+    rows, back = rng.choice([1, 4, 4, 4, 7, 9], 300), rng.normal(size=(300, likelihood.HIDDEN)).astype(np.float32)
+    added = np.zeros((10, likelihood.HIDDEN), dtype=np.float32)
+    np.add.at(added, rows, back)
+    one, other = (likelihood.Network(likelihood.Tree(np.arange(1, 50))) for _ in range(2))
+    one._descend_all(rows, back)
+    different, times = np.unique(rows, return_counts=True)
+    other._descend(different, added[different], times)
+    assert np.allclose(one.weights, other.weights, atol=1e-5) and (one.trained == other.trained).all()
+
+
+def test_spelling_of_rare_words_adds_up_letter_by_letter():
+    texts = ["common words " * 60 + "stone größe a\0b entries"]
+    words, _ = learnt_words(texts * 2)
+    alone = [words.encode(word)[1] for word in ("stone", "größe", "a\0b", "zzz")]
+    assert all(chance < 0 for chance in alone)
+    assert abs(words.encode("stone common größe a\0b zzz")[1] - sum(alone)) < 1e-9
