@@ -23,10 +23,12 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -46,6 +48,7 @@ START = "\u2028"    # stands before a spelled word; white space, so that no word
 SMOOTH = 50         # uses that the chance of a letter after fewer letters counts for
 TOP = 64            # nodes nearest the root, which are computed for every token at once
 BLOCK = 256         # rows of weights that are averaged together
+SPLIT = 5000        # documents whose different words are looked up together
 SLICE = 500         # documents that are joined at a time, to bound a task's memory
 
 
@@ -60,6 +63,24 @@ def letters(word: str) -> Iterator[tuple[str, str, str]]:
     return zip(spelled, spelled[1:], spelled[2:])
 
 
+def letter_codes(words: list[str], classes: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """``letters`` of all words one after the other, each three as one number; where every word starts."""
+    spelled = "".join([f"{START}{chr(kind)}{word} " for word, kind in zip(words, classes, strict=True)])
+    letter = np.frombuffer(spelled.encode("utf-32-le"), dtype=np.int32).astype(np.int64)
+    threes = letter[:-2] << 42 | letter[1:-1] << 21 | letter[2:]
+    sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 1
+    ends = np.cumsum(sizes + 2)[:-1]
+    kept = np.ones(len(threes), dtype=bool)
+    kept[ends - 1] = kept[ends - 2] = False   # those that reach into the next word
+    return threes[kept], np.cumsum(sizes) - sizes
+
+
+def split_words(texts: Iterable[str | None]) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """Lower-case words of all texts, each different one stored once, and where each text starts and the last ends."""
+    words = pc.utf8_split_whitespace(pa.array([(text or "").lower().strip() or None for text in texts], pa.string()))
+    return words.offsets.to_numpy(), words.flatten().dictionary_encode()
+
+
 class Vocabulary:
     """Tokens of words, their uses in the corpus, and the spelling of rare words."""
 
@@ -85,30 +106,31 @@ class Vocabulary:
         self.threes = np.array([*sorted(chance), np.iinfo(np.int64).max])   # three letters each, as one number
         self.chances = np.array([*(chance[three] for three in self.threes[:-1].tolist()), unseen])
 
-    def _spelling(self, words: list[str], classes: list[int]) -> float:
-        """Log-probability of the letters of rare words."""
-        spelled = "".join([f"{START}{chr(kind)}{word} " for word, kind in zip(words, classes, strict=True)])
-        letter = np.frombuffer(spelled.encode("utf-32-le"), dtype=np.int32).astype(np.int64)
-        threes = letter[:-2] << 42 | letter[1:-1] << 21 | letter[2:]
-        ends = np.cumsum([len(word) + 3 for word in words])[:-1]
-        threes = np.delete(threes, np.concatenate([ends - 1, ends - 2]))   # those that reach into the next word
+    def _spelling(self, words: list[str], classes: list[int]) -> np.ndarray:
+        """Log-probability of the letters of each rare word."""
+        threes, starts = letter_codes(words, classes)
         found = np.searchsorted(self.threes, threes)
         found[self.threes[found] != threes] = -1
-        return float(self.chances[found].sum())
+        return np.add.reduceat(self.chances[found], starts)
+
+    def encode_all(self, texts: Iterable[str | None]) -> tuple[list[bytes], np.ndarray]:
+        """Tokens of each text, and the log-probability of how its rare words are spelled."""
+        starts, words = split_words(texts)
+        different, at = words.dictionary.to_pylist(), words.indices.to_numpy()
+        tokens = np.array([self.token.get(word, 0) for word in different], dtype=np.int32)
+        spelling, rare = np.zeros(len(tokens)), np.flatnonzero(tokens == 0)
+        if len(rare):
+            spelled = [different[i] for i in rare.tolist()]
+            classes = list(map(word_class, spelled))
+            tokens[rare], spelling[rare] = classes, self._spelling(spelled, classes)
+        total = np.concatenate(([0.0], np.cumsum(spelling.take(at))))
+        joined, ends = tokens.take(at).tobytes(), (starts * tokens.itemsize).tolist()
+        return [joined[start:end] for start, end in zip(ends[:-1], ends[1:], strict=True)], np.diff(total[starts])
 
     def encode(self, text: str | None) -> tuple[bytes, float]:
-        """Tokens of a text, and the log-probability of how its rare words are spelled."""
-        words = (text or "").lower().split()
-        tokens = list(map(self.token.get, words))
-        spelling = 0.0
-        if None in tokens:
-            rare = [i for i, token in enumerate(tokens) if token is None]
-            spelled = [words[i] for i in rare]
-            classes = list(map(word_class, spelled))
-            for i, kind in zip(rare, classes, strict=True):
-                tokens[i] = kind
-            spelling = self._spelling(spelled, classes)
-        return np.array(tokens, dtype=np.int32).tobytes(), spelling
+        """The same for one text."""
+        tokens, spelling = self.encode_all([text])
+        return tokens[0], float(spelling[0])
 
 
 class Tree:
@@ -164,6 +186,22 @@ class Tree:
         return np.argsort(-self.size[tokens], kind="stable")
 
 
+def _surprise(sums: np.ndarray) -> np.ndarray:
+    """Minus the log-probability of turns, in place of the sums that lead to them."""
+    np.exp(np.negative(sums, out=sums), out=sums)
+    sums += 1
+    return np.log(sums, out=sums)
+
+
+def _missed(turns: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """Gradients of ``_surprise(turns * sums)`` by the sums, in place of them."""
+    sums *= turns
+    np.exp(sums, out=sums)
+    sums += 1
+    np.divide(turns, sums, out=sums)
+    return np.negative(sums, out=sums)
+
+
 class Network:
     """Weights in one matrix: units of each token as context, of each node, of each place, their bias."""
 
@@ -197,18 +235,11 @@ class Network:
 
     def _descend_all(self, rows: np.ndarray, back: np.ndarray) -> None:
         """The same for rows that may come more than once."""
-        order = np.argsort(rows)
-        rows, back = rows.take(order), back.take(order, axis=0)
+        order = np.sort(rows.astype(np.int64) << 32 | np.arange(len(rows)))
+        rows, back = order >> 32, back.take(order & 0xFFFFFFFF, axis=0)
         first = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
-        times = np.diff(first, append=len(rows))
-        again = np.arange(len(rows)) - np.repeat(first, times)
-        more, step = np.flatnonzero(again), 1
-        while len(more):   # sums of two, four, eight gradients of a row and so on
-            odd = again[more] & step > 0
-            added = more[odd]
-            back[added - step] += back.take(added, axis=0)
-            more, step = more[~odd], 2 * step
-        self._descend(rows.take(first), back.take(first, axis=0), times)
+        added = np.add.reduceat(back.view(np.complex64), first, axis=0).view(np.float32)   # two units at a time
+        self._descend(rows.take(first), added, np.diff(first, append=len(rows)))
 
     def learn(self, codes: np.ndarray, at: np.ndarray) -> None:
         """One step of gradient descent on the tokens at some places, which follow each other but for edges."""
@@ -218,11 +249,11 @@ class Network:
         hidden = self._hidden(near).take(at, axis=0)
         nodes, turns, whose, steps = self.tree.ways(tokens)
         units, given = self.nodes.take(nodes, axis=0), hidden.take(whose, axis=0)
-        error = (-turns / (1 + np.exp(turns * np.einsum("ij,ij->i", units, given))))[:, None]
+        error = _missed(turns, np.einsum("ij,ij->i", units, given))[:, None]
         units *= error
         given *= error
         high = self.tree.top.take(tokens, axis=0).astype(np.float32)
-        missed = -high / (1 + np.exp(high * (hidden @ self.top.T)))
+        missed = _missed(high, hidden @ self.top.T)
         back, done = missed @ self.top, 0
         for n in steps:
             back[:n] += units[done:done + n]
@@ -236,7 +267,7 @@ class Network:
             fixed.append(np.einsum("ij,ij->j", placed, near[seen]))
         last = 2 * len(self.words) - 1
         self._descend_all(nodes + len(self.words), given)
-        self._descend(slice(last - len(self.top), last), missed.T @ hidden, np.abs(high).sum(axis=0))
+        self._descend(slice(last - len(self.top), last), missed.T @ hidden, np.ones(len(high), dtype=np.float32) @ np.abs(high))
         self._descend_all(text, context)
         self._descend(slice(last, None), np.array([*fixed, placed.sum(axis=0)]), len(at))
 
@@ -251,9 +282,9 @@ class Network:
             hidden = self._hidden(self.words.take(text, axis=0)).take(part[order] - part[0], axis=0)
             nodes, turns, whose, steps = self.tree.ways(tokens)
             turns *= np.einsum("ij,ij->i", self.nodes.take(nodes, axis=0), hidden.take(whose, axis=0))
-            missed, done = np.log(1 + np.exp(-turns)), 0
+            missed, done = _surprise(turns), 0
             high = self.tree.top.take(tokens, axis=0).astype(np.float32)
-            passed = np.einsum("ij,ij->i", np.log(1 + np.exp(-high * (hidden @ self.top.T))), np.abs(high))
+            passed = np.einsum("ij,ij->i", _surprise(high * (hidden @ self.top.T)), np.abs(high, out=high))
             for n in steps:
                 passed[:n] += missed[done:done + n]
                 done += n
@@ -297,33 +328,32 @@ def train(network: Network, batches: Iterator[list[bytes]], turn: int) -> int:
     return steps
 
 
-def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts = Counter()
-        for text in batch["text"]:
-            counts.update((text or "").lower().split())
-        if counts:
-            yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+        for start in range(0, len(batch), SPLIT):
+            _, words = split_words(batch["text"].slice(start, SPLIT).to_pylist())
+            uses = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
+            yield pa.RecordBatch.from_arrays([words.dictionary, pa.array(uses, pa.int64())], ["word", "n"])
 
 
 def _letter_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts = Counter()
     for batch in batches:
-        for word, n in zip(batch["word"], batch["n"].tolist(), strict=True):
-            for three in letters(word):
-                counts[three] += n
-    if counts:
-        yield pd.DataFrame({"letters": ["".join(three) for three in counts], "n": list(counts.values())})
+        if len(batch):
+            words = batch["word"].tolist()
+            threes, starts = letter_codes(words, list(map(word_class, words)))
+            different, at = np.unique(threes, return_inverse=True)
+            uses = np.repeat(batch["n"].to_numpy(), np.diff(starts, append=len(threes)))
+            yield pd.DataFrame({"letters": different, "n": np.bincount(at, uses).astype(np.int64)})
 
 
 def vocabulary(documents: DataFrame) -> Vocabulary:
     """The vocabulary of all documents together."""
-    counts = documents.select("text").mapInPandas(_word_counts, "word string, n long")
+    counts = documents.select("text").mapInArrow(_word_counts, "word string, n long")
     counts = stored(counts.groupBy("word").agg(F.sum("n").alias("n")), "words")
-    spelled = (counts.where(F.col("n") < LEAST).mapInPandas(_letter_counts, "letters string, n long")
+    spelled = (counts.where(F.col("n") < LEAST).mapInPandas(_letter_counts, "letters long, n long")
                .groupBy("letters").agg(F.sum("n").alias("n")))
     return Vocabulary({row["word"]: row["n"] for row in counts.where(F.col("n") >= LEAST).collect()},
-                      {tuple(row["letters"]): row["n"] for row in spelled.collect()})
+                      {tuple(chr(row["letters"] >> shift & 0x1FFFFF) for shift in (42, 21, 0)): row["n"] for row in spelled.collect()})
 
 
 def _mean(blocks: pd.DataFrame) -> pd.DataFrame:
@@ -369,7 +399,9 @@ def score_documents(documents: DataFrame) -> DataFrame:
 
     @F.pandas_udf("tokens binary, spelling double")
     def encode(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([words.encode(text) for text in texts], columns=["tokens", "spelling"])
+        parts = [words.encode_all(texts.iloc[i:i + SPLIT]) for i in range(0, len(texts), SPLIT)]
+        return pd.DataFrame({"tokens": [text for tokens, _ in parts for text in tokens],
+                             "spelling": [spelling for _, spellings in parts for spelling in spellings]})
 
     encoded = documents.select("doc_id", encode("text").alias("encoded"))
     tokens = stored(encoded.select("doc_id", "encoded.tokens", "encoded.spelling"), "tokens")

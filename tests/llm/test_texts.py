@@ -6,6 +6,8 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -198,3 +200,29 @@ def test_spelling_of_rare_words_adds_up_letter_by_letter():
     alone = [words.encode(word)[1] for word in ("stone", "größe", "a\0b", "zzz")]
     assert all(chance < 0 for chance in alone)
     assert abs(words.encode("stone common größe a\0b zzz")[1] - sum(alone)) < 1e-9
+
+
+def test_a_rare_word_is_spelled_once_however_often_texts_use_it(monkeypatch):
+    words, _ = learnt_words(["common words " * 60 + "stone größe entries"])
+    texts = ["stone common größe", None, " \n", "\tStone stone  GRÖSSE größe words ", "", "stone größe"]
+    alone = [words.encode(text) for text in texts]
+    classified = []
+    monkeypatch.setattr(likelihood, "word_class", lambda word, known=likelihood.word_class: classified.append(word) or known(word))
+    tokens, spelling = words.encode_all(texts * 20)
+    assert sorted(classified) == ["grösse", "größe", "stone"]
+    assert tokens == [text for text, _ in alone] * 20 and [len(text) // 4 for text in tokens[:6]] == [3, 0, 0, 5, 0, 2]
+    assert np.allclose(spelling, [chance for _, chance in alone] * 20)
+    assert spelling[1] == spelling[2] == spelling[4] == 0
+
+
+def test_words_and_letters_are_counted_as_they_are_split():
+    texts = ["Stone stone größe", None, "  ", " a\0b stone\n"]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+    counts = pd.concat(found.to_pandas() for found in likelihood._word_counts(iter([batch])))
+    assert dict(zip(counts["word"], counts["n"], strict=True)) == Counter(" ".join(text or "" for text in texts).lower().split())
+    expected = Counter()
+    for word, n in zip(counts["word"], counts["n"], strict=True):
+        for a, b, c in likelihood.letters(word):
+            expected[ord(a) << 42 | ord(b) << 21 | ord(c)] += n
+    letters = pd.concat(likelihood._letter_counts(iter([counts, counts[:0]])))
+    assert dict(zip(letters["letters"], letters["n"], strict=True)) == expected
