@@ -46,7 +46,8 @@ ROUNDS = 2
 RATE = 0.2
 START = "\u2028"    # stands before a spelled word; white space, so that no word holds it
 SMOOTH = 50         # uses that the chance of a letter after fewer letters counts for
-TOP = 64            # nodes nearest the root, which are computed for every token at once
+TOP = 32            # nodes nearest the root, which are computed for every token at once
+WIDTH = 32          # nodes nearest the root in each branch below those, computed for all its tokens at once
 BLOCK = 256         # rows of weights that are averaged together
 SPLIT = 5000        # documents whose different words are looked up together
 SLICE = 500         # documents that are joined at a time, to bound a task's memory
@@ -136,8 +137,9 @@ class Vocabulary:
 class Tree:
     """The way from the root to each token: the nodes it passes and the turn it takes at each.
 
-    Turns at the nodes used most, which are made last, stand in a table; the others, and always
-    the last turn of a way, in one row for all tokens.
+    The nodes used most, which are made last, form the top. Each branch that leaves it is a group of
+    tokens, whose own most used nodes stand in consecutive rows. Turns at both stand in a table with
+    one row a token, so that they take one product of matrices a group; the others are listed.
     """
 
     def __init__(self, uses: np.ndarray) -> None:
@@ -155,6 +157,8 @@ class Tree:
                     child, both, node = count + node, both + inner[node], node + 1
                 parent[child], turn[child] = made, side
             inner.append(both)
+        self.wide = min(TOP, count - 1)
+        column, row = self._places(parent, count)
         at, nodes, turns = np.arange(count), [], []
         while (at < 2 * count - 2).any():
             below = at < 2 * count - 2
@@ -162,28 +166,53 @@ class Tree:
             turns.append(turn[at])
             at = np.where(below, parent[at] + count, at)
         nodes, turns = np.array(nodes, dtype=np.int32).T, np.array(turns, dtype=np.float32).T
-        self.top = np.zeros((count, min(TOP, count - 1)), dtype=np.int8)
-        high = nodes >= count - 1 - self.top.shape[1]
-        high[:, 0] = False
-        self.top[np.nonzero(high)[0], nodes[high] - (count - 1)] = turns[high]
-        low = (nodes >= 0) & ~high
-        self.size = low.sum(axis=1).astype(np.int16)
+        near = (nodes >= 0) & (column[nodes] >= 0)
+        self.table = np.zeros((count, self.wide + WIDTH), dtype=np.int8)
+        self.table[np.nonzero(near)[0], column[nodes[near]]] = turns[near]
+        far = (nodes >= 0) & ~near
+        self.size = far.sum(axis=1).astype(np.int16)
         self.start = np.cumsum(self.size, dtype=np.int64) - self.size
-        self.nodes, self.turns = nodes[low], turns[low]
-
-    def ways(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
-        """Nodes and turns, without those in the table, on the ways to tokens that are sorted from long ways to short.
+        self.nodes, self.turns = row[nodes[far]], turns[far]
+
+    def _places(self, parent: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Column of each node in the table, or -1, and its row: listed nodes first, then the groups', then the top."""
+        low = count - 1 - self.wide
+        every, above = np.arange(low), parent[count:count + low]
+        head = np.where(above < low, above, every)
+        while (head[head] != head).any():
+            head = head[head]
+        heads, group = np.unique(head, return_inverse=True)
+        self.groups = len(heads)
+        self.group = np.append(group, [self.groups] * self.wide)[parent[:count]].astype(np.int16)   # the last: tokens at the top
+        order = np.lexsort((-every, group))
+        rank = np.empty(low, dtype=np.int64)
+        rank[order] = every - np.searchsorted(group[order], np.arange(self.groups))[group[order]]
+        near = rank < WIDTH
+        self.listed = low - int(near.sum())
+        self.rows = self.listed + self.groups * WIDTH + self.wide
+        row = np.where(near, self.listed + group * WIDTH + rank, np.cumsum(~near) - 1)
+        return (np.append(np.where(near, self.wide + rank, -1), np.arange(self.wide)),
+                np.append(row, np.arange(self.rows - self.wide, self.rows)).astype(np.int32))
+
+    def by_group(self, tokens: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+        """Order of tokens by group, and where those of each group then stand; tokens at the top come last."""
+        groups = self.group[tokens]
+        ends = np.cumsum(np.bincount(groups, minlength=self.groups + 1)).tolist()
+        found = [(group, slice(start, end)) for group, (start, end) in enumerate(zip([0, *ends], ends[:-1])) if end > start]
+        return np.argsort(groups, kind="stable"), found
+
+    def ways(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[int]]:
+        """Listed nodes and turns on the ways to tokens, and at which place of ``tokens`` each way leads.
 
         The first step of every way comes first, then the second of those that have one, and so on.
-        Also returns whose step each is, and how many ways have a first, a second step and so on.
+        Also returns the places from long ways to short, and how many have a first, a second step and so on.
         """
-        size, start = self.size[tokens], self.start[tokens]
-        steps = np.searchsorted(-size, -np.arange(size[0])).tolist()
+        order = np.argsort(-self.size[tokens], kind="stable")
+        size, start = self.size[tokens[order]], self.start[tokens[order]]
+        steps = np.searchsorted(-size, -np.arange(max(size[0], 1))).tolist()
         at = np.concatenate([start[:n] + step for step, n in enumerate(steps)])
-        return self.nodes.take(at), self.turns.take(at), np.concatenate([np.arange(n) for n in steps]), steps
-
-    def longest_first(self, tokens: np.ndarray) -> np.ndarray:
-        return np.argsort(-self.size[tokens], kind="stable")
+        whose = np.concatenate([order[:n] for n in steps])
+        return self.nodes.take(at).astype(np.int64), self.turns.take(at), whose, order, steps
 
 
 def _surprise(sums: np.ndarray) -> np.ndarray:
@@ -208,13 +237,14 @@ class Network:
     def __init__(self, tree: Tree, weights: np.ndarray | None = None) -> None:
         self.tree, count = tree, len(tree.size)
         if weights is None:
-            weights = np.random.default_rng(7).normal(0, 0.1, (2 * count + len(OFFSETS), HIDDEN))
-            weights[count:2 * count - 1] = 0
-            weights[2 * count - 1:-1] += 1
+            drawn = np.random.default_rng(7).normal(0, 0.1, (2 * count + len(OFFSETS), HIDDEN))
+            drawn[2 * count - 1:-1] += 1
+            weights = np.concatenate([drawn[:count], np.zeros((tree.rows, HIDDEN)), drawn[2 * count - 1:]])
         self.weights = np.array(weights, dtype=np.float32)
-        self.words, self.nodes = self.weights[:count], self.weights[count:2 * count - 1]
-        self.top = self.nodes[len(self.nodes) - tree.top.shape[1]:]
-        self.places, self.bias = self.weights[2 * count - 1:-1], self.weights[-1]
+        self.words, self.nodes = self.weights[:count], self.weights[count:count + tree.rows]
+        self.groups = self.nodes[tree.listed:tree.rows - tree.wide].reshape(-1, WIDTH, HIDDEN)
+        self.top = self.nodes[tree.rows - tree.wide:]
+        self.places, self.bias = self.weights[count + tree.rows:-1], self.weights[-1]
         self.trained = np.zeros(len(self.weights), dtype=np.float32)   # times that each row was trained
         self.slopes = np.full(len(self.weights), 1e-6, dtype=np.float32)   # sum of its squared gradients
 
@@ -225,16 +255,30 @@ class Network:
             hidden += near[EDGE + offset:len(near) - EDGE + offset] * place
         return np.tanh(hidden, out=hidden)
 
+    def _sums(self, hidden: np.ndarray, groups: list[tuple[int, slice]]) -> np.ndarray:
+        """What leads to the turns in the table, for tokens in the order of their groups."""
+        sums = np.zeros((len(hidden), self.tree.wide + WIDTH), dtype=np.float32)
+        np.matmul(hidden, self.top.T, out=sums[:, :self.tree.wide])
+        for group, part in groups:
+            np.matmul(hidden[part], self.groups[group].T, out=sums[part, self.tree.wide:])
+        return sums
+
     def _descend(self, rows: np.ndarray | slice, back: np.ndarray, times: np.ndarray | int) -> None:
         """Move different rows of the weights against their gradients."""
         self.trained[rows] += times
         slopes = self.slopes[rows] + np.einsum("ij,ij->i", back, back) / HIDDEN
         self.slopes[rows] = slopes
         back *= (RATE / np.sqrt(slopes))[:, None]
-        self.weights[rows] = (self.weights[rows] if isinstance(rows, slice) else self.weights.take(rows, axis=0)) - back
+        if isinstance(rows, slice):
+            self.weights[rows] -= back
+        else:
+            np.subtract(self.weights.take(rows, axis=0), back, out=back)
+            self.weights.view(f"V{back.itemsize * HIDDEN}")[rows, 0] = back.view(f"V{back.itemsize * HIDDEN}")[:, 0]   # whole rows
 
     def _descend_all(self, rows: np.ndarray, back: np.ndarray) -> None:
         """The same for rows that may come more than once."""
+        if not len(rows):
+            return
         order = np.sort(rows.astype(np.int64) << 32 | np.arange(len(rows)))
         rows, back = order >> 32, back.take(order & 0xFFFFFFFF, axis=0)
         first = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
@@ -244,20 +288,29 @@ class Network:
     def learn(self, codes: np.ndarray, at: np.ndarray) -> None:
         """One step of gradient descent on the tokens at some places, which follow each other but for edges."""
         text, at = codes[at[0] - EDGE:at[-1] + EDGE + 1], at - at[0]
-        at = at[self.tree.longest_first(text[at + EDGE])]
+        order, groups = self.tree.by_group(text[at + EDGE])
+        at = at[order]
         tokens, near = text[at + EDGE], self.words.take(text, axis=0)
         hidden = self._hidden(near).take(at, axis=0)
-        nodes, turns, whose, steps = self.tree.ways(tokens)
+        nodes, turns, whose, order, steps = self.tree.ways(tokens)
         units, given = self.nodes.take(nodes, axis=0), hidden.take(whose, axis=0)
         error = _missed(turns, np.einsum("ij,ij->i", units, given))[:, None]
         units *= error
         given *= error
-        high = self.tree.top.take(tokens, axis=0).astype(np.float32)
-        missed = _missed(high, hidden @ self.top.T)
-        back, done = missed @ self.top, 0
+        high = self.tree.table.take(tokens, axis=0).astype(np.float32)
+        missed, wide = _missed(high, self._sums(hidden, groups)), self.tree.wide
+        back, listed, done = np.zeros_like(hidden), np.zeros_like(hidden), 0
+        shared, times = np.zeros_like(self.groups), np.zeros(self.groups.shape[:2], dtype=np.float32)
+        passed, one = np.abs(high, out=high), np.ones(len(high), dtype=np.float32)
+        for group, part in groups:
+            np.matmul(missed[part, wide:], self.groups[group], out=back[part])
+            np.matmul(missed[part, wide:].T, hidden[part], out=shared[group])
+            np.matmul(one[part], passed[part, wide:], out=times[group])
+        back += missed[:, :wide] @ self.top
         for n in steps:
-            back[:n] += units[done:done + n]
+            listed[:n] += units[done:done + n]
             done += n
+        back[order] += listed
         back *= 1 - hidden * hidden
         placed, context, fixed = np.zeros((len(text) - 2 * EDGE, HIDDEN), dtype=np.float32), np.zeros_like(near), []
         placed[at] = back
@@ -265,9 +318,11 @@ class Network:
             seen = slice(EDGE + offset, len(text) - EDGE + offset)
             context[seen] += placed * place
             fixed.append(np.einsum("ij,ij->j", placed, near[seen]))
-        last = 2 * len(self.words) - 1
+        last = len(self.words) + len(self.nodes)
         self._descend_all(nodes + len(self.words), given)
-        self._descend(slice(last - len(self.top), last), missed.T @ hidden, np.ones(len(high), dtype=np.float32) @ np.abs(high))
+        self._descend(slice(len(self.words) + self.tree.listed, last),
+                      np.concatenate([shared.reshape(-1, HIDDEN), missed[:, :wide].T @ hidden]),
+                      np.concatenate([times.ravel(), one @ passed[:, :wide]]))
         self._descend_all(text, context)
         self._descend(slice(last, None), np.array([*fixed, placed.sum(axis=0)]), len(at))
 
@@ -276,18 +331,15 @@ class Network:
         found = np.empty(len(at))
         for start in range(0, len(at), BATCH):
             part = at[start:start + BATCH]
-            order = self.tree.longest_first(codes[part])
+            order, groups = self.tree.by_group(codes[part])
             tokens = codes[part[order]]
             text = codes[part[0] - EDGE:part[-1] + EDGE + 1]
             hidden = self._hidden(self.words.take(text, axis=0)).take(part[order] - part[0], axis=0)
-            nodes, turns, whose, steps = self.tree.ways(tokens)
+            high = self.tree.table.take(tokens, axis=0).astype(np.float32)
+            passed = np.einsum("ij,ij->i", _surprise(high * self._sums(hidden, groups)), np.abs(high, out=high))
+            nodes, turns, whose, _, _ = self.tree.ways(tokens)
             turns *= np.einsum("ij,ij->i", self.nodes.take(nodes, axis=0), hidden.take(whose, axis=0))
-            missed, done = _surprise(turns), 0
-            high = self.tree.top.take(tokens, axis=0).astype(np.float32)
-            passed = np.einsum("ij,ij->i", _surprise(high * (hidden @ self.top.T)), np.abs(high, out=high))
-            for n in steps:
-                passed[:n] += missed[done:done + n]
-                done += n
+            passed += np.bincount(whose, _surprise(turns), minlength=len(part))
             found[start + order] = -passed
         return found
 

@@ -194,6 +194,38 @@ def test_gradients_of_a_repeated_row_are_added():
     assert np.allclose(one.weights, other.weights, atol=1e-5) and (one.trained == other.trained).all()
 
 
+def test_most_turns_to_a_token_are_shared_by_its_group():
+    uses = 1_000_000 // np.arange(1, 20_001)
+    tree = likelihood.Tree(uses)
+    listed, all_ = np.average(tree.size, weights=uses), -np.average(np.log2(uses / uses.sum()), weights=uses)
+    assert 0 < listed < 0.3 * all_
+
+
+def test_a_step_follows_the_slope_of_the_likelihood_at_every_kind_of_node():
+    rng = np.random.default_rng(8)
+    tree = likelihood.Tree(100_000 // np.arange(1, 3001))
+    network = likelihood.Network(tree)
+    network.nodes[:] = rng.normal(0, 0.3, network.nodes.shape)
+    every = np.zeros((3000, 5), dtype=np.int32)
+    every[:, [0, 1, 3, 4]], every[:, 2] = [5, 900, 7, 2000], np.arange(3000)
+    assert abs(np.exp(network.log_chances(every.ravel(), np.arange(2, 15000, 5))).sum() - 1) < 1e-3
+    codes = np.concatenate(([0, 0], rng.integers(1, 3000, 400), [0, 0])).astype(np.int32)
+    at, before = np.arange(2, 402), network.weights.copy()
+    listed = tree.nodes[tree.start[codes[at[np.argmax(tree.size[codes[at]])]]]]
+    slopes = {}
+    for row in (codes[9], 3000 + listed, 3000 + tree.listed, 3000 + tree.rows - 1, len(before) - 1):
+        slopes[row] = np.zeros(likelihood.HIDDEN)
+        for unit in range(likelihood.HIDDEN):
+            for side in (-0.02, 0.02):
+                network.weights[row, unit] = before[row, unit] + side
+                slopes[row][unit] += network.log_chances(codes, at).sum() / side
+            network.weights[row, unit] = before[row, unit]
+    network.learn(codes, at)
+    for row, slope in slopes.items():
+        moved = network.weights[row] - before[row]
+        assert moved @ slope > 0.99 * np.linalg.norm(moved) * np.linalg.norm(slope) > 0
+
+
 def test_spelling_of_rare_words_adds_up_letter_by_letter():
     texts = ["common words " * 60 + "stone größe a\0b entries"]
     words, _ = learnt_words(texts * 2)
